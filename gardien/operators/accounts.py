@@ -12,6 +12,7 @@ from gardien.functions.time import ts_literal
 from gardien.operators import rbac
 from gardien.operators.audit import last_success
 from gardien.schemas import DEFAULT_PAGE, DEFAULT_PAGE_SIZE
+from gardien.sources.requests import PARSED_REQUESTS_SQL as _PARSED
 
 Tables = Mapping[str, DataFrame]
 
@@ -160,3 +161,94 @@ def email_case_collisions(db: Tables) -> DataFrame:
         F.array_sort(F.collect_set("email")).alias("emails"),
     )
     return groups.where(F.size("emails") >= 2)
+
+
+# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+_ROLE_NAMES_SQL = """
+  SELECT ur.utilisateur_id AS uid, list_sort(list_distinct(list(r.nom))) AS roles
+  FROM utilisateur_roles ur JOIN roles r ON r.id = ur.role_id GROUP BY ur.utilisateur_id
+"""
+
+FIND_USERS_BY_EMAIL_SQL = f"""
+WITH c AS ({_PARSED})
+SELECT c.seq, u.id, u.email, u.nom, u.prenom, u.actif
+FROM c JOIN utilisateurs u ON u.email = c.email WHERE c.kind = 'login'
+"""
+
+USER_DETAILS_SQL = f"""
+WITH c AS ({_PARSED}), n AS ({_ROLE_NAMES_SQL})
+SELECT c.seq, c.target_id, u.id IS NOT NULL AS found, u.email, u.nom, u.prenom, u.actif, u.date_creation,
+  u.date_modification, CASE WHEN u.id IS NOT NULL THEN coalesce(n.roles, []::VARCHAR[]) END AS roles
+FROM c LEFT JOIN utilisateurs u ON u.id = c.target_id LEFT JOIN n ON n.uid = u.id
+WHERE c.kind = 'get'
+"""
+
+PAGE_SUMMARY_SQL = f"""
+WITH c AS ({_PARSED}),
+p AS (
+  SELECT seq, CASE WHEN coalesce(page, 0) = 0 THEN 1 ELSE page END AS pg,
+    CASE WHEN coalesce(page_size, 0) = 0 THEN 10 ELSE page_size END AS sz
+  FROM c WHERE kind = 'list'
+),
+t AS (SELECT count(*) AS total FROM utilisateurs)
+SELECT seq,
+  CASE WHEN pg >= 0 AND sz >= 0 THEN pg END AS page,
+  CASE WHEN pg >= 0 AND sz >= 0 THEN sz END AS page_size,
+  CASE WHEN pg >= 0 AND sz >= 0 THEN total END AS total,
+  CASE WHEN pg >= 0 AND sz >= 0 THEN CAST(ceil(total / sz) AS BIGINT) END AS total_pages,
+  NOT (pg >= 0 AND sz >= 0) AS error
+FROM p, t
+"""
+
+LIST_USERS_PAGE_SQL = f"""
+WITH n AS ({_ROLE_NAMES_SQL}),
+o AS (SELECT *, row_number() OVER (ORDER BY id) AS rn FROM utilisateurs)
+SELECT CAST(rn AS INTEGER) AS position, o.id, o.email, o.nom, o.prenom, o.actif, o.date_creation,
+  coalesce(n.roles, []::VARCHAR[]) AS roles
+FROM o LEFT JOIN n ON n.uid = o.id WHERE rn BETWEEN 1 AND 10
+"""
+
+_LAST_SUCCESS_SQL = """
+  SELECT utilisateur_id AS uid, max(date_heure) AS last_success FROM logs_connexion
+  WHERE utilisateur_id IS NOT NULL AND nfc_normalize(message) = 'Connexion réussie'
+    AND date_heure <= TIMESTAMP '2024-03-28 12:00:00'
+  GROUP BY utilisateur_id
+"""
+
+ACCESS_REVIEW_SQL = f"""
+WITH n AS ({_ROLE_NAMES_SQL}),
+pr AS (SELECT DISTINCT ur.utilisateur_id AS uid FROM utilisateur_roles ur JOIN roles r ON r.id = ur.role_id
+       WHERE r.nom <> 'user'),
+pe AS (
+  SELECT ur.utilisateur_id AS uid, list_sort(list_distinct(list(p.nom))) AS permissions
+  FROM utilisateur_roles ur JOIN roles r ON r.id = ur.role_id JOIN role_permissions rp ON rp.role_id = r.id
+  JOIN permissions p ON p.id = rp.permission_id GROUP BY ur.utilisateur_id
+),
+ls AS ({_LAST_SUCCESS_SQL}),
+lv AS (SELECT utilisateur_id AS uid, count(*) AS live FROM sessions
+       WHERE actif = true AND date_expiration > TIMESTAMP '2024-03-28 12:00:00' GROUP BY utilisateur_id)
+SELECT u.id, u.email, u.actif, coalesce(n.roles, []::VARCHAR[]) AS roles,
+  coalesce(pe.permissions, []::VARCHAR[]) AS permissions, ls.last_success,
+  CAST(coalesce(lv.live, 0) AS BIGINT) AS live_sessions
+FROM utilisateurs u JOIN pr ON pr.uid = u.id LEFT JOIN n ON n.uid = u.id LEFT JOIN pe ON pe.uid = u.id
+LEFT JOIN ls ON ls.uid = u.id LEFT JOIN lv ON lv.uid = u.id
+"""
+
+DORMANT_PRIVILEGED_ACCOUNTS_SQL = f"""
+WITH h AS (
+  SELECT ur.utilisateur_id AS uid, list_sort(list_distinct(list(r.nom))) AS roles
+  FROM utilisateur_roles ur JOIN roles r ON r.id = ur.role_id WHERE r.nom IN ('admin', 'moderator')
+  GROUP BY ur.utilisateur_id
+),
+ls AS ({_LAST_SUCCESS_SQL})
+SELECT u.id, u.email, h.roles, ls.last_success
+FROM utilisateurs u JOIN h ON h.uid = u.id LEFT JOIN ls ON ls.uid = u.id
+WHERE u.actif = true AND (ls.last_success IS NULL
+  OR ls.last_success < TIMESTAMP '2024-03-28 12:00:00' - INTERVAL 30 DAY)
+"""
+
+EMAIL_CASE_COLLISIONS_SQL = """
+SELECT lower(email) AS email_lower, list_sort(list(id)) AS ids, list_sort(list_distinct(list(email))) AS emails
+FROM utilisateurs WHERE email IS NOT NULL
+GROUP BY lower(email) HAVING count(DISTINCT email) >= 2
+"""

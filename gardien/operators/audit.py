@@ -207,3 +207,84 @@ def registration_followup(db: Tables, days: int = 7) -> DataFrame:
         F.count("*").alias("created"),
         F.count("_act").alias("activated"),
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+FAILED_LOGINS_PER_DAY_SQL = """
+SELECT CAST(date_heure AS DATE) AS jour, CAST(count(DISTINCT id) AS BIGINT) AS tentatives_echouees
+FROM logs_connexion
+WHERE succes = false
+  AND date_heure >= CAST(CAST(TIMESTAMP '2024-03-28 12:00:00' AS DATE) - INTERVAL 7 DAY AS TIMESTAMP)
+GROUP BY 1
+"""
+
+LOGIN_HISTORY_SQL = """
+SELECT *, CAST(row_number() OVER (PARTITION BY utilisateur_id ORDER BY date_heure DESC, id DESC) AS INTEGER) AS position
+FROM (SELECT DISTINCT * FROM logs_connexion WHERE utilisateur_id IS NOT NULL) d
+QUALIFY position <= 50
+"""
+
+LOGIN_OUTCOMES_PER_DAY_SQL = """
+SELECT CAST(date_heure AS DATE) AS jour,
+  count(*) FILTER (WHERE m = 'Connexion réussie') AS logins,
+  count(*) FILTER (WHERE m = 'Déconnexion') AS logouts,
+  count(*) FILTER (WHERE m = 'Mot de passe incorrect') AS wrong_password,
+  count(*) FILTER (WHERE m = 'Compte désactivé') AS disabled,
+  count(*) FILTER (WHERE m = 'Email inexistant') AS unknown_email,
+  count(*) FILTER (WHERE m IS NULL OR m NOT IN ('Connexion réussie', 'Déconnexion', 'Mot de passe incorrect',
+                                               'Compte désactivé', 'Email inexistant')) AS other
+FROM (SELECT DISTINCT id, date_heure, nfc_normalize(message) AS m FROM logs_connexion) d
+GROUP BY 1
+"""
+
+USER_LOGIN_STATS_SQL = """
+SELECT utilisateur_id,
+  count(*) FILTER (WHERE m IS NULL OR m <> 'Déconnexion') AS attempts,
+  count(*) FILTER (WHERE m = 'Connexion réussie') AS successes,
+  count(*) FILTER (WHERE succes = false) AS failures,
+  min(date_heure) FILTER (WHERE m = 'Connexion réussie') AS first_success,
+  max(date_heure) FILTER (WHERE m = 'Connexion réussie') AS last_success,
+  count(DISTINCT adresse_ip) AS distinct_ips
+FROM (SELECT DISTINCT id, utilisateur_id, date_heure, adresse_ip, succes, nfc_normalize(message) AS m
+      FROM logs_connexion WHERE utilisateur_id IS NOT NULL) d
+GROUP BY utilisateur_id
+"""
+
+PASSWORD_SPRAYING_IPS_SQL = """
+SELECT adresse_ip, count(*) AS failures, count(DISTINCT email_tentative) AS distinct_emails,
+  min(date_heure) AS first_seen, max(date_heure) AS last_seen
+FROM (SELECT DISTINCT id, adresse_ip, email_tentative, date_heure FROM logs_connexion
+      WHERE succes = false AND adresse_ip IS NOT NULL) d
+GROUP BY adresse_ip HAVING count(DISTINCT email_tentative) >= 20
+"""
+
+CREDENTIAL_STUFFING_TARGETS_SQL = """
+SELECT email_tentative, count(*) AS failures, count(DISTINCT adresse_ip) AS distinct_ips,
+  bool_or(utilisateur_id IS NOT NULL) AS known
+FROM (SELECT DISTINCT id, email_tentative, adresse_ip, utilisateur_id FROM logs_connexion WHERE succes = false) d
+GROUP BY email_tentative HAVING count(*) >= 100
+"""
+
+DELETED_ACCOUNT_TRACES_SQL = """
+SELECT email_tentative, count(*) AS "rows", max(date_heure) AS last_seen
+FROM (SELECT DISTINCT id, email_tentative, date_heure, succes FROM logs_connexion WHERE utilisateur_id IS NULL) d
+GROUP BY email_tentative
+HAVING bool_or(coalesce(succes, false))
+   AND email_tentative NOT IN (SELECT email FROM utilisateurs WHERE email IS NOT NULL)
+"""
+
+REGISTRATION_FOLLOWUP_SQL = """
+WITH s AS (
+  SELECT DISTINCT utilisateur_id, date_heure FROM logs_connexion
+  WHERE utilisateur_id IS NOT NULL AND nfc_normalize(message) = 'Connexion réussie'
+),
+u AS (
+  SELECT id, date_creation FROM utilisateurs
+  WHERE date_creation >= TIMESTAMP '2024-01-01 00:00:00' AND date_creation < TIMESTAMP '2024-04-01 00:00:00'
+)
+SELECT CAST(date_creation AS DATE) AS jour, count(*) AS created,
+  count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM s WHERE s.utilisateur_id = u.id AND s.date_heure >= u.date_creation
+      AND s.date_heure < u.date_creation + INTERVAL 7 DAY)) AS activated
+FROM u GROUP BY 1
+"""

@@ -173,3 +173,50 @@ def row_violations(db: Tables, table: str) -> DataFrame:
     rules = F.filter(F.array(*flags), lambda x: x.isNotNull())
     base_cols = db[table].columns
     return df.select(*base_cols, rules.alias("_rules"))
+
+
+# Reference SQL (DuckDB) over views named like the tables, built from the same declarations.
+def _sql_pk(table: str) -> str:
+    parts = [f"coalesce(CAST({c} AS VARCHAR), '')" for c in PRIMARY_KEYS[table]]
+    return parts[0] if len(parts) == 1 else " || ',' || ".join(parts)
+
+
+CHECK_EMAIL_FORMAT_SQL = """
+SELECT 'utilisateurs' AS "table", 'email_format' AS rule, email AS "key", count(*) AS "rows"
+FROM utilisateurs
+WHERE email IS NOT NULL AND NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}')
+GROUP BY email
+"""
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", 'not_null:{c}' AS rule, {_sql_pk(t)} AS \"key\", count(*) AS \"rows\" "
+    f"FROM {t} WHERE {c} IS NULL GROUP BY 3"
+    for t in CORE_TABLES for c in NOT_NULL[t]
+)
+
+CHECK_MAX_LENGTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", 'max_length:{c}' AS rule, {_sql_pk(t)} AS \"key\", count(*) AS \"rows\" "
+    f"FROM {t} WHERE length(rtrim({c}, ' ')) > {n} GROUP BY 3"
+    for t, limits in MAX_LENGTHS.items() for c, n in limits.items()
+)
+
+_SQL_COMMA = " || ',' || "
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", 'unique:{','.join(k)}' AS rule, "
+    f"{_SQL_COMMA.join(f'CAST({c} AS VARCHAR)' for c in k)} AS \"key\", count(*) AS \"rows\" "
+    f"FROM {t} WHERE {' AND '.join(f'{c} IS NOT NULL' for c in k)} GROUP BY {', '.join(k)} HAVING count(*) > 1"
+    for t in CORE_TABLES for k in [PRIMARY_KEYS[t], *UNIQUE_KEYS.get(t, ())]
+)
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS \"table\", 'foreign_key:{col}' AS rule, {_sql_pk(child)} AS \"key\", count(*) AS \"rows\" "
+    f"FROM {child} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) "
+    f"GROUP BY 3"
+    for child, col, parent, pcol in FOREIGN_KEYS
+)
+
+INTEGRITY_VIOLATIONS_SQL = "\nUNION\n".join(
+    f"SELECT * FROM ({q})"
+    for q in (CHECK_EMAIL_FORMAT_SQL, CHECK_NOT_NULL_SQL, CHECK_MAX_LENGTH_SQL, CHECK_UNIQUE_SQL, CHECK_FOREIGN_KEYS_SQL)
+)

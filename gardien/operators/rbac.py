@@ -239,3 +239,93 @@ def users_per_permission(db: Tables) -> DataFrame:
         F.coalesce(F.col("all_users"), F.lit(0)).cast("bigint").alias("all_users"),
         F.coalesce(F.col("active_users"), F.lit(0)).cast("bigint").alias("active_users"),
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+_GRANTS_SQL = """
+  SELECT DISTINCT rp.role_id, p.id AS pid, p.nom, p.ressource, p.action, p.description
+  FROM role_permissions rp JOIN roles r ON r.id = rp.role_id JOIN permissions p ON p.id = rp.permission_id
+"""
+
+EFFECTIVE_PERMISSIONS_SQL = f"""
+WITH g AS ({_GRANTS_SQL}),
+x AS (
+  SELECT DISTINCT u.id AS uid, u.email, g.pid, g.nom, g.ressource, g.action
+  FROM utilisateurs u JOIN utilisateur_roles ur ON ur.utilisateur_id = u.id JOIN g ON g.role_id = ur.role_id
+)
+SELECT uid AS utilisateur_id, email, nom AS permission, ressource, action,
+  CAST(row_number() OVER (PARTITION BY uid ORDER BY ressource, action, nom, pid) AS INTEGER) AS position
+FROM x
+"""
+
+PERMISSION_DETAILS_SQL = f"""
+WITH g AS ({_GRANTS_SQL}),
+x AS (
+  SELECT DISTINCT ur.utilisateur_id AS uid, g.pid, g.nom, g.ressource, g.action, g.description
+  FROM utilisateur_roles ur JOIN g ON g.role_id = ur.role_id
+),
+a AS (
+  SELECT uid, list(struct_pack(nom := nom, ressource := ressource, action := action, description := description)
+                   ORDER BY ressource, action, nom, pid) AS permissions
+  FROM x GROUP BY uid
+)
+SELECT u.id AS utilisateur_id,
+  coalesce(a.permissions, []::STRUCT(nom VARCHAR, ressource VARCHAR, action VARCHAR, description VARCHAR)[]) AS permissions
+FROM utilisateurs u LEFT JOIN a ON a.uid = u.id
+"""
+
+HAS_PERMISSION_SQL = f"""
+WITH g AS ({_GRANTS_SQL}),
+t AS (
+  SELECT DISTINCT u.id AS uid, g.ressource, g.action
+  FROM utilisateurs u JOIN utilisateur_roles ur ON ur.utilisateur_id = u.id JOIN g ON g.role_id = ur.role_id
+  WHERE coalesce(u.actif, false)
+)
+SELECT c.seq, EXISTS (
+  SELECT 1 FROM t WHERE t.uid = c.utilisateur_id AND t.ressource = c.ressource AND t.action = c.action
+) AS a_permission
+FROM access_checks c
+"""
+
+_ROLE_NAMES_SQL = """
+  SELECT ur.utilisateur_id AS uid, list_sort(list_distinct(list(r.nom))) AS roles
+  FROM utilisateur_roles ur JOIN roles r ON r.id = ur.role_id GROUP BY ur.utilisateur_id
+"""
+
+USER_PROFILES_SQL = f"""
+WITH n AS ({_ROLE_NAMES_SQL})
+SELECT u.id, u.email, u.nom, u.prenom, u.actif, u.date_creation, coalesce(n.roles, []::VARCHAR[]) AS roles
+FROM utilisateurs u LEFT JOIN n ON n.uid = u.id
+"""
+
+USERS_PER_ROLE_SQL = """
+WITH c AS (SELECT role_id, count(DISTINCT utilisateur_id) AS n FROM utilisateur_roles GROUP BY role_id)
+SELECT r.nom AS role, CAST(coalesce(c.n, 0) AS BIGINT) AS nombre_utilisateurs,
+  CAST(row_number() OVER (ORDER BY coalesce(c.n, 0) DESC, r.nom ASC) AS INTEGER) AS position
+FROM roles r LEFT JOIN c ON c.role_id = r.id
+"""
+
+USERS_WITH_ALL_ROLES_SQL = """
+WITH h AS (
+  SELECT ur.utilisateur_id AS uid FROM utilisateur_roles ur JOIN roles r ON r.id = ur.role_id
+  WHERE r.nom IN ('admin', 'moderator') GROUP BY ur.utilisateur_id HAVING count(DISTINCT r.nom) = 2
+)
+SELECT u.id, u.email, ['admin', 'moderator'] AS roles FROM utilisateurs u WHERE u.id IN (SELECT uid FROM h)
+"""
+
+ROLE_PERMISSION_MATRIX_SQL = """
+SELECT r.nom AS role, p.nom AS permission,
+  EXISTS (SELECT 1 FROM role_permissions rp WHERE rp.role_id = r.id AND rp.permission_id = p.id) AS granted
+FROM roles r, permissions p
+"""
+
+USERS_PER_PERMISSION_SQL = f"""
+WITH g AS ({_GRANTS_SQL}),
+x AS (
+  SELECT DISTINCT u.id AS uid, coalesce(u.actif, false) AS act, g.pid
+  FROM utilisateurs u JOIN utilisateur_roles ur ON ur.utilisateur_id = u.id JOIN g ON g.role_id = ur.role_id
+)
+SELECT p.nom AS permission, p.ressource, p.action,
+  CAST(count(x.uid) AS BIGINT) AS all_users, CAST(count(x.uid) FILTER (WHERE x.act) AS BIGINT) AS active_users
+FROM permissions p LEFT JOIN x ON x.pid = p.id GROUP BY p.id, p.nom, p.ressource, p.action
+"""

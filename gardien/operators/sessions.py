@@ -132,3 +132,51 @@ def concurrent_sessions_peak(db: Tables) -> DataFrame:
         F.max("level").cast("bigint").alias("peak"),
         F.min_by("t", F.struct(-F.col("level"), F.col("t"))).alias("peak_at"),
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+_VALID_SQL = """
+  SELECT s.id, s.utilisateur_id, s.token FROM sessions s JOIN utilisateurs u ON u.id = s.utilisateur_id
+  WHERE s.actif = true AND s.date_expiration > TIMESTAMP '2024-03-28 12:00:00' AND coalesce(u.actif, false)
+"""
+
+TOKEN_VALIDITY_SQL = f"""
+WITH v AS ({_VALID_SQL})
+SELECT t.token, EXISTS (SELECT 1 FROM v WHERE v.token = t.token) AS valid
+FROM (SELECT DISTINCT "authorization" AS token FROM api_requests WHERE "authorization" IS NOT NULL) t
+"""
+
+RESOLVE_SESSIONS_SQL = f"""
+WITH v AS ({_VALID_SQL}),
+p AS (SELECT DISTINCT v.token, v.utilisateur_id FROM v
+      WHERE v.token IN (SELECT "authorization" FROM api_requests WHERE "authorization" IS NOT NULL))
+SELECT p.token, p.utilisateur_id, u.email, u.nom, u.prenom, u.actif FROM p JOIN utilisateurs u ON u.id = p.utilisateur_id
+"""
+
+EXPIRE_SESSIONS_SQL = """
+SELECT id, utilisateur_id, token, date_creation, date_expiration,
+  CASE WHEN date_expiration IS NULL OR date_expiration <= TIMESTAMP '2024-03-28 12:00:00' THEN false ELSE actif END AS actif,
+  (coalesce(actif = true, false) AND (date_expiration IS NULL OR date_expiration <= TIMESTAMP '2024-03-28 12:00:00')) AS closed
+FROM sessions
+"""
+
+INACTIVE_USERS_WITH_LIVE_SESSIONS_SQL = """
+SELECT s.id, s.utilisateur_id, u.email, s.date_expiration
+FROM sessions s JOIN utilisateurs u ON u.id = s.utilisateur_id
+WHERE s.actif = true AND s.date_expiration > TIMESTAMP '2024-03-28 12:00:00' AND NOT coalesce(u.actif, false)
+"""
+
+CONCURRENT_SESSIONS_PEAK_SQL = """
+WITH e AS (
+  SELECT utilisateur_id, date_creation AS t, 1 AS delta FROM sessions
+  WHERE utilisateur_id IS NOT NULL AND date_creation IS NOT NULL AND date_expiration > date_creation
+  UNION ALL
+  SELECT utilisateur_id, date_expiration AS t, -1 AS delta FROM sessions
+  WHERE utilisateur_id IS NOT NULL AND date_creation IS NOT NULL AND date_expiration > date_creation
+),
+l AS (
+  SELECT utilisateur_id, t, sum(delta) OVER (PARTITION BY utilisateur_id ORDER BY t, delta
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level FROM e
+)
+SELECT utilisateur_id, CAST(max(level) AS BIGINT) AS peak, arg_min(t, (-level, t)) AS peak_at FROM l GROUP BY utilisateur_id
+"""

@@ -62,3 +62,29 @@ def add_resolved_grants(db: Tables, resolved: DataFrame) -> DataFrame:
     fresh = new.join(current.where(F.col("role_id").isNotNull() & F.col("permission_id").isNotNull()).distinct(),
                      ["role_id", "permission_id"], "left_anti")
     return current.unionByName(fresh)
+
+
+# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+LOAD_CATALOG_SQL = """
+SELECT 'role' AS kind, id, nom, CAST(NULL AS VARCHAR) AS ressource, CAST(NULL AS VARCHAR) AS action, description FROM roles
+UNION ALL
+SELECT 'role', i, n, NULL, NULL, NULL
+FROM (VALUES (1, 'admin'), (2, 'moderator'), (3, 'user')) s(i, n) WHERE NOT EXISTS (SELECT 1 FROM roles)
+UNION ALL
+SELECT 'permission', id, nom, ressource, action, description FROM permissions
+UNION ALL
+SELECT 'permission', i, n, r, a, NULL
+FROM (VALUES (1, 'read_users', 'users', 'read'), (2, 'write_users', 'users', 'write'),
+             (3, 'delete_users', 'users', 'delete'), (4, 'read_posts', 'posts', 'read'),
+             (5, 'write_posts', 'posts', 'write'), (6, 'delete_posts', 'posts', 'delete')) s(i, n, r, a)
+WHERE NOT EXISTS (SELECT 1 FROM permissions)
+"""
+
+RESOLVE_GRANTS_SQL = """
+WITH p AS (SELECT DISTINCT role_nom, permission_nom FROM grant_names),
+r AS (SELECT nom, min(id) AS id FROM roles GROUP BY nom),
+q AS (SELECT nom, min(id) AS id FROM permissions GROUP BY nom)
+SELECT p.role_nom, p.permission_nom, r.id AS role_id, q.id AS permission_id,
+  CASE WHEN r.id IS NOT NULL AND q.id IS NOT NULL THEN 'resolved' ELSE 'rejected' END AS status
+FROM p LEFT JOIN r ON r.nom = p.role_nom LEFT JOIN q ON q.nom = p.permission_nom
+"""

@@ -94,3 +94,42 @@ def unparsed_bodies(requests: DataFrame) -> DataFrame:
 
 def commands_of_kind(commands: DataFrame, *kinds: str) -> DataFrame:
     return commands.where(F.col("kind").isin(*kinds))
+
+
+# Reference SQL (DuckDB) for the parsed command rows, over a view named api_requests.
+PARSED_REQUESTS_SQL = r"""
+SELECT seq,
+  CASE
+    WHEN method = 'POST' AND p = '/api/auth/register' THEN 'register'
+    WHEN method = 'POST' AND p = '/api/auth/login' THEN 'login'
+    WHEN method = 'POST' AND p = '/api/auth/logout' THEN 'logout'
+    WHEN method = 'GET' AND p = '/api/auth/profile' THEN 'profile'
+    WHEN method = 'GET' AND p = '/api/auth/logs' THEN 'history'
+    WHEN method = 'GET' AND p = '/api/users' THEN 'list'
+    WHEN method = 'GET' AND regexp_full_match(p, '/api/users/[^/]+') THEN 'get'
+    WHEN method = 'PUT' AND regexp_full_match(p, '/api/users/[^/]+') THEN 'update'
+    WHEN method = 'DELETE' AND regexp_full_match(p, '/api/users/[^/]+') THEN 'delete'
+    WHEN method = 'GET' AND regexp_full_match(p, '/api/users/[^/]+/permissions') THEN 'permissions'
+    ELSE 'other' END AS kind,
+  "authorization" AS token,
+  CASE WHEN regexp_full_match(seg, '[0-9]+') THEN TRY_CAST(seg AS BIGINT) END AS target_id,
+  CASE WHEN regexp_matches(q, '(^|&)page=') AND regexp_full_match(regexp_extract(q, '(^|&)page=([^&]*)', 2), '-?[0-9]+')
+       THEN TRY_CAST(regexp_extract(q, '(^|&)page=([^&]*)', 2) AS BIGINT) END AS page,
+  CASE WHEN regexp_matches(q, '(^|&)limit=') AND regexp_full_match(regexp_extract(q, '(^|&)limit=([^&]*)', 2), '-?[0-9]+')
+       THEN TRY_CAST(regexp_extract(q, '(^|&)limit=([^&]*)', 2) AS BIGINT) END AS page_size,
+  CASE WHEN json_type(b, '$.email') = 'VARCHAR' THEN json_extract_string(b, '$.email') END AS email,
+  CASE WHEN json_type(b, '$.password') = 'VARCHAR' THEN json_extract_string(b, '$.password') END AS password,
+  CASE WHEN json_type(b, '$.nom') = 'VARCHAR' THEN json_extract_string(b, '$.nom') END AS nom,
+  CASE WHEN json_type(b, '$.prenom') = 'VARCHAR' THEN json_extract_string(b, '$.prenom') END AS prenom,
+  CASE WHEN json_type(b, '$.actif') = 'BOOLEAN' THEN CAST(json_extract(b, '$.actif') AS BOOLEAN) END AS actif,
+  (body IS NOT NULL AND NOT obj) AS parse_error
+FROM (
+  SELECT *,
+    split_part(path, '?', 1) AS p,
+    CASE WHEN strpos(path, '?') > 0 THEN substr(path, strpos(path, '?') + 1) ELSE '' END AS q,
+    regexp_extract(split_part(path, '?', 1), '^/api/users/([^/]+)', 1) AS seg,
+    coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS obj,
+    CASE WHEN coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) THEN body END AS b
+  FROM api_requests
+) r
+"""
