@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gardien.operators import access, accounts, audit, commands, constraints, credentials, rbac, sessions
+from gardien.operators import (
+    access, accounts, approx, audit, commands, constraints, credentials, fraud, model, rbac, sessions,
+)
 from gardien.schemas import CORE_TABLES, DEFAULT_HISTORY, DEFAULT_PAGE, DEFAULT_PAGE_SIZE
 from gardien.session import new_run_dir
 from gardien.sources import catalog, export, ingest, jdbc
@@ -330,3 +332,48 @@ def email_case_collisions(spark: SparkSession, base: str) -> DataFrame:
 def concurrent_sessions_peak(spark: SparkSession, base: str) -> DataFrame:
     """Most sessions open at once per account."""
     return sessions.concurrent_sessions_peak(_db(spark, base, ["sessions"]))
+
+
+# Approximate statistics ------------------------------------------------------------
+
+def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct accounts logging in per day."""
+    return approx.approx_daily_active_users(_db(spark, base, ["logs_connexion"]))
+
+
+def approx_distinct_ips_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct source addresses per account."""
+    return approx.approx_distinct_ips_per_user(_db(spark, base, ["logs_connexion"]))
+
+
+def approx_login_count_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quantiles of audit rows per account."""
+    return approx.approx_login_count_quantiles(_db(spark, base, ["logs_connexion"]))
+
+
+def approx_heavy_hitter_emails(spark: SparkSession, base: str, share: float = 0.005) -> DataFrame:
+    """Typed emails holding a large share of the audit log."""
+    return approx.approx_heavy_hitter_emails(_db(spark, base, ["logs_connexion"]), share)
+
+
+# Fraud review and models -----------------------------------------------------------
+
+def shared_ip_account_clusters(spark: SparkSession, base: str, max_accounts: int = 50) -> DataFrame:
+    """Accounts clustered by shared login addresses."""
+    return fraud.shared_ip_account_clusters(_db(spark, base, ["logs_connexion"]), max_accounts)
+
+
+def login_behaviour_clusters(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
+    """Accounts clustered by login habits."""
+    return fraud.login_behaviour_clusters(_db(spark, base, ["logs_connexion"]), k)
+
+
+def account_takeover_scores(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Takeover risk score per account."""
+    return fraud.account_takeover_scores(_db(spark, base, ["logs_connexion", "utilisateurs", "sessions"]), as_of)
+
+
+def login_failure_model(spark: SparkSession, base: str) -> DataFrame:
+    """Failure probabilities of attempts from March 2024 on, from a model trained on earlier ones."""
+    db = _db(spark, base, ["logs_connexion", "utilisateurs"])
+    return model.login_failure_model(db, model_path=new_run_dir(spark, "login_failure_model"))
