@@ -20,7 +20,9 @@ from gardien.functions.plan import active
 from gardien.functions.text import email_is_valid, is_blank, trimmed_length
 from gardien.functions.time import ts_literal
 from gardien.operators.access import authorize_requests
-from gardien.operators.credentials import first_account_by_email, random_tokens, salted_sha256, sha256_verdict
+from gardien.operators.credentials import (
+    first_account_by_email, new_salt, random_tokens, salted_sha256, sha256_verdict,
+)
 from gardien.operators.sessions import valid_sessions
 from gardien.schemas import (
     DEFAULT_ROLE,
@@ -114,9 +116,9 @@ def register_users(db: Tables, signups: DataFrame, as_of=None) -> CommandResult:
     created = judged.where(F.col("outcome") == "created")
     first_seq = _first_seq(reqs)
     as_of_ts = ts_literal(as_of)
-    accounts = created.select(
+    accounts = created.withColumn("_salt", new_salt()).select(
         ids_after(high_water(db["utilisateurs"]), F.col("seq"), first_seq).alias("id"),
-        "email", salted_sha256(F.col("password")).alias("password_hash"), "nom", "prenom",
+        "email", salted_sha256(F.col("_salt"), F.col("password")).alias("password_hash"), "nom", "prenom",
     )
     users = append_with_defaults("utilisateurs", db["utilisateurs"], accounts, {
         "actif": F.lit(True), "date_creation": as_of_ts, "date_modification": as_of_ts,
