@@ -19,20 +19,34 @@ from gardien.operators.audit import failed, is_logout
 Tables = Mapping[str, DataFrame]
 
 DEFAULT_SPLIT = "2024-03-01 00:00:00"
-FEATURES = (
+ROW_FEATURES = (
     "hour", "weekday", "no_ip", "no_agent", "agent_len", "no_account", "account_inactive", "email_differs",
-    "email_trimmed_differs", "legacy_hash", "ip_fail_rate", "ip_attempts", "account_fail_rate", "account_attempts",
+    "email_trimmed_differs", "legacy_hash",
 )
+# Groups whose failure rate on the training period is a feature: (column, feature prefix).
+RATE_GROUPS = (("adresse_ip", "ip"), ("utilisateur_id", "account"), ("agent_family", "agent"), ("ip_prefix", "net"))
+FEATURES = ROW_FEATURES + tuple(f"{p}_{k}" for _, p in RATE_GROUPS for k in ("fail_rate", "attempts"))
+# Smoothing of the group failure rates toward 0.5, worth this many attempts.
+PRIOR_WEIGHT = 5.0
 
 
-def _rate_table(train: DataFrame, key: str, prefix: str) -> DataFrame:
-    # Smoothed failure rate toward the global prior 0.5 with a weight of 5 attempts.
+def _rate_sums(train: DataFrame, key: str, prefix: str) -> DataFrame:
     return train.where(F.col(key).isNotNull()).groupBy(key).agg(
-        ((F.sum("label") + F.lit(2.5)) / (F.count("*") + F.lit(5.0))).alias(f"{prefix}_fail_rate"),
-        F.log1p(F.count("*")).alias(f"{prefix}_attempts"),
+        F.sum("label").alias(f"_{prefix}_s"), F.count("*").alias(f"_{prefix}_n"),
     )
 
 
+def _with_rates(df: DataFrame, sums: dict[str, DataFrame]) -> DataFrame:
+    """Attach smoothed group failure rates measured on an earlier period."""
+    for key, prefix in RATE_GROUPS:
+        df = df.join(sums[prefix], key, "left")
+        s = F.coalesce(F.col(f"_{prefix}_s"), F.lit(0.0))
+        n = F.coalesce(F.col(f"_{prefix}_n"), F.lit(0)).cast("double")
+        df = df.withColumn(f"{prefix}_fail_rate", (s + F.lit(PRIOR_WEIGHT / 2)) / (n + F.lit(PRIOR_WEIGHT)))
+        df = df.withColumn(f"{prefix}_attempts", F.log1p(n)).drop(f"_{prefix}_s", f"_{prefix}_n")
+    return df
+
+
 def attempt_features(db: Tables) -> DataFrame:
     """Login attempts (logouts excluded, copies once) with their label and row-level features."""
     logs = drop_copies(db["logs_connexion"]).where(~is_logout("message"))
@@ -43,6 +57,10 @@ def attempt_features(db: Tables) -> DataFrame:
     joined = logs.join(users, "utilisateur_id", "left")
     return joined.select(
         "id", "utilisateur_id", "adresse_ip", "date_heure",
+        F.regexp_extract(F.coalesce(F.col("user_agent"), F.lit("")), r"^([^/ ]*)", 1).alias("agent_family"),
+        F.when(F.col("adresse_ip").contains("."), F.regexp_extract("adresse_ip", r"^(\d+\.\d+\.\d+)\.", 1))
+        .otherwise(F.regexp_extract(F.coalesce(F.col("adresse_ip"), F.lit("")), r"^([^:]*:[^:]*:[^:]*)", 1))
+        .alias("ip_prefix"),
         failed("succes").cast("double").alias("label"),
         F.hour("date_heure").cast("double").alias("hour"),
         F.dayofweek("date_heure").cast("double").alias("weekday"),
@@ -58,9 +76,13 @@ def attempt_features(db: Tables) -> DataFrame:
 
 
 def login_failure_model(db: Tables, split: str = DEFAULT_SPLIT, model_path: str | None = None,
-                        max_iter: int = 40, seed: int = 11) -> DataFrame:
+                        history_days: int = 29, max_iter: int = 40, seed: int = 11) -> DataFrame:
     """Train gradient-boosted trees on attempts before ``split``; score attempts from ``split`` on.
 
+    Group failure rates must never include the row they describe, or the model learns
+    to read its own label. So the training period is cut in two: rates measured on the
+    older part (before ``split`` minus ``history_days``) describe the rows the model is
+    fitted on, and rates over the whole training period describe the scored rows.
     Returns (id, p_failure). The fitted pipeline is saved to ``model_path`` when given.
     """
     from pyspark.ml import Pipeline
@@ -70,23 +92,22 @@ def login_failure_model(db: Tables, split: str = DEFAULT_SPLIT, model_path: str
 
     attempts = attempt_features(db)
     cut = F.lit(split).cast("timestamp_ntz")
+    fit_from = cut - F.make_dt_interval(days=F.lit(history_days))
     train = attempts.where(F.col("date_heure") < cut)
+    history = train.where(F.col("date_heure") < fit_from)
+    fit_rows = train.where(F.col("date_heure") >= fit_from)
     test = attempts.where(F.col("date_heure") >= cut)
-    ip_rates = _rate_table(train, "adresse_ip", "ip")
-    acct_rates = _rate_table(train, "utilisateur_id", "account")
-
-    def enrich(df: DataFrame) -> DataFrame:
-        out = df.join(ip_rates, "adresse_ip", "left").join(acct_rates, "utilisateur_id", "left")
-        return out.na.fill({"ip_fail_rate": 0.5, "ip_attempts": 0.0, "account_fail_rate": 0.5, "account_attempts": 0.0})
+    history_sums = {prefix: _rate_sums(history, key, prefix) for key, prefix in RATE_GROUPS}
+    train_sums = {prefix: _rate_sums(train, key, prefix) for key, prefix in RATE_GROUPS}
 
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_features"),
-        GBTClassifier(featuresCol="_features", labelCol="label", maxIter=max_iter, maxDepth=5, seed=seed),
+        GBTClassifier(featuresCol="_features", labelCol="label", maxIter=max_iter, maxDepth=4, seed=seed),
     ])
-    model = pipeline.fit(enrich(train))
+    model = pipeline.fit(_with_rates(fit_rows, history_sums))
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(enrich(test))
+    scored = model.transform(_with_rates(test, train_sums))
     return scored.select("id", vector_to_array("probability")[1].alias("p_failure"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gardien.operators.constraints import row_violations
-from gardien.schemas import CORE_TABLES, FOREIGN_KEYS
+from gardien.schemas import CORE_TABLES, FOREIGN_KEYS, SCHEMAS
 from gardien.sources.tables import READY_MARKER, table_path, write_snapshot
 
 Tables = Mapping[str, DataFrame]
@@ -64,12 +64,15 @@ def ingest_identity_snapshot(
         for df in flagged.values():
             df.unpersist()
 
-    q = spark.read.parquet(f"{out_path.rstrip('/')}/{QUARANTINE}").groupBy("table").count().collect()
+    q = (
+        spark.read.schema("rules array<string>, row string, table string")
+        .parquet(f"{out_path.rstrip('/')}/{QUARANTINE}").groupBy("table").count().collect()
+    )
     quarantined = {r["table"]: r["count"] for r in q}
     rows = []
     for t in CORE_TABLES:
         read = db[t].count()
-        written = spark.read.parquet(table_path(out_path, t)).count()
+        written = spark.read.schema(SCHEMAS[t]).parquet(table_path(out_path, t)).count()
         rows.append((t, read, written, quarantined.get(t, 0)))
     return spark.createDataFrame(rows, "table string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
 
