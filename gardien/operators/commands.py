@@ -40,10 +40,24 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass
 class CommandResult:
-    """Outcome rows of a batch and the tables it changed (whole new versions)."""
+    """Outcome rows of a batch, the tables it rewrote and the rows it appended.
+
+    ``tables`` are whole new versions; ``appended`` holds only the new rows of tables
+    that the batch extends without changing existing rows. :meth:`table` gives the
+    full new version of either kind.
+    """
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    appended: dict[str, DataFrame] = field(default_factory=dict)
+    base: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
+        if name in self.appended:
+            return _conform(self.base[name], name).unionByName(self.appended[name])
+        return self.base[name]
 
 
 def _conform(df: DataFrame, table: str) -> DataFrame:
@@ -51,8 +65,11 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
 
 
-def append_with_defaults(table: str, existing: DataFrame, rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
-    """Append rows, filling absent columns from ``defaults`` or NULL. An explicit NULL stays NULL."""
+def with_defaults(table: str, rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
+    """New rows in the table's layout, absent columns filled from ``defaults`` or NULL.
+
+    An explicit NULL stays NULL.
+    """
     cols = []
     for f in SCHEMAS[table].fields:
         if f.name in rows.columns:
@@ -61,7 +78,7 @@ def append_with_defaults(table: str, existing: DataFrame, rows: DataFrame, defau
             cols.append(defaults[f.name].cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return _conform(existing, table).unionByName(rows.select(*cols))
+    return rows.select(*cols)
 
 
 def _first_seq(batch: DataFrame) -> Column:
@@ -120,7 +137,7 @@ def register_users(db: Tables, signups: DataFrame, as_of=None) -> CommandResult:
         ids_after(high_water(db["utilisateurs"]), F.col("seq"), first_seq).alias("id"),
         "email", salted_sha256(F.col("_salt"), F.col("password")).alias("password_hash"), "nom", "prenom",
     )
-    users = append_with_defaults("utilisateurs", db["utilisateurs"], accounts, {
+    users = with_defaults("utilisateurs", accounts, {
         "actif": F.lit(True), "date_creation": as_of_ts, "date_modification": as_of_ts,
     })
     default_role = db["roles"].where(F.col("nom") == DEFAULT_ROLE).select(F.min("id")).scalar()
@@ -128,10 +145,8 @@ def register_users(db: Tables, signups: DataFrame, as_of=None) -> CommandResult:
         ids_after(high_water(db["utilisateurs"]), F.col("seq"), first_seq).alias("utilisateur_id"),
         default_role.alias("role_id"),
     ).where(F.col("role_id").isNotNull())
-    roles = append_with_defaults("utilisateur_roles", db["utilisateur_roles"], assignments, {
-        "date_assignation": as_of_ts,
-    })
-    return CommandResult(outcomes, {"utilisateurs": users, "utilisateur_roles": roles})
+    roles = with_defaults("utilisateur_roles", assignments, {"date_assignation": as_of_ts})
+    return CommandResult(outcomes, appended={"utilisateurs": users, "utilisateur_roles": roles}, base=db)
 
 
 def process_logins(db: Tables, logins: DataFrame, as_of=None) -> CommandResult:
@@ -172,7 +187,7 @@ def process_logins(db: Tables, logins: DataFrame, as_of=None) -> CommandResult:
         (as_of_ts + F.make_dt_interval(hours=F.lit(SESSION_HOURS))).alias("date_expiration"),
         F.lit(True).alias("actif"),
     )
-    sessions = append_with_defaults("sessions", db["sessions"], new_sessions, {})
+    sessions = with_defaults("sessions", new_sessions, {})
     messages = {
         "unknown_email": MSG_UNKNOWN_EMAIL, "disabled": MSG_DISABLED,
         "wrong_password": MSG_WRONG_PASSWORD, "success": MSG_LOGIN,
@@ -184,8 +199,8 @@ def process_logins(db: Tables, logins: DataFrame, as_of=None) -> CommandResult:
         "seq", "utilisateur_id", F.col("email").alias("email_tentative"),
         (F.col("outcome") == "success").alias("succes"), message.alias("message"),
     )
-    logs = append_with_defaults("logs_connexion", db["logs_connexion"], _audit_rows(logged, db, as_of, first_seq), {})
-    return CommandResult(outcomes, {"sessions": sessions, "logs_connexion": logs})
+    logs = with_defaults("logs_connexion", _audit_rows(logged, db, as_of, first_seq), {})
+    return CommandResult(outcomes, appended={"sessions": sessions, "logs_connexion": logs}, base=db)
 
 
 def process_logouts(db: Tables, logouts: DataFrame, as_of=None) -> CommandResult:
@@ -221,10 +236,10 @@ def process_logouts(db: Tables, logouts: DataFrame, as_of=None) -> CommandResult
         "seq", F.col("_uid").alias("utilisateur_id"), "email_tentative",
         F.lit(True).alias("succes"), F.lit(MSG_LOGOUT).alias("message"),
     )
-    logs = append_with_defaults(
-        "logs_connexion", db["logs_connexion"], _audit_rows(logged, db, as_of, _first_seq(reqs)), {},
+    logs = with_defaults("logs_connexion", _audit_rows(logged, db, as_of, _first_seq(reqs)), {})
+    return CommandResult(
+        outcomes, {"sessions": _conform(sessions, "sessions")}, appended={"logs_connexion": logs}, base=db,
     )
-    return CommandResult(outcomes, {"sessions": _conform(sessions, "sessions"), "logs_connexion": logs})
 
 
 def update_users(db: Tables, updates: DataFrame, as_of=None) -> CommandResult:
@@ -266,7 +281,7 @@ def update_users(db: Tables, updates: DataFrame, as_of=None) -> CommandResult:
         "date_creation",
         F.when(hit, ts_literal(as_of)).otherwise(F.col("date_modification")).alias("date_modification"),
     )
-    return CommandResult(outcomes, {"utilisateurs": _conform(users, "utilisateurs")})
+    return CommandResult(outcomes, {"utilisateurs": _conform(users, "utilisateurs")}, base=db)
 
 
 def delete_users(db: Tables, deletes: DataFrame, as_of=None) -> CommandResult:
@@ -300,7 +315,7 @@ def delete_users(db: Tables, deletes: DataFrame, as_of=None) -> CommandResult:
     gone = judged.where(F.col("outcome") == "deleted").select(F.col("target_id").alias("id"))
     cascaded = cascade_delete(db, "utilisateurs", gone)
     cascaded["logs_connexion"] = detach_audit_rows(db["logs_connexion"], gone)
-    return CommandResult(outcomes, cascaded)
+    return CommandResult(outcomes, cascaded, base=db)
 
 
 def cascade_delete(db: Tables, table: str, keys: DataFrame) -> dict[str, DataFrame]:

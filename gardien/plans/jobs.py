@@ -20,7 +20,7 @@ from gardien.schemas import CORE_TABLES, DEFAULT_HISTORY, DEFAULT_PAGE, DEFAULT_
 from gardien.session import new_run_dir
 from gardien.sources import catalog, export, ingest, jdbc
 from gardien.sources.requests import commands_of_kind, parse_api_requests as parse_requests, unparsed_bodies
-from gardien.sources.tables import read_table, read_tables, write_snapshot
+from gardien.sources.tables import read_table, read_tables, table_path, write_snapshot
 
 RBAC_TABLES = ("utilisateurs", "utilisateur_roles", "roles", "role_permissions", "permissions")
 ACCESS_TABLES = RBAC_TABLES + ("sessions",)
@@ -120,39 +120,40 @@ def parse_api_requests(spark: SparkSession, base: str) -> DataFrame:
 
 # Commands -------------------------------------------------------------------------
 
-def _apply(spark: SparkSession, job: str, result: commands.CommandResult) -> DataFrame:
-    write_snapshot(spark, result.tables, new_run_dir(spark, job))
+def _apply(spark: SparkSession, base: str, job: str, result: commands.CommandResult) -> DataFrame:
+    inherited = {name: [table_path(base, name)] for name in result.appended}
+    write_snapshot(spark, result.tables, new_run_dir(spark, job), appended=result.appended, inherited=inherited)
     return result.outcomes
 
 
 def register_users(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Apply the registration requests of the log."""
     db = _db(spark, base, ["utilisateurs", "roles", "utilisateur_roles"])
-    return _apply(spark, "register_users", commands.register_users(db, _commands(spark, base, "register"), as_of))
+    return _apply(spark, base, "register_users", commands.register_users(db, _commands(spark, base, "register"), as_of))
 
 
 def process_logins(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Apply the login requests of the log."""
     db = _db(spark, base, ["utilisateurs", "sessions", "logs_connexion"])
-    return _apply(spark, "process_logins", commands.process_logins(db, _commands(spark, base, "login"), as_of))
+    return _apply(spark, base, "process_logins", commands.process_logins(db, _commands(spark, base, "login"), as_of))
 
 
 def process_logouts(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Apply the logout requests of the log."""
     db = _db(spark, base, ["utilisateurs", "sessions", "logs_connexion"])
-    return _apply(spark, "process_logouts", commands.process_logouts(db, _commands(spark, base, "logout"), as_of))
+    return _apply(spark, base, "process_logouts", commands.process_logouts(db, _commands(spark, base, "logout"), as_of))
 
 
 def update_users(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Apply the account update requests of the log."""
     db = _db(spark, base, ACCESS_TABLES)
-    return _apply(spark, "update_users", commands.update_users(db, _commands(spark, base, "update"), as_of))
+    return _apply(spark, base, "update_users", commands.update_users(db, _commands(spark, base, "update"), as_of))
 
 
 def delete_users(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Apply the account deletion requests of the log."""
     db = _db(spark, base, ACCESS_TABLES + ("logs_connexion",))
-    return _apply(spark, "delete_users", commands.delete_users(db, _commands(spark, base, "delete"), as_of))
+    return _apply(spark, base, "delete_users", commands.delete_users(db, _commands(spark, base, "delete"), as_of))
 
 
 def authorize_requests(spark: SparkSession, base: str, as_of=None) -> DataFrame:

@@ -12,7 +12,6 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gardien.schemas import CORE_TABLES, SCHEMAS
 
@@ -47,40 +46,61 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer.parquet(path)
 
 
-def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> str:
+def _write_part(df: DataFrame, name: str, path: str) -> None:
+    if name == "logs_connexion":
+        df = df.withColumn(AUDIT_DAY, F.to_date("date_heure"))
+        write_table(df, path, partition_by=[AUDIT_DAY])
+    else:
+        write_table(df, path)
+
+
+def write_snapshot(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    path: str,
+    appended: Mapping[str, DataFrame] | None = None,
+    inherited: Mapping[str, Iterable[str]] | None = None,
+) -> str:
     """Write a set of tables to a new snapshot folder and mark it usable.
 
-    The audit log is partitioned by the day of ``date_heure`` so that reports over a
-    time range prune whole partitions. The ready marker is written last: a reader
-    that finds it knows every table is complete.
+    ``tables`` are written whole. ``appended`` holds only the new rows of append-only
+    changes (audit rows, new sessions, new accounts): they are written on their own
+    and the snapshot's manifest lists them next to the datasets they extend, given in
+    ``inherited``, so a batch of logins never rewrites the audit log. The audit log is
+    partitioned by the day of ``date_heure`` so that reports over a time range prune
+    whole partitions. The manifest is the ready marker and is written last: a reader
+    that finds it knows every listed dataset is complete.
     """
+    manifest: dict[str, list[str]] = {}
     for name, df in tables.items():
-        if name == "logs_connexion":
-            df = df.withColumn(AUDIT_DAY, F.to_date("date_heure"))
-            write_table(df, table_path(path, name), partition_by=[AUDIT_DAY])
-        else:
-            write_table(df, table_path(path, name))
-    marker = spark.createDataFrame([(json.dumps(sorted(tables)),)], "tables string")
+        _write_part(df, name, table_path(path, name))
+        manifest[name] = [table_path(path, name)]
+    for name, df in (appended or {}).items():
+        target = f"{path.rstrip('/')}/{name}.appended.parquet"
+        _write_part(df, name, target)
+        manifest[name] = [*(inherited or {}).get(name, ()), target]
+    marker = spark.createDataFrame([(json.dumps(manifest),)], "tables string")
     marker.coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/{READY_MARKER}")
     return path
 
 
 def read_snapshot(spark: SparkSession, path: str, names: Iterable[str] = CORE_TABLES) -> dict[str, DataFrame]:
-    """Read the tables of a snapshot written by :func:`write_snapshot`.
+    """Read the tables of a snapshot written by :func:`write_snapshot`, following its manifest.
 
     Raises if the snapshot was not completely written.
     """
     try:
-        spark.read.text(f"{path.rstrip('/')}/{READY_MARKER}").limit(1).collect()
+        text = spark.read.text(f"{path.rstrip('/')}/{READY_MARKER}").first()[0]
     except Exception as exc:
         raise ValueError(f"snapshot at {path} is incomplete or missing") from exc
+    manifest = json.loads(text)
     out = {}
     for name in names:
         schema = SCHEMAS[name]
-        if name == "logs_connexion":
-            with_day = T.StructType(list(schema.fields) + [T.StructField(AUDIT_DAY, T.DateType(), True)])
-            df = spark.read.schema(with_day).parquet(table_path(path, name))
-        else:
-            df = spark.read.schema(schema).parquet(table_path(path, name))
-        out[name] = df.select(*SCHEMAS[name].fieldNames())
+        parts = manifest.get(name, [table_path(path, name)])
+        frames = [spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in parts]
+        df = frames[0]
+        for extra in frames[1:]:
+            df = df.unionByName(extra)
+        out[name] = df
     return out

@@ -35,7 +35,7 @@ def test_register_batch(spark):
     got = {s: o for s, (o, _) in outcomes(result).items()}
     assert got == {1: "created", 2: "duplicate_email", 3: "duplicate_email", 4: "constraint_violation",
                    5: "missing_fields", 6: "bad_request", 7: "constraint_violation", 8: "created", 9: "created"}
-    users = result.tables["utilisateurs"]
+    users = result.table("utilisateurs")
     new = users.where(F.col("id") > 5).orderBy("id").collect()
     assert [u.email for u in new] == ["new@x.fr", "long@x.fr", "A@X.FR"]
     assert all(u.actif and u.date_creation == AS_OF for u in new)
@@ -44,7 +44,7 @@ def test_register_batch(spark):
     ).collect()
     assert {r.v for r in hashes} == {"match"}
     assert "p" not in {u.password_hash for u in new}
-    roles = result.tables["utilisateur_roles"].where(F.col("utilisateur_id").isin([u.id for u in new])).collect()
+    roles = result.table("utilisateur_roles").where(F.col("utilisateur_id").isin([u.id for u in new])).collect()
     assert sorted((r.utilisateur_id, r.role_id) for r in roles) == [(u.id, 3) for u in new]
 
 
@@ -54,7 +54,7 @@ def test_register_without_default_role(spark):
     batch = parsed(spark, [(1, "POST", "/api/auth/register", None, '{"email": "n@x.fr", "password": "p"}')], "register")
     result = commands.register_users(db, batch, AS_OF)
     assert outcomes(result)[1][0] == "created"
-    assert result.tables["utilisateur_roles"].count() == db["utilisateur_roles"].count()
+    assert result.table("utilisateur_roles").count() == db["utilisateur_roles"].count()
 
 
 def test_login_batch(spark):
@@ -77,12 +77,12 @@ def test_login_batch(spark):
         5: ("unknown_email", None), 6: ("unsupported_hash", 4), 7: ("missing_fields", None),
         8: ("bad_request", None), 9: ("constraint_violation", None), 10: ("unknown_email", None),
     }
-    new_sessions = result.tables["sessions"].where(F.col("id") > 16).collect()
+    new_sessions = result.table("sessions").where(F.col("id") > 16).collect()
     assert len(new_sessions) == 1
     s = new_sessions[0]
     assert s.utilisateur_id == 1 and s.actif and s.date_expiration - s.date_creation == dt.timedelta(hours=24)
     assert len(s.token) == 36
-    logs = result.tables["logs_connexion"].where(F.col("id") > 104).collect()
+    logs = result.table("logs_connexion").where(F.col("id") > 104).collect()
     assert sorted((r.message, r.succes, r.utilisateur_id) for r in logs) == sorted([
         ("Connexion réussie", True, 1), ("Mot de passe incorrect", False, 1), ("Compte désactivé", False, 2),
         ("Compte désactivé", False, 3), ("Email inexistant", False, None), ("Email inexistant", False, None),
@@ -102,11 +102,11 @@ def test_logout_batch(spark):
     result = commands.process_logouts(db, batch, AS_OF)
     assert outcomes(result) == {1: ("logged_out", 5), 2: ("invalid_token", None), 3: ("missing_token", None),
                                 4: ("invalid_token", None), 5: ("invalid_token", None)}
-    after = {**db, "sessions": result.tables["sessions"]}
+    after = {**db, "sessions": result.table("sessions")}
     tokens = spark.createDataFrame([("tok-f",), ("tok-g",)], "token string")
     valid = {r.token: r.valid for r in sessions.token_validity(after, tokens, AS_OF).collect()}
     assert valid == {"tok-f": False, "tok-g": True}
-    added = result.tables["logs_connexion"].where(F.col("id") > 104).collect()
+    added = result.table("logs_connexion").where(F.col("id") > 104).collect()
     assert [(r.utilisateur_id, r.email_tentative, r.succes, r.message) for r in added] == [
         (5, "e@x.fr", True, "Déconnexion")]
 
@@ -129,7 +129,7 @@ def test_update_batch(spark):
         5: ("not_found", 77, None, None, None), 6: ("constraint_violation", 4, None, None, None),
         7: ("bad_request", 4, None, None, None),
     }
-    users = {r.id: r for r in result.tables["utilisateurs"].collect()}
+    users = {r.id: r for r in result.table("utilisateurs").collect()}
     assert (users[5].nom, users[5].prenom, users[5].actif, users[5].date_modification) == ("Only", None, None, AS_OF)
     assert (users[4].nom, users[4].actif) == ("Second", False)
     assert users[1].date_modification != AS_OF
@@ -147,7 +147,7 @@ def test_delete_batch(spark):
     result = commands.delete_users(db, batch, AS_OF)
     assert outcomes(result) == {1: ("self_delete", 1, None), 2: ("deleted", 2, "b@x.fr"), 3: ("not_found", 2, None),
                                 4: ("not_authorized", 1, None), 5: ("not_found", None, None)}
-    t = result.tables
+    t = {name: result.table(name) for name in ("utilisateurs", "utilisateur_roles", "sessions", "logs_connexion")}
     assert 2 not in {r.id for r in t["utilisateurs"].collect()}
     assert 2 not in {r.utilisateur_id for r in t["utilisateur_roles"].collect()}
     assert 2 not in {r.utilisateur_id for r in t["sessions"].collect()}
