@@ -24,6 +24,7 @@ from gardien.operators.credentials import (
     first_account_by_email, new_salt, random_tokens, salted_sha256, sha256_verdict,
 )
 from gardien.operators.sessions import valid_sessions
+from gardien.session import ensure_checkpoint_dir
 from gardien.schemas import (
     DEFAULT_ROLE,
     MSG_DISABLED,
@@ -81,6 +82,17 @@ def with_defaults(table: str, rows: DataFrame, defaults: Mapping[str, Column]) -
     return rows.select(*cols)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a batch's judged requests once to the shared checkpoint folder.
+
+    Outcomes and every changed table are derived from the same judged rows; reading
+    them back instead of recomputing the joins also cuts the lineage a lost executor
+    would have to replay.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _first_seq(batch: DataFrame) -> Column:
     return batch.select(F.min("seq")).scalar()
 
@@ -127,15 +139,22 @@ def register_users(db: Tables, signups: DataFrame, as_of=None) -> CommandResult:
         .when(F.col("_stage") == "candidate", F.lit("created"))
         .otherwise(F.col("_stage"))
     )
-    judged = judged.withColumn("outcome", outcome)
+    # Passwords are hashed before the judged rows are written, so no plain password is stored.
+    judged = judged.withColumn("outcome", outcome).withColumn("_salt", new_salt())
+    judged = materialize(
+        judged.withColumn(
+            "password_hash",
+            F.when(F.col("outcome") == "created", salted_sha256(F.col("_salt"), F.col("password"))),
+        ).drop("password", "_salt")
+    )
     outcomes = judged.select("seq", "outcome", "email")
 
     created = judged.where(F.col("outcome") == "created")
     first_seq = _first_seq(reqs)
     as_of_ts = ts_literal(as_of)
-    accounts = created.withColumn("_salt", new_salt()).select(
+    accounts = created.select(
         ids_after(high_water(db["utilisateurs"]), F.col("seq"), first_seq).alias("id"),
-        "email", salted_sha256(F.col("_salt"), F.col("password")).alias("password_hash"), "nom", "prenom",
+        "email", "password_hash", "nom", "prenom",
     )
     users = with_defaults("utilisateurs", accounts, {
         "actif": F.lit(True), "date_creation": as_of_ts, "date_modification": as_of_ts,
@@ -170,11 +189,11 @@ def process_logins(db: Tables, logins: DataFrame, as_of=None) -> CommandResult:
         .when(verdict == "mismatch", F.lit("wrong_password"))
         .otherwise(F.lit("success"))
     )
-    judged = joined.withColumn("outcome", outcome).withColumn(
+    judged = materialize(joined.withColumn("outcome", outcome).withColumn(
         "utilisateur_id",
         F.when(~F.col("outcome").isin("bad_request", "missing_fields", "constraint_violation", "unknown_email"),
                F.col("utilisateur_id")),
-    )
+    ).drop("password_hash", "password"))
     outcomes = judged.select("seq", "outcome", "utilisateur_id")
 
     first_seq = _first_seq(reqs)
@@ -217,12 +236,12 @@ def process_logouts(db: Tables, logouts: DataFrame, as_of=None) -> CommandResult
     winners = joined.where(F.col("_session_id").isNotNull() & ~is_blank("token")).groupBy("token").agg(
         F.min("seq").alias("_winner"),
     )
-    judged = joined.join(winners, "token", "left").withColumn(
+    judged = materialize(joined.join(winners, "token", "left").withColumn(
         "outcome",
         F.when(is_blank("token"), F.lit("missing_token"))
         .when(F.col("_session_id").isNull() | (F.col("seq") != F.col("_winner")), F.lit("invalid_token"))
         .otherwise(F.lit("logged_out")),
-    )
+    ))
     outcomes = judged.select(
         "seq", "outcome", F.when(F.col("outcome") == "logged_out", F.col("_uid")).alias("utilisateur_id"),
     )
@@ -262,6 +281,7 @@ def update_users(db: Tables, updates: DataFrame, as_of=None) -> CommandResult:
               | F.coalesce(trimmed_length("prenom") > 100, F.lit(False)), F.lit("constraint_violation"))
         .otherwise(F.lit("updated")),
     )
+    judged = materialize(judged)
     ok = F.col("outcome") == "updated"
     outcomes = judged.select(
         "seq", "outcome", "target_id",
@@ -309,6 +329,7 @@ def delete_users(db: Tables, deletes: DataFrame, as_of=None) -> CommandResult:
         .when(F.col("seq") == F.col("_winner"), F.lit("deleted"))
         .otherwise(F.lit("not_found")),
     )
+    judged = materialize(judged)
     outcomes = judged.select(
         "seq", "outcome", "target_id", F.when(F.col("outcome") == "deleted", F.col("_email")).alias("email"),
     )
