@@ -1,4 +1,4 @@
-"""Zone-less timestamp literals for the reference instant ``as_of``."""
+"""Zone-less timestamp literals for the as-of instant ``as_of``."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from gardien.schemas import DEFAULT_AS_OF
 
 
 def ts_literal(value: str | dt.datetime | None = None) -> Column:
-    """A TIMESTAMP_NTZ literal; ``None`` means the library's default reference instant."""
+    """A TIMESTAMP_NTZ literal; ``None`` means the library's default as-of instant."""
     if value is None:
         value = DEFAULT_AS_OF
     if isinstance(value, dt.datetime):
@@ -24,5 +24,5 @@ def date_literal(value: str | dt.date) -> Column:
 
 
 def as_of_date(value: str | dt.datetime | None = None) -> Column:
-    """The calendar date of the reference instant."""
+    """The calendar date of the as-of instant."""
     return F.to_date(ts_literal(value))

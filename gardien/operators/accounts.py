@@ -163,7 +163,7 @@ def email_case_collisions(db: Tables) -> DataFrame:
     return groups.where(F.size("emails") >= 2)
 
 
-# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+# Expected results as DuckDB SQL over views named like the tables, used to test the jobs above.
 _ROLE_NAMES_SQL = """
   SELECT ur.utilisateur_id AS uid, list_sort(list_distinct(list(r.nom))) AS roles
   FROM utilisateur_roles ur JOIN roles r ON r.id = ur.role_id GROUP BY ur.utilisateur_id

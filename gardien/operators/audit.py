@@ -209,7 +209,7 @@ def registration_followup(db: Tables, days: int = 7) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+# Expected results as DuckDB SQL over views named like the tables, used to test the jobs above.
 FAILED_LOGINS_PER_DAY_SQL = """
 SELECT CAST(date_heure AS DATE) AS jour, CAST(count(DISTINCT id) AS BIGINT) AS tentatives_echouees
 FROM logs_connexion

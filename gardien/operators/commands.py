@@ -19,12 +19,13 @@ from gardien.functions.ids import high_water, ids_after
 from gardien.functions.plan import active
 from gardien.functions.text import email_is_valid, is_blank, trimmed_length
 from gardien.functions.time import ts_literal
-from gardien.operators.access import authorize_requests
+from gardien.operators.access import AUTHORIZE_REQUESTS_SQL, authorize_requests
 from gardien.operators.credentials import (
     first_account_by_email, new_salt, random_tokens, salted_sha256, sha256_verdict,
 )
 from gardien.operators.sessions import valid_sessions
-from gardien.session import ensure_checkpoint_dir
+from gardien.session import new_run_dir
+from gardien.sources.requests import PARSED_REQUESTS_SQL
 from gardien.schemas import (
     DEFAULT_ROLE,
     MSG_DISABLED,
@@ -83,14 +84,15 @@ def with_defaults(table: str, rows: DataFrame, defaults: Mapping[str, Column]) -
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a batch's judged requests once to the shared checkpoint folder.
+    """Write a batch's judged requests once as a table in the shared scratch folder.
 
     Outcomes and every changed table are derived from the same judged rows; reading
     them back instead of recomputing the joins also cuts the lineage a lost executor
     would have to replay.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "judged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _first_seq(batch: DataFrame) -> Column:
@@ -201,7 +203,7 @@ def process_logins(db: Tables, logins: DataFrame, as_of=None) -> CommandResult:
     wins = judged.where(F.col("outcome") == "success")
     new_sessions = wins.select(
         ids_after(high_water(db["sessions"]), F.col("seq"), first_seq).alias("id"),
-        "utilisateur_id", random_tokens(F.col("seq")).alias("token"),
+        "utilisateur_id", random_tokens().alias("token"),
         as_of_ts.alias("date_creation"),
         (as_of_ts + F.make_dt_interval(hours=F.lit(SESSION_HOURS))).alias("date_expiration"),
         F.lit(True).alias("actif"),
@@ -364,3 +366,110 @@ def detach_audit_rows(logs: DataFrame, user_ids: DataFrame) -> DataFrame:
         joined.withColumn("utilisateur_id", F.when(F.col("_gone").isNull(), F.col("utilisateur_id"))),
         "logs_connexion",
     )
+
+
+# Expected results as DuckDB SQL for the outcome rows of each batch, over views named like the tables.
+_EMAIL_RULE = "regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}')"
+
+REGISTER_USERS_SQL = f"""
+WITH c AS (SELECT * FROM ({PARSED_REQUESTS_SQL}) p WHERE kind = 'register'),
+s AS (
+  SELECT c.*, CASE
+    WHEN parse_error THEN 'bad_request'
+    WHEN email IS NULL OR email = '' OR password IS NULL OR password = '' THEN 'missing_fields'
+    WHEN email IN (SELECT email FROM utilisateurs WHERE email IS NOT NULL) THEN 'duplicate_email'
+    WHEN NOT {_EMAIL_RULE} OR length(rtrim(email, ' ')) > 255 OR coalesce(length(rtrim(nom, ' ')) > 100, false)
+         OR coalesce(length(rtrim(prenom, ' ')) > 100, false) THEN 'constraint_violation'
+    ELSE 'candidate' END AS stage
+  FROM c
+),
+w AS (SELECT email, min(seq) AS winner FROM s WHERE stage = 'candidate' GROUP BY email)
+SELECT s.seq, CASE
+    WHEN s.stage IN ('constraint_violation', 'candidate') AND w.winner IS NOT NULL AND s.seq > w.winner
+      THEN 'duplicate_email'
+    WHEN s.stage = 'candidate' THEN 'created'
+    ELSE s.stage END AS outcome,
+  s.email
+FROM s LEFT JOIN w ON w.email = s.email
+"""
+
+PROCESS_LOGINS_SQL = f"""
+WITH c AS (SELECT * FROM ({PARSED_REQUESTS_SQL}) p WHERE kind = 'login'),
+a AS (SELECT email, arg_min(id, id) AS uid, arg_min(actif, id) AS act, arg_min(password_hash, id) AS h
+      FROM utilisateurs WHERE email IS NOT NULL AND id IS NOT NULL GROUP BY email),
+j AS (
+  SELECT c.seq, a.uid, CASE
+    WHEN c.parse_error THEN 'bad_request'
+    WHEN c.email IS NULL OR c.email = '' OR c.password IS NULL OR c.password = '' THEN 'missing_fields'
+    WHEN length(rtrim(c.email, ' ')) > 255 THEN 'constraint_violation'
+    WHEN a.uid IS NULL THEN 'unknown_email'
+    WHEN NOT coalesce(a.act, false) THEN 'disabled'
+    WHEN a.h IS NULL OR NOT regexp_full_match(a.h, 'sha256\\$(.*)\\$([0-9a-f]{{64}})', 's') THEN 'unsupported_hash'
+    WHEN sha256(regexp_extract(a.h, '^sha256\\$(.*)\\$([0-9a-f]{{64}})$', 1, 's') || c.password)
+         <> regexp_extract(a.h, '^sha256\\$(.*)\\$([0-9a-f]{{64}})$', 2, 's') THEN 'wrong_password'
+    ELSE 'success' END AS outcome
+  FROM c LEFT JOIN a ON a.email = c.email
+)
+SELECT seq, outcome,
+  CASE WHEN outcome IN ('bad_request', 'missing_fields', 'constraint_violation', 'unknown_email') THEN NULL
+       ELSE uid END AS utilisateur_id
+FROM j
+"""
+
+PROCESS_LOGOUTS_SQL = f"""
+WITH c AS (SELECT * FROM ({PARSED_REQUESTS_SQL}) p WHERE kind = 'logout'),
+v AS (
+  SELECT s.token, arg_min(s.utilisateur_id, s.id) AS uid FROM sessions s JOIN utilisateurs u ON u.id = s.utilisateur_id
+  WHERE s.actif = true AND s.date_expiration > TIMESTAMP '2024-03-28 12:00:00' AND coalesce(u.actif, false)
+  GROUP BY s.token
+),
+j AS (SELECT c.seq, c.token, v.uid FROM c LEFT JOIN v ON v.token = c.token),
+w AS (SELECT token, min(seq) AS winner FROM j WHERE uid IS NOT NULL AND token <> '' GROUP BY token)
+SELECT j.seq, CASE
+    WHEN j.token IS NULL OR j.token = '' THEN 'missing_token'
+    WHEN j.uid IS NULL OR j.seq <> w.winner THEN 'invalid_token'
+    ELSE 'logged_out' END AS outcome,
+  CASE WHEN j.token <> '' AND j.uid IS NOT NULL AND j.seq = w.winner THEN j.uid END AS utilisateur_id
+FROM j LEFT JOIN w ON w.token = j.token
+"""
+
+UPDATE_USERS_SQL = f"""
+WITH c AS (SELECT * FROM ({PARSED_REQUESTS_SQL}) p WHERE kind = 'update'),
+d AS ({AUTHORIZE_REQUESTS_SQL}),
+j AS (
+  SELECT c.*, CASE
+    WHEN coalesce(d.decision, '') <> 'allowed' THEN 'not_authorized'
+    WHEN c.parse_error THEN 'bad_request'
+    WHEN c.target_id IS NULL OR c.target_id NOT IN (SELECT id FROM utilisateurs WHERE id IS NOT NULL) THEN 'not_found'
+    WHEN coalesce(length(rtrim(c.nom, ' ')) > 100, false) OR coalesce(length(rtrim(c.prenom, ' ')) > 100, false)
+      THEN 'constraint_violation'
+    ELSE 'updated' END AS outcome
+  FROM c LEFT JOIN d ON d.seq = c.seq
+)
+SELECT seq, outcome, target_id,
+  CASE WHEN outcome = 'updated' THEN nom END AS nom,
+  CASE WHEN outcome = 'updated' THEN prenom END AS prenom,
+  CASE WHEN outcome = 'updated' THEN actif END AS actif
+FROM j
+"""
+
+DELETE_USERS_SQL = f"""
+WITH c AS (SELECT * FROM ({PARSED_REQUESTS_SQL}) p WHERE kind = 'delete'),
+d AS ({AUTHORIZE_REQUESTS_SQL}),
+s AS (
+  SELECT c.seq, c.target_id, u.email, CASE
+    WHEN coalesce(d.decision, '') <> 'allowed' THEN 'not_authorized'
+    WHEN c.target_id = d.utilisateur_id THEN 'self_delete'
+    WHEN u.id IS NULL THEN 'not_found'
+    ELSE 'candidate' END AS stage
+  FROM c LEFT JOIN d ON d.seq = c.seq LEFT JOIN utilisateurs u ON u.id = c.target_id
+),
+w AS (SELECT target_id, min(seq) AS winner FROM s WHERE stage = 'candidate' GROUP BY target_id)
+SELECT s.seq, CASE
+    WHEN s.stage <> 'candidate' THEN s.stage
+    WHEN s.seq = w.winner THEN 'deleted'
+    ELSE 'not_found' END AS outcome,
+  s.target_id,
+  CASE WHEN s.stage = 'candidate' AND s.seq = w.winner THEN s.email END AS email
+FROM s LEFT JOIN w ON w.target_id = s.target_id
+"""

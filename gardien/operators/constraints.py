@@ -175,7 +175,7 @@ def row_violations(db: Tables, table: str) -> DataFrame:
     return df.select(*base_cols, rules.alias("_rules"))
 
 
-# Reference SQL (DuckDB) over views named like the tables, built from the same declarations.
+# Expected results as DuckDB SQL over views named like the tables, built from the same declarations.
 def _sql_pk(table: str) -> str:
     parts = [f"coalesce(CAST({c} AS VARCHAR), '')" for c in PRIMARY_KEYS[table]]
     return parts[0] if len(parts) == 1 else " || ',' || ".join(parts)

@@ -241,7 +241,7 @@ def users_per_permission(db: Tables) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+# Expected results as DuckDB SQL over views named like the tables, used to test the jobs above.
 _GRANTS_SQL = """
   SELECT DISTINCT rp.role_id, p.id AS pid, p.nom, p.ressource, p.action, p.description
   FROM role_permissions rp JOIN roles r ON r.id = rp.role_id JOIN permissions p ON p.id = rp.permission_id

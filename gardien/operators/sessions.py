@@ -134,7 +134,7 @@ def concurrent_sessions_peak(db: Tables) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+# Expected results as DuckDB SQL over views named like the tables, used to test the jobs above.
 _VALID_SQL = """
   SELECT s.id, s.utilisateur_id, s.token FROM sessions s JOIN utilisateurs u ON u.id = s.utilisateur_id
   WHERE s.actif = true AND s.date_expiration > TIMESTAMP '2024-03-28 12:00:00' AND coalesce(u.actif, false)

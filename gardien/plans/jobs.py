@@ -378,3 +378,13 @@ def login_failure_model(spark: SparkSession, base: str) -> DataFrame:
     """Failure probabilities of attempts from March 2024 on, from a model trained on earlier ones."""
     db = _db(spark, base, ["logs_connexion", "utilisateurs"])
     return model.login_failure_model(db, model_path=new_run_dir(spark, "login_failure_model"))
+
+
+def apply_request_log(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Outcomes of the whole request log replayed in seq order, each request seeing earlier changes."""
+    from gardien.operators import replay
+
+    db = _db(spark, base, ACCESS_TABLES)
+    raw = read_table(spark, base, "api_requests")
+    commands_ = parse_requests(raw).join(raw.select("seq", "received_at"), "seq")
+    return replay.replay_request_log(db, commands_, as_of)

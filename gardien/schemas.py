@@ -126,7 +126,7 @@ MSG_WRONG_PASSWORD = "Mot de passe incorrect"
 MSG_DISABLED = "Compte désactivé"
 MSG_UNKNOWN_EMAIL = "Email inexistant"
 
-# Session lifetime and the default reference instant of the batch jobs.
+# Session lifetime and the default as-of instant of the batch jobs.
 SESSION_HOURS = 24
 DEFAULT_AS_OF = "2024-03-28 12:00:00"
 

@@ -64,7 +64,7 @@ def add_resolved_grants(db: Tables, resolved: DataFrame) -> DataFrame:
     return current.unionByName(fresh)
 
 
-# Reference SQL (DuckDB) over views named like the tables, used to test the jobs above.
+# Expected results as DuckDB SQL over views named like the tables, used to test the jobs above.
 LOAD_CATALOG_SQL = """
 SELECT 'role' AS kind, id, nom, CAST(NULL AS VARCHAR) AS ressource, CAST(NULL AS VARCHAR) AS action, description FROM roles
 UNION ALL

@@ -96,7 +96,7 @@ def commands_of_kind(commands: DataFrame, *kinds: str) -> DataFrame:
     return commands.where(F.col("kind").isin(*kinds))
 
 
-# Reference SQL (DuckDB) for the parsed command rows, over a view named api_requests.
+# Expected results as DuckDB SQL for the parsed command rows, over a view named api_requests.
 PARSED_REQUESTS_SQL = r"""
 SELECT seq,
   CASE

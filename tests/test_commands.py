@@ -1,4 +1,7 @@
-"""Command batches on hand-built tables: registrations, logins, logouts, updates and deletions."""
+"""Command batches on hand-built tables: registrations, logins, logouts, updates and deletions.
+
+Accounts, emails, passwords and tokens in these tests are made up for the tests.
+"""
 
 import datetime as dt
 

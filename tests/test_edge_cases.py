@@ -1,4 +1,7 @@
-"""Edge cases of the access rules on small hand-built tables."""
+"""Edge cases of the access rules on small hand-built tables.
+
+Accounts, emails, passwords and tokens in these tests are made up for the tests.
+"""
 
 import datetime as dt
 import unicodedata
