@@ -381,10 +381,15 @@ def login_failure_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_request_log(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    """Outcomes of the whole request log replayed in seq order, each request seeing earlier changes."""
+    """The whole request log replayed in seq order, each request seeing earlier changes.
+
+    Writes the final tables to a new snapshot and returns one outcome row per request.
+    """
     from gardien.operators import replay
 
-    db = _db(spark, base, ACCESS_TABLES)
+    db = _db(spark, base, ACCESS_TABLES + ("logs_connexion",))
     raw = read_table(spark, base, "api_requests")
     commands_ = parse_requests(raw).join(raw.select("seq", "received_at"), "seq")
-    return replay.replay_request_log(db, commands_, as_of)
+    outcomes, tables = replay.apply_request_log(db, commands_, as_of)
+    write_snapshot(spark, tables, new_run_dir(spark, "apply_request_log"))
+    return outcomes
