@@ -77,7 +77,7 @@ def nfc_equals(col: Column | str, text: str) -> Column:
 def trimmed_length(col: Column | str) -> Column:
     """Length in Unicode code points after removing trailing U+0020 spaces only."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.char_length(F.regexp_replace(c, " +$", ""))
+    return F.char_length(F.regexp_replace(c, r" +\z", ""))
 
 
 def email_is_valid(col: Column | str) -> Column:

@@ -178,3 +178,10 @@ def test_concurrent_peak_against_brute_force(spark):
         return peak, min(c for c, _ in spans if sum(1 for s, e in spans if s <= c < e) == peak)
 
     assert got == {1: brute(1), 2: brute(2)}
+
+
+def test_trimmed_length_forgives_only_final_spaces(spark):
+    from gardien.functions.text import trimmed_length
+
+    df = spark.createDataFrame([("ab  ",), ("ab  \n",), (" ab",), ("é",), (None,)], "v string")
+    assert [r[0] for r in df.select(trimmed_length("v")).collect()] == [2, 5, 3, 2, None]
