@@ -183,5 +183,5 @@ def test_concurrent_peak_against_brute_force(spark):
 def test_trimmed_length_forgives_only_final_spaces(spark):
     from gardien.functions.text import trimmed_length
 
-    df = spark.createDataFrame([("ab  ",), ("ab  \n",), (" ab",), ("é",), (None,)], "v string")
+    df = spark.createDataFrame([("ab  ",), ("ab  \n",), (" ab",), ("e\u0301",), (None,)], "v string")
     assert [r[0] for r in df.select(trimmed_length("v")).collect()] == [2, 5, 3, 2, None]
