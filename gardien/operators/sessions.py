@@ -180,3 +180,44 @@ l AS (
 )
 SELECT utilisateur_id, CAST(max(level) AS BIGINT) AS peak, arg_min(t, (-level, t)) AS peak_at FROM l GROUP BY utilisateur_id
 """
+
+
+def stale_token_presentations(db: Tables, presented: DataFrame) -> DataFrame:
+    """Requests presenting a token whose sessions were all closed or expired when it arrived.
+
+    A token that keeps coming back after logout or expiry points at a copied or stolen
+    token. ``presented`` holds (received_at, token). Returns, per account and arrival
+    date: presentations, distinct tokens and the first and last arrival. Tokens that no
+    session ever held are not counted (they say nothing about an account); a token held
+    by sessions of several accounts counts for the smallest account id.
+    """
+    sessions = db["sessions"].where(F.col("token").isNotNull() & F.col("utilisateur_id").isNotNull()).select(
+        "token", "utilisateur_id", "actif", "date_expiration",
+    )
+    reqs = presented.where(F.col("token").isNotNull()).select("received_at", "token")
+    per_token = sessions.groupBy("token").agg(
+        F.min("utilisateur_id").alias("utilisateur_id"),
+        F.max(F.when(F.col("actif") == F.lit(True), F.col("date_expiration"))).alias("_open_until"),
+    )
+    stale = reqs.join(per_token, "token").where(
+        F.col("_open_until").isNull() | (F.col("_open_until") <= F.col("received_at"))
+    )
+    return stale.groupBy("utilisateur_id", F.to_date("received_at").alias("jour")).agg(
+        F.count("*").alias("presentations"),
+        F.count_distinct("token").alias("distinct_tokens"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
+
+
+STALE_TOKEN_PRESENTATIONS_SQL = """
+WITH t AS (
+  SELECT token, min(utilisateur_id) AS uid, max(CASE WHEN actif = true THEN date_expiration END) AS open_until
+  FROM sessions WHERE token IS NOT NULL AND utilisateur_id IS NOT NULL GROUP BY token
+)
+SELECT t.uid AS utilisateur_id, CAST(r.received_at AS DATE) AS jour, count(*) AS presentations,
+  count(DISTINCT r."authorization") AS distinct_tokens, min(r.received_at) AS first_seen, max(r.received_at) AS last_seen
+FROM api_requests r JOIN t ON t.token = r."authorization"
+WHERE t.open_until IS NULL OR t.open_until <= r.received_at
+GROUP BY 1, 2
+"""

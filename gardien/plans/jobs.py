@@ -393,3 +393,9 @@ def apply_request_log(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     outcomes, tables = replay.apply_request_log(db, commands_, as_of)
     write_snapshot(spark, tables, new_run_dir(spark, "apply_request_log"))
     return outcomes
+
+
+def stale_token_presentations(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens presented after their sessions were closed or expired, per account and day."""
+    presented = read_table(spark, base, "api_requests").select("received_at", F.col("authorization").alias("token"))
+    return sessions.stale_token_presentations(_db(spark, base, ["sessions"]), presented)
