@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gardien.functions.plan import drop_copies
 from gardien.functions.text import nfc_equals
 from gardien.functions.time import as_of_date, ts_literal
+from gardien.sources.tables import AUDIT_DAY
 from gardien.schemas import (
     DEFAULT_HISTORY,
     MSG_DISABLED,
@@ -66,8 +67,11 @@ def failed_logins_per_day(db: Tables, as_of=None) -> DataFrame:
 
     There is no upper bound; dates without failures are absent.
     """
-    start = F.date_sub(as_of_date(as_of), 7).cast("timestamp_ntz")
-    logs = db["logs_connexion"].where(failed("succes") & (F.col("date_heure") >= start))
+    start = F.date_sub(as_of_date(as_of), 7)
+    logs = db["logs_connexion"].where(failed("succes") & (F.col("date_heure") >= start.cast("timestamp_ntz")))
+    if AUDIT_DAY in logs.columns:
+        # A snapshot's audit log is partitioned by day: skip the days before the window.
+        logs = logs.where(F.col(AUDIT_DAY) >= start)
     return logs.groupBy(F.to_date("date_heure").alias("jour")).agg(
         F.count_distinct("id").alias("tentatives_echouees"),
     )

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gardien.schemas import CORE_TABLES, SCHEMAS
 
@@ -98,7 +99,12 @@ def read_snapshot(spark: SparkSession, path: str, names: Iterable[str] = CORE_TA
     for name in names:
         schema = SCHEMAS[name]
         parts = manifest.get(name, [table_path(path, name)])
-        frames = [spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in parts]
+        cols = list(schema.fieldNames())
+        if name == "logs_connexion":
+            # Keep the day partition column so that time-range reports prune whole days.
+            schema = T.StructType(list(schema.fields) + [T.StructField(AUDIT_DAY, T.DateType())])
+            cols.append(AUDIT_DAY)
+        frames = [spark.read.schema(schema).parquet(p).select(*cols) for p in parts]
         df = frames[0]
         for extra in frames[1:]:
             df = df.unionByName(extra)

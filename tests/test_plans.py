@@ -47,3 +47,17 @@ def test_no_unpartitioned_window_over_the_audit_log(spark, base):
     for name in ("login_history", "concurrent_sessions_peak", "effective_permissions"):
         plan = jobs.__dict__[name](spark, base)._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan
+
+
+def test_failed_logins_prune_days_of_a_snapshot(spark, data_root, tmp_path):
+    from gardien.operators import audit
+    from gardien.sources.tables import read_snapshot, read_tables, write_snapshot
+
+    db = read_tables(spark, str(data_root / "sf0.01"), ["logs_connexion"])
+    write_snapshot(spark, db, str(tmp_path / "snap"))
+    snap = read_snapshot(spark, str(tmp_path / "snap"), ["logs_connexion"])
+    df = audit.failed_logins_per_day(snap)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(jour" in plan and "jour" in plan
+    want = {r.jour: r.tentatives_echouees for r in audit.failed_logins_per_day(db).collect()}
+    assert {r.jour: r.tentatives_echouees for r in df.collect()} == want
