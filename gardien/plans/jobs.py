@@ -16,22 +16,31 @@ from pyspark.sql import functions as F
 from gardien.operators import (
     access, accounts, approx, audit, commands, constraints, credentials, fraud, model, rbac, sessions,
 )
-from gardien.schemas import CORE_TABLES, DEFAULT_HISTORY, DEFAULT_PAGE, DEFAULT_PAGE_SIZE
+from gardien.schemas import CORE_TABLES, DEFAULT_HISTORY, DEFAULT_PAGE, DEFAULT_PAGE_SIZE, SCHEMAS
 from gardien.session import new_run_dir
 from gardien.sources import catalog, export, ingest, jdbc
 from gardien.sources.requests import commands_of_kind, parse_api_requests as parse_requests, unparsed_bodies
-from gardien.sources.tables import read_table, read_tables, table_path, write_snapshot
+from gardien.sources.tables import (
+    read_snapshot, read_tables, snapshot_manifest, table_path, write_snapshot,
+)
 
 RBAC_TABLES = ("utilisateurs", "utilisateur_roles", "roles", "role_permissions", "permissions")
 ACCESS_TABLES = RBAC_TABLES + ("sessions",)
 
 
 def _db(spark: SparkSession, base: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Tables of a folder, or of a snapshot a command job wrote (then its manifest is followed)."""
+    if snapshot_manifest(spark, base) is not None:
+        return read_snapshot(spark, base, names)
     return read_tables(spark, base, names)
 
 
+def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return _db(spark, base, [name])[name]
+
+
 def _commands(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
-    return commands_of_kind(parse_requests(read_table(spark, base, "api_requests")), *kinds)
+    return commands_of_kind(parse_requests(_table(spark, base, "api_requests")), *kinds)
 
 
 # Integrity checks -----------------------------------------------------------------
@@ -113,7 +122,7 @@ def ingest_identity_snapshot(spark: SparkSession, base: str, cascade: bool = Fal
 
 def parse_api_requests(spark: SparkSession, base: str) -> DataFrame:
     """Typed command rows of the request log; unparsable bodies are also written aside."""
-    raw = read_table(spark, base, "api_requests")
+    raw = _table(spark, base, "api_requests")
     unparsed_bodies(raw).write.parquet(new_run_dir(spark, "parse_api_requests_quarantine"))
     return parse_requests(raw)
 
@@ -121,7 +130,8 @@ def parse_api_requests(spark: SparkSession, base: str) -> DataFrame:
 # Commands -------------------------------------------------------------------------
 
 def _apply(spark: SparkSession, base: str, job: str, result: commands.CommandResult) -> DataFrame:
-    inherited = {name: [table_path(base, name)] for name in result.appended}
+    manifest = snapshot_manifest(spark, base) or {}
+    inherited = {name: manifest.get(name, [table_path(base, name)]) for name in SCHEMAS}
     write_snapshot(spark, result.tables, new_run_dir(spark, job), appended=result.appended, inherited=inherited)
     return result.outcomes
 
@@ -192,18 +202,18 @@ def permission_details(spark: SparkSession, base: str) -> DataFrame:
 
 def has_permission(spark: SparkSession, base: str) -> DataFrame:
     """Answers to the batch of permission checks."""
-    return rbac.has_permission(_db(spark, base, RBAC_TABLES), read_table(spark, base, "access_checks"))
+    return rbac.has_permission(_db(spark, base, RBAC_TABLES), _table(spark, base, "access_checks"))
 
 
 def token_validity(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Validity of every token presented to the API."""
-    tokens = read_table(spark, base, "api_requests").select(F.col("authorization").alias("token"))
+    tokens = _table(spark, base, "api_requests").select(F.col("authorization").alias("token"))
     return sessions.token_validity(_db(spark, base, ["sessions", "utilisateurs"]), tokens, as_of)
 
 
 def resolve_sessions(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """The accounts that valid presented tokens authenticate."""
-    tokens = read_table(spark, base, "api_requests").select(F.col("authorization").alias("token"))
+    tokens = _table(spark, base, "api_requests").select(F.col("authorization").alias("token"))
     return sessions.resolve_sessions(_db(spark, base, ["sessions", "utilisateurs"]), tokens, as_of)
 
 
@@ -240,7 +250,7 @@ def users_per_permission(spark: SparkSession, base: str) -> DataFrame:
 
 def permission_usage(spark: SparkSession, base: str) -> DataFrame:
     """Permission checks by the resource and action asked."""
-    return access.permission_usage(_db(spark, base, RBAC_TABLES), read_table(spark, base, "access_checks"))
+    return access.permission_usage(_db(spark, base, RBAC_TABLES), _table(spark, base, "access_checks"))
 
 
 # Paging ---------------------------------------------------------------------------
@@ -264,7 +274,7 @@ def hash_passwords(spark: SparkSession, base: str) -> DataFrame:
 
 def verify_passwords(spark: SparkSession, base: str) -> DataFrame:
     """Login passwords checked against stored hashes."""
-    return credentials.verify_passwords(read_table(spark, base, "utilisateurs"), _commands(spark, base, "login"))
+    return credentials.verify_passwords(_table(spark, base, "utilisateurs"), _commands(spark, base, "login"))
 
 
 # Audit reports --------------------------------------------------------------------
@@ -388,7 +398,7 @@ def apply_request_log(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     from gardien.operators import replay
 
     db = _db(spark, base, ACCESS_TABLES + ("logs_connexion",))
-    raw = read_table(spark, base, "api_requests")
+    raw = _table(spark, base, "api_requests")
     commands_ = parse_requests(raw).join(raw.select("seq", "received_at"), "seq")
     outcomes, tables = replay.apply_request_log(db, commands_, as_of)
     write_snapshot(spark, tables, new_run_dir(spark, "apply_request_log"))
@@ -397,5 +407,5 @@ def apply_request_log(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 def stale_token_presentations(spark: SparkSession, base: str) -> DataFrame:
     """Tokens presented after their sessions were closed or expired, per account and day."""
-    presented = read_table(spark, base, "api_requests").select("received_at", F.col("authorization").alias("token"))
+    presented = _table(spark, base, "api_requests").select("received_at", F.col("authorization").alias("token"))
     return sessions.stale_token_presentations(_db(spark, base, ["sessions"]), presented)

@@ -67,12 +67,15 @@ def write_snapshot(
     ``tables`` are written whole. ``appended`` holds only the new rows of append-only
     changes (audit rows, new sessions, new accounts): they are written on their own
     and the snapshot's manifest lists them next to the datasets they extend, given in
-    ``inherited``, so a batch of logins never rewrites the audit log. The audit log is
+    ``inherited``, so a batch of logins never rewrites the audit log. Tables neither
+    written nor appended keep the datasets ``inherited`` names for them. The audit log is
     partitioned by the day of ``date_heure`` so that reports over a time range prune
     whole partitions. The manifest is the ready marker and is written last: a reader
     that finds it knows every listed dataset is complete.
     """
-    manifest: dict[str, list[str]] = {}
+    manifest: dict[str, list[str]] = {
+        name: list(paths) for name, paths in (inherited or {}).items() if name not in tables
+    }
     for name, df in tables.items():
         _write_part(df, name, table_path(path, name))
         manifest[name] = [table_path(path, name)]
@@ -85,16 +88,23 @@ def write_snapshot(
     return path
 
 
+def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, list[str]] | None:
+    """The dataset list of a completely written snapshot, or None when ``path`` is not one."""
+    try:
+        text = spark.read.text(f"{path.rstrip('/')}/{READY_MARKER}").first()[0]
+    except Exception:
+        return None
+    return json.loads(text)
+
+
 def read_snapshot(spark: SparkSession, path: str, names: Iterable[str] = CORE_TABLES) -> dict[str, DataFrame]:
     """Read the tables of a snapshot written by :func:`write_snapshot`, following its manifest.
 
     Raises if the snapshot was not completely written.
     """
-    try:
-        text = spark.read.text(f"{path.rstrip('/')}/{READY_MARKER}").first()[0]
-    except Exception as exc:
-        raise ValueError(f"snapshot at {path} is incomplete or missing") from exc
-    manifest = json.loads(text)
+    manifest = snapshot_manifest(spark, path)
+    if manifest is None:
+        raise ValueError(f"snapshot at {path} is incomplete or missing")
     out = {}
     for name in names:
         schema = SCHEMAS[name]

@@ -169,3 +169,20 @@ def test_hash_passwords_round_trip(spark):
     assert all(h.startswith("scrypt$n=1024,r=8,p=1$") for h in hashed.values())
     assert scrypt_check("secret", hashed[1]) and scrypt_check("pässwörd", hashed[5])
     assert not scrypt_check("Secret", hashed[1]) and not scrypt_check("secret", "sha256$x$y")
+
+
+def test_jobs_chain_through_written_snapshots(spark, data_root, monkeypatch):
+    from gardien.plans import jobs
+    from gardien.sources.tables import snapshot_manifest
+
+    written = []
+    real = jobs.new_run_dir
+    monkeypatch.setattr(jobs, "new_run_dir", lambda s, job: written.append(real(s, job)) or written[-1])
+    base = str(data_root / "sf0.001")
+    logins = {r.outcome: r["count"] for r in jobs.process_logins(spark, base).groupBy("outcome").count().collect()}
+    snap = written[-1]
+    assert set(snapshot_manifest(spark, snap)) >= {"utilisateurs", "sessions", "logs_connexion", "api_requests"}
+    before = jobs.read_tables(spark, base, ["logs_connexion"])["logs_connexion"].count()
+    logged = sum(logins.get(k, 0) for k in ("unknown_email", "disabled", "wrong_password", "success"))
+    assert jobs._db(spark, snap, ["logs_connexion"])["logs_connexion"].count() == before + logged
+    assert jobs.token_validity(spark, snap).count() > 0
