@@ -90,11 +90,12 @@ def write_snapshot(
 
 def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, list[str]] | None:
     """The dataset list of a completely written snapshot, or None when ``path`` is not one."""
-    try:
-        text = spark.read.text(f"{path.rstrip('/')}/{READY_MARKER}").first()[0]
-    except Exception:
+    marker = f"{path.rstrip('/')}/{READY_MARKER}"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(marker)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
         return None
-    return json.loads(text)
+    return json.loads(spark.read.text(marker).first()[0])
 
 
 def read_snapshot(spark: SparkSession, path: str, names: Iterable[str] = CORE_TABLES) -> dict[str, DataFrame]:
