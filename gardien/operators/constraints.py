@@ -138,9 +138,20 @@ def check_foreign_keys(db: Tables) -> DataFrame:
 
 
 def integrity_violations(db: Tables) -> DataFrame:
-    """Every violation of every declared constraint across the seven tables."""
-    parts = [check_email_format(db), check_not_null(db), check_max_length(db), check_unique(db), check_foreign_keys(db)]
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["table", "rule", "key"])
+    """Every violation of every declared constraint across the seven tables.
+
+    The per-row rules of a table (required columns, lengths, email format) are checked
+    in one pass over it, so the audit log is read once for all of them; keys and
+    references add one aggregation or anti-join each.
+    """
+    spark = next(iter(db.values())).sparkSession
+    frames = []
+    for table in CORE_TABLES:
+        rules = _row_rules(table)
+        cond = reduce(lambda a, b: a | b, [r[0] for r in rules])
+        frames.append(_grouped(table, _exploded(db[table].where(cond), rules)))
+    frames += [check_unique(db), check_foreign_keys(db)]
+    return _union(frames, spark).dropDuplicates(["table", "rule", "key"])
 
 
 def row_violations(db: Tables, table: str) -> DataFrame:
