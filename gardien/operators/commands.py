@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gardien.functions.ids import high_water, ids_after
+from gardien.functions.ids import ids_after, table_high_water
 from gardien.functions.plan import active
 from gardien.functions.text import email_is_valid, is_blank, trimmed_length
 from gardien.functions.time import ts_literal
@@ -102,7 +102,7 @@ def _first_seq(batch: DataFrame) -> Column:
 def _audit_rows(rows: DataFrame, db: Tables, as_of, first_seq: Column) -> DataFrame:
     """Audit log rows for (seq, utilisateur_id, email_tentative, succes, message)."""
     return rows.select(
-        ids_after(high_water(db["logs_connexion"]), F.col("seq"), first_seq).alias("id"),
+        ids_after(table_high_water(db, "logs_connexion"), F.col("seq"), first_seq).alias("id"),
         "utilisateur_id", "email_tentative", ts_literal(as_of).alias("date_heure"), "succes", "message",
     )
 
@@ -155,7 +155,7 @@ def register_users(db: Tables, signups: DataFrame, as_of=None) -> CommandResult:
     first_seq = _first_seq(reqs)
     as_of_ts = ts_literal(as_of)
     accounts = created.select(
-        ids_after(high_water(db["utilisateurs"]), F.col("seq"), first_seq).alias("id"),
+        ids_after(table_high_water(db, "utilisateurs"), F.col("seq"), first_seq).alias("id"),
         "email", "password_hash", "nom", "prenom",
     )
     users = with_defaults("utilisateurs", accounts, {
@@ -163,7 +163,7 @@ def register_users(db: Tables, signups: DataFrame, as_of=None) -> CommandResult:
     })
     default_role = db["roles"].where(F.col("nom") == DEFAULT_ROLE).select(F.min("id")).scalar()
     assignments = created.select(
-        ids_after(high_water(db["utilisateurs"]), F.col("seq"), first_seq).alias("utilisateur_id"),
+        ids_after(table_high_water(db, "utilisateurs"), F.col("seq"), first_seq).alias("utilisateur_id"),
         default_role.alias("role_id"),
     ).where(F.col("role_id").isNotNull())
     roles = with_defaults("utilisateur_roles", assignments, {"date_assignation": as_of_ts})
@@ -202,7 +202,7 @@ def process_logins(db: Tables, logins: DataFrame, as_of=None) -> CommandResult:
     as_of_ts = ts_literal(as_of)
     wins = judged.where(F.col("outcome") == "success")
     new_sessions = wins.select(
-        ids_after(high_water(db["sessions"]), F.col("seq"), first_seq).alias("id"),
+        ids_after(table_high_water(db, "sessions"), F.col("seq"), first_seq).alias("id"),
         "utilisateur_id", random_tokens().alias("token"),
         as_of_ts.alias("date_creation"),
         (as_of_ts + F.make_dt_interval(hours=F.lit(SESSION_HOURS))).alias("date_expiration"),

@@ -17,6 +17,7 @@ from gardien.operators import (
     access, accounts, approx, audit, commands, constraints, credentials, fraud, model, rbac, sessions,
 )
 from gardien.schemas import CORE_TABLES, DEFAULT_HISTORY, DEFAULT_PAGE, DEFAULT_PAGE_SIZE, SCHEMAS
+from gardien.functions.ids import table_high_water
 from gardien.session import new_run_dir
 from gardien.sources import catalog, export, ingest, jdbc
 from gardien.sources.requests import commands_of_kind, parse_api_requests as parse_requests, unparsed_bodies
@@ -129,10 +130,25 @@ def parse_api_requests(spark: SparkSession, base: str) -> DataFrame:
 
 # Commands -------------------------------------------------------------------------
 
+def _high_water(result: commands.CommandResult) -> dict[str, int]:
+    """Largest id ever handed out per numbered table, carried into the next snapshot."""
+    marks = {}
+    for name in ("utilisateurs", "sessions", "logs_connexion"):
+        if name not in result.base:
+            continue
+        cols = [table_high_water(result.base, name)]
+        if name in result.appended:
+            cols.append(result.appended[name].select(F.coalesce(F.max("id"), F.lit(0))).scalar())
+        spark = result.base[name].sparkSession
+        marks[name] = spark.range(1).select(F.greatest(*cols) if len(cols) > 1 else cols[0]).first()[0]
+    return marks
+
+
 def _apply(spark: SparkSession, base: str, job: str, result: commands.CommandResult) -> DataFrame:
     manifest = snapshot_manifest(spark, base) or {}
     inherited = {name: manifest.get(name, [table_path(base, name)]) for name in SCHEMAS}
-    write_snapshot(spark, result.tables, new_run_dir(spark, job), appended=result.appended, inherited=inherited)
+    write_snapshot(spark, result.tables, new_run_dir(spark, job), appended=result.appended, inherited=inherited,
+                   high_water=_high_water(result))
     return result.outcomes
 
 

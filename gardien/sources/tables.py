@@ -20,6 +20,8 @@ from gardien.schemas import CORE_TABLES, SCHEMAS
 READY_MARKER = "_SNAPSHOT_READY"
 # Column that partitions the audit log of a written snapshot.
 AUDIT_DAY = "jour"
+# Manifest entry holding the largest id ever handed out per table.
+HIGH_WATER_KEY = "_high_water"
 
 
 def table_path(base: str, name: str) -> str:
@@ -61,6 +63,7 @@ def write_snapshot(
     path: str,
     appended: Mapping[str, DataFrame] | None = None,
     inherited: Mapping[str, Iterable[str]] | None = None,
+    high_water: Mapping[str, int] | None = None,
 ) -> str:
     """Write a set of tables to a new snapshot folder and mark it usable.
 
@@ -83,6 +86,8 @@ def write_snapshot(
         target = f"{path.rstrip('/')}/{name}.appended.parquet"
         _write_part(df, name, target)
         manifest[name] = [*(inherited or {}).get(name, ()), target]
+    if high_water:
+        manifest[HIGH_WATER_KEY] = {name: int(v) for name, v in high_water.items()}
     marker = spark.createDataFrame([(json.dumps(manifest),)], "tables string")
     marker.coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/{READY_MARKER}")
     return path
@@ -107,6 +112,10 @@ def read_snapshot(spark: SparkSession, path: str, names: Iterable[str] = CORE_TA
     if manifest is None:
         raise ValueError(f"snapshot at {path} is incomplete or missing")
     out = {}
+    if HIGH_WATER_KEY in manifest:
+        out[HIGH_WATER_KEY] = spark.createDataFrame(
+            list(manifest[HIGH_WATER_KEY].items()), "table string, high_water bigint",
+        )
     for name in names:
         schema = SCHEMAS[name]
         parts = manifest.get(name, [table_path(path, name)])

@@ -186,3 +186,21 @@ def test_jobs_chain_through_written_snapshots(spark, data_root, monkeypatch):
     logged = sum(logins.get(k, 0) for k in ("unknown_email", "disabled", "wrong_password", "success"))
     assert jobs._db(spark, snap, ["logs_connexion"])["logs_connexion"].count() == before + logged
     assert jobs.token_validity(spark, snap).count() > 0
+
+
+def test_deleted_highest_id_is_not_reused(spark, tmp_path):
+    from gardien.plans import jobs
+    from gardien.sources.tables import read_snapshot, write_snapshot
+
+    db = small_db(spark)
+    delete = parsed(spark, [(1, "DELETE", "/api/users/5", "tok-a", None)], "delete")
+    result = commands.delete_users(db, delete, AS_OF)
+    assert outcomes(result)[1][0] == "deleted"
+    write_snapshot(spark, result.tables, str(tmp_path / "after"), inherited={
+        "roles": [], "permissions": [], "role_permissions": []}, high_water=jobs._high_water(result))
+    after = read_snapshot(spark, str(tmp_path / "after"), ["utilisateurs", "utilisateur_roles"])
+    after["roles"] = db["roles"]
+    signup = parsed(spark, [(7, "POST", "/api/auth/register", None, '{"email": "z@x.fr", "password": "p"}')],
+                    "register")
+    created = commands.register_users(after, signup, AS_OF).appended["utilisateurs"].collect()
+    assert [u.id for u in created] == [6]
