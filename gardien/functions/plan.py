@@ -1,4 +1,4 @@
-"""Plan helpers: size-checked broadcasts, deduplication of copies and scalar subqueries."""
+"""Plan helpers: size-checked broadcasts, deduplication of copies and the active flag."""
 
 from __future__ import annotations
 
@@ -25,11 +25,6 @@ def drop_copies(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as a scalar subquery usable in other plans."""
-    return df.scalar()
-
-
 def active(col: str | Column = "actif") -> Column:
     """An account flag is active only when true; NULL counts as inactive."""
     c = F.col(col) if isinstance(col, str) else col

@@ -19,10 +19,6 @@ def ts_literal(value: str | dt.datetime | None = None) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def date_literal(value: str | dt.date) -> Column:
-    return F.lit(str(value)).cast("date")
-
-
 def as_of_date(value: str | dt.datetime | None = None) -> Column:
     """The calendar date of the as-of instant."""
     return F.to_date(ts_literal(value))

@@ -18,9 +18,6 @@ from gardien.schemas import CORE_TABLES, FOREIGN_KEYS, MAX_LENGTHS, NOT_NULL, PR
 
 Tables = Mapping[str, DataFrame]
 
-VIOLATION_COLUMNS = ("table", "rule", "key", "rows")
-
-
 def pk_text(table: str) -> Column:
     """The row's primary key as decimal text, parts joined by commas, a NULL part as ''."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PRIMARY_KEYS[table]]

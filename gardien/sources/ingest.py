@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gardien.operators.constraints import row_violations
 from gardien.schemas import CORE_TABLES, FOREIGN_KEYS, SCHEMAS
-from gardien.sources.tables import READY_MARKER, table_path, write_snapshot
+from gardien.sources.tables import table_path, write_snapshot
 
 Tables = Mapping[str, DataFrame]
 
@@ -75,12 +75,3 @@ def ingest_identity_snapshot(
         written = spark.read.schema(SCHEMAS[t]).parquet(table_path(out_path, t)).count()
         rows.append((t, read, written, quarantined.get(t, 0)))
     return spark.createDataFrame(rows, "table string, rows_read bigint, rows_written bigint, rows_quarantined bigint")
-
-
-def is_ready(spark: SparkSession, path: str) -> bool:
-    """Whether the snapshot at ``path`` was completely written."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/{READY_MARKER}").limit(1).collect()
-        return True
-    except Exception:
-        return False

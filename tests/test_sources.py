@@ -1,6 +1,5 @@
 """Connectors and catalog jobs: JDBC round trip, seed fallback, grant resolution, session expiry."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from gardien.operators import sessions
