@@ -155,12 +155,20 @@ def dormant_privileged_accounts(
 
 def email_case_collisions(db: Tables) -> DataFrame:
     """Groups of accounts whose emails are equal once lower-cased but spelled differently."""
-    users = db["utilisateurs"].where(F.col("email").isNotNull()).select("id", "email")
-    groups = users.groupBy(F.lower("email").alias("email_lower")).agg(
+    users = db["utilisateurs"].where(F.col("email").isNotNull()).select(
+        "id", "email", F.lower("email").alias("email_lower"),
+    )
+    # Find the colliding groups from distinct spellings first, so arrays are only built
+    # for the few groups that are reported, not for every account.
+    colliding = (
+        users.select("email_lower", "email").distinct()
+        .groupBy("email_lower").agg(F.count("*").alias("_spellings"))
+        .where(F.col("_spellings") >= 2).select("email_lower")
+    )
+    return users.join(colliding, "email_lower", "left_semi").groupBy("email_lower").agg(
         F.array_sort(F.collect_list("id")).alias("ids"),
         F.array_sort(F.collect_set("email")).alias("emails"),
     )
-    return groups.where(F.size("emails") >= 2)
 
 
 # Expected results as DuckDB SQL over views named like the tables, used to test the jobs above.
