@@ -185,3 +185,20 @@ def test_trimmed_length_forgives_only_final_spaces(spark):
 
     df = spark.createDataFrame([("ab  ",), ("ab  \n",), (" ab",), ("e\u0301",), (None,)], "v string")
     assert [r[0] for r in df.select(trimmed_length("v")).collect()] == [2, 5, 3, 2, None]
+
+
+@pytest.mark.parametrize("page,size", [(3, 7), (40, 50), (1, 5000)])
+def test_deep_pages_over_many_partitions_match_sql(spark, data_root, monkeypatch, page, size):
+    from gardien.sources.tables import read_tables
+    from tests.sql_compare import duck
+
+    base = data_root / "sf0.01"
+    db = read_tables(spark, str(base), ["utilisateurs", "utilisateur_roles", "roles"])
+    monkeypatch.setattr(accounts, "TOP_K_PAGE_LIMIT", 0)
+    got = [(r.position, r.id) for r in accounts.list_users_page(db, page, size).orderBy("position").collect()]
+    first = (page - 1) * size
+    want = duck(base).execute(
+        f"SELECT CAST(rn - {first} AS INTEGER), id FROM (SELECT id, row_number() OVER (ORDER BY id) AS rn "
+        f"FROM utilisateurs) WHERE rn > {first} AND rn <= {first + size} ORDER BY rn"
+    ).fetchall()
+    assert got == want
