@@ -7,61 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gardien.functions.graph import connected_components
 from gardien.functions.plan import drop_copies
 from gardien.functions.time import ts_literal
 from gardien.operators.audit import failed, is_login, is_logout
-from gardien.session import ensure_checkpoint_dir
 
 Tables = Mapping[str, DataFrame]
 
-# Safety bound on star-contraction rounds; components of n nodes converge in O(log^2 n).
-MAX_STAR_ROUNDS = 64
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        both.where(F.col("v") > F.col("u")).join(mins, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"),
-    ).where(F.col("u") != F.col("v")).distinct()
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = oriented.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
-    return spokes.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Component of every node that has an edge: (node, component = smallest node id).
-
-    Alternating large-star and small-star contraction (Kiveris et al., 2014), each
-    round a few joins and aggregations; the edge set is checkpointed to the shared
-    checkpoint folder every round so that lineage stays short and a lost executor
-    only recomputes one round.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.select(F.col("u").cast("bigint"), F.col("v").cast("bigint")).where(F.col("u") != F.col("v"))
-    current = current.distinct().checkpoint(eager=True)
-    for _ in range(MAX_STAR_ROUNDS):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
-    leaves = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    roots = current.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
-    return leaves.unionByName(roots.join(leaves.select("node"), "node", "left_anti")).distinct()
-
 
 def shared_ip_account_clusters(db: Tables, max_accounts: int = 50) -> DataFrame:
     """Accounts linked by successful logins from a common address, as connected clusters.
