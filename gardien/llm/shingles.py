@@ -23,31 +23,40 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every blank-separated word, and the number of words of each text.
+class Words:
+    """The blank-separated words of a batch of texts.
 
-    A word's hash is its value as a polynomial over 64-bit integers, taken from running
-    sums over the whole batch, then scrambled. NULL texts have no words.
+    ``starts`` and ``stops`` are byte positions in ``data``, all texts in a row; ``ends``
+    says where each text ends. NULL texts have no bytes.
     """
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    ends = np.cumsum(sizes)
-    data = np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), np.uint8)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    data = _FOLD[data]
-    inside = data > 0
-    first = np.zeros(len(data) + 1, bool)
-    first[np.concatenate(([0], ends))] = True  # a word never reaches into the next text
-    starts = inside & (first[:-1] | np.concatenate(([True], ~inside[:-1])))
-    stops = inside & (first[1:] | np.concatenate((~inside[1:], [True])))
-    starts, stops = np.flatnonzero(starts), np.flatnonzero(stops) + 1
-    powers = np.full(len(data), _BASE)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(data * powers)))
-    values = (total[stops] - total[starts]) * _inverse_powers(starts)
-    counts = np.searchsorted(starts, ends) - np.searchsorted(starts, ends - sizes)
-    return mix(values + (stops - starts).astype(np.uint64)), counts
+
+    def __init__(self, texts: pa.Array):
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.ends = np.cumsum(sizes)
+        self.begins = self.ends - sizes
+        self.data = np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), np.uint8)
+        inside = _FOLD[self.data] > 0
+        edge = np.zeros(len(inside) + 1, bool)
+        edge[0] = True
+        edge[self.ends] = True  # a word never reaches into the next text
+        self.starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
+        self.stops = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+        self.counts = np.searchsorted(self.starts, self.ends) - np.searchsorted(self.starts, self.begins)
+
+    def hashes(self) -> np.ndarray:
+        """Hash of every word, ASCII letters lower-cased.
+
+        It is the word's value as a polynomial over 64-bit integers, taken from running
+        sums over the whole batch, then scrambled.
+        """
+        if not len(self.starts):
+            return np.zeros(0, np.uint64)
+        powers = np.full(len(self.data), _BASE)
+        powers[0] = 1
+        np.multiply.accumulate(powers, out=powers)
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_FOLD[self.data] * powers)))
+        values = (total[self.stops] - total[self.starts]) * _inverse_powers(self.starts)
+        return mix(values + (self.stops - self.starts).astype(np.uint64))
 
 
 def _inverse_powers(exponents: np.ndarray) -> np.ndarray:
@@ -61,7 +70,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
     A text of fewer words is one shingle of all its words; one without words has none.
     """
-    hashes, counts = word_hashes(texts)
+    found = Words(texts)
+    hashes, counts = found.hashes(), found.counts
     rolled = np.zeros(len(hashes), np.uint64)
     for step in range(words):
         rolled[:len(hashes) - step] = rolled[:len(hashes) - step] * _BASE + hashes[step:]

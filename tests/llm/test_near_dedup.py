@@ -99,7 +99,8 @@ def test_keys_meet_within_the_radius():
 
 def test_word_hashes_depend_on_the_word_alone():
     texts = ["ab cd", "x ab", "cd", None, "", "AB cd  ab"]
-    hashes, counts = shingles.word_hashes(pa.array(texts))
-    assert counts.tolist() == [2, 2, 1, 0, 0, 3]
+    words = shingles.Words(pa.array(texts))
+    hashes = words.hashes()
+    assert words.counts.tolist() == [2, 2, 1, 0, 0, 3]
     ab, cd = hashes[:2]
     assert hashes.tolist() == [ab, cd, hashes[2], ab, cd, ab, cd, ab]
