@@ -122,8 +122,9 @@ def _links_of(sets: list[np.ndarray], blocks: np.ndarray, pair: tuple[int, int],
     order = np.argsort(value, kind="stable")
     owner, value = owner[order], value[order]
     common = np.zeros((len(rows), len(columns)), np.float32)
-    step = max(64, (1 << 22) // len(sets))
-    for low in range(0, int(value[-1]) + 1 if len(value) else 0, step):
+    width = int(value[-1]) + 1 if len(value) else 0
+    step = min(max(width, 1), max(64, (1 << 22) // len(sets)))
+    for low in range(0, width, step):
         part = slice(*np.searchsorted(value, [low, low + step]))
         present = np.zeros((len(sets), step), np.float32)
         present[owner[part], value[part] - low] = 1
