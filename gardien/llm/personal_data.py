@@ -100,8 +100,14 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def _disclosure(texts: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
+def _disclosure(texts: DataFrame, min_documents: int, min_disclosure: float) -> tuple[DataFrame, DataFrame]:
     """Terms with the share of an identifier's information they reveal, and the texts that hold them."""
+    total = F.lit(texts.select(*KEY).distinct().count() + 1)
+
+    def disclosure(with_term: str) -> Column:
+        shared = F.log2(total * F.col("both") / (F.col("with_identifier") * F.col(with_term)))
+        return shared / F.log2(total / F.col("with_identifier"))
+
     # Only words on the same line as an identifier can reveal it.
     identified = texts.where(F.size(base_spans(F.col("text"))) > 0).dropDuplicates(KEY)
     lines = identified.select(*KEY, F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike("[0-9@]"))
@@ -111,15 +117,14 @@ def _disclosure(texts: DataFrame, min_documents: int) -> tuple[DataFrame, DataFr
     together = on_line.select(*KEY, "identifier", F.explode("terms").alias("term")).where(~F.contains(F.lower("identifier"), F.col("term"))).distinct()
     pairs = together.groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_documents)
     identifiers = on_line.select(*KEY, "identifier").distinct().groupBy("identifier").agg(F.count(F.lit(1)).alias("with_identifier"))
-    pairs = pairs.join(identifiers, "identifier").checkpoint(eager=True)
+    # A term beside many identifiers reveals none of them; it need not be looked up in all texts.
+    beside = together.select(*KEY, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("at_least"))
+    pairs = pairs.join(identifiers, "identifier").join(beside, "term").where(disclosure("at_least") >= min_disclosure).checkpoint(eager=True)
     words = texts.select(*KEY, F.explode(_terms(F.col("text"))).alias("term"))
     holders = words.join(broadcast_bounded(pairs.select("term").distinct()), "term").distinct().checkpoint(eager=True)
-    total = F.lit(texts.select(*KEY).distinct().count() + 1)
-    content = F.log2(total / F.col("with_identifier"))
-    shared = F.log2(total * F.col("both") / (F.col("with_identifier") * F.col("with_term")))
     seen = holders.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    terms = pairs.join(seen, "term").groupBy("term").agg(F.max(shared / content).alias("disclosure"), F.max("both").alias("documents"))
-    return terms, holders
+    terms = pairs.join(seen, "term").groupBy("term").agg(F.max(disclosure("with_term")).alias("disclosure"), F.max("both").alias("documents"))
+    return terms.where(F.col("disclosure") >= min_disclosure), holders
 
 
 def disclosing_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
@@ -128,7 +133,7 @@ def disclosing_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_di
     A term counts if it stands on a line with the identifier in ``min_documents`` different texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    return _disclosure(_keyed(docs), min_documents)[0].where(F.col("disclosure") >= min_disclosure)
+    return _disclosure(_keyed(docs), min_documents, min_disclosure)[0]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -148,8 +153,8 @@ def find_personal_data(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = _keyed(docs)
-    terms, holders = _disclosure(texts, min_documents)
-    telling = holders.join(terms.where(F.col("disclosure") >= min_disclosure).select("term"), "term", "left_semi")
+    terms, holders = _disclosure(texts, min_documents, min_disclosure)
+    telling = holders.join(terms.select("term"), "term", "left_semi")
     held = telling.groupBy(*KEY).agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
     marked = texts.join(held, KEY).dropDuplicates(KEY).select(*KEY, _matches(F.col("text"), F.col("pattern"), len(PATTERNS)).alias("more"))
     rows = texts.select("doc_id", *KEY, base_spans(F.col("text")).alias("base"))
