@@ -27,8 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NO_PAIR = np.int32(2**31 - 1)
 # Longer pieces (runs of one character, encoded blobs) would need one round per byte.
 MATRIX_BYTES = 128
-MATRIX_CELLS = 1 << 20
-CACHED_PIECES = 500_000
+MATRIX_CELLS = 1 << 18
+CACHED_PIECES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
