@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gardien.functions.plan import broadcast_bounded
+from gardien.session import ensure_checkpoint_dir
 
 WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -79,6 +80,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     at a similarity of exactly 0.8 about one in fifty lies beyond the fingerprint radius,
     at 0.9 fewer than one in a thousand.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.select("item_id", split_words(F.col("text")).alias("words")).where(F.size("words") >= WORDS).select(
         "item_id", "words", F.size("words").alias("size"),
     )
@@ -95,7 +97,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     ).groupBy("doc_id", "first_word", "size").agg(F.first("words").alias("words"))
 
     def marked(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shingles", weighted_shingles(F.col("words"))).withColumn("blocks", fingerprint(F.col("shingles")))
+        # Written out, so that no fingerprint is worked out again for each of its blocks.
+        with_shingles = rows.repartition(F.xxhash64("words")).withColumn("shingles", weighted_shingles(F.col("words")))
+        return with_shingles.withColumn("blocks", fingerprint(F.col("shingles"))).checkpoint(eager=True)
 
     found = marked(windows).select("doc_id", "first_word", "size", "shingles", "blocks", F.posexplode("blocks").alias("block", "value"))
     variants = F.concat(F.array(F.lit(0)), F.transform(F.sequence(F.lit(0), F.lit(BLOCK_BITS - 1)), lambda bit: F.pow(F.lit(2), bit).cast("int")))
