@@ -19,6 +19,10 @@ Tables = Mapping[str, DataFrame]
 # Relative standard deviation of the distinct-count sketches: a 5% bound is five
 # standard deviations away.
 DISTINCT_RSD = 0.01
+# Size of the per-account address sketch: 2^14 registers once full, a standard error of 0.8%.
+ADDRESS_SKETCH_BITS = 14
+# Below this share the frequent-items sketch would hold more than it saves.
+MIN_SKETCH_SUPPORT = 1e-4
 # Accuracy of the quantile sketch: rank error at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 DEFAULT_QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -32,12 +36,14 @@ def approx_daily_active_users(db: Tables, rsd: float = DISTINCT_RSD) -> DataFram
     )
 
 
-def approx_distinct_ips_per_user(db: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per account, an estimate of its distinct source addresses (0 when it has none)."""
+def approx_distinct_ips_per_user(db: Tables) -> DataFrame:
+    """Per account, an estimate of its distinct source addresses (0 when it has none).
+
+    The sketch starts as a short list, so accounts with few addresses cost little and are exact.
+    """
     logs = db["logs_connexion"].where(F.col("utilisateur_id").isNotNull())
-    return logs.groupBy("utilisateur_id").agg(
-        F.approx_count_distinct("adresse_ip", rsd).alias("distinct_ips"),
-    )
+    sketch = F.hll_sketch_agg("adresse_ip", ADDRESS_SKETCH_BITS)
+    return logs.groupBy("utilisateur_id").agg(F.hll_sketch_estimate(sketch).alias("distinct_ips"))
 
 
 def approx_login_count_quantiles(
@@ -61,10 +67,14 @@ def approx_heavy_hitter_emails(db: Tables, share: float = 0.005) -> DataFrame:
 
     The frequent-items sketch returns a superset of the emails above the share, at
     most ``1 / share`` of them, so the candidate list has a proven size bound and is
-    broadcast into an exact recount; the recount drops the false positives.
+    broadcast into an exact recount; the recount drops the false positives. For shares too
+    small for a sketch all emails are counted.
     """
     logs = db["logs_connexion"].select("email_tentative")
-    support = max(min(share * 0.8, 1.0), 1e-4)
+    support = min(share * 0.8, 1.0)
+    if support < MIN_SKETCH_SUPPORT:
+        counts = logs.where(F.col("email_tentative").isNotNull()).groupBy("email_tentative").agg(F.count("*").alias("rows_estimate"))
+        return counts.where(F.col("rows_estimate") > F.lit(share) * logs.select(F.count("*")).scalar())
     candidates = logs.stat.freqItems(["email_tentative"], support).first()[0]
     spark = logs.sparkSession
     cand = spark.createDataFrame([(c,) for c in candidates if c is not None], "email_tentative string")

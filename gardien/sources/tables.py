@@ -93,12 +93,25 @@ def write_snapshot(
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _audit_log(spark: SparkSession, path: str) -> DataFrame:
+    """One dataset of the audit log with its day column, from the partitions or else from the timestamps."""
+    fields = list(SCHEMAS["logs_connexion"].fields)
+    day = T.StructField(AUDIT_DAY, T.DateType())
+    if AUDIT_DAY in spark.read.parquet(path).columns:
+        return spark.read.schema(T.StructType([*fields, day])).parquet(path)
+    return spark.read.schema(T.StructType(fields)).parquet(path).withColumn(AUDIT_DAY, F.to_date("date_heure"))
+
+
 def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, list[str]] | None:
     """The dataset list of a completely written snapshot, or None when ``path`` is not one."""
     marker = f"{path.rstrip('/')}/{READY_MARKER}"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(marker)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if not path_exists(spark, marker):
         return None
     return json.loads(spark.read.text(marker).first()[0])
 
@@ -121,10 +134,10 @@ def read_snapshot(spark: SparkSession, path: str, names: Iterable[str] = CORE_TA
         parts = manifest.get(name, [table_path(path, name)])
         cols = list(schema.fieldNames())
         if name == "logs_connexion":
-            # Keep the day partition column so that time-range reports prune whole days.
-            schema = T.StructType(list(schema.fields) + [T.StructField(AUDIT_DAY, T.DateType())])
-            cols.append(AUDIT_DAY)
-        frames = [spark.read.schema(schema).parquet(p).select(*cols) for p in parts]
+            # Keep the day column so that time-range reports prune whole days.
+            frames = [_audit_log(spark, p).select(*cols, AUDIT_DAY) for p in parts]
+        else:
+            frames = [spark.read.schema(schema).parquet(p).select(*cols) for p in parts]
         df = frames[0]
         for extra in frames[1:]:
             df = df.unionByName(extra)
