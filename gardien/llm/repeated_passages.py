@@ -159,6 +159,8 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
 
 def _compare(fragments: DataFrame, length: int) -> DataFrame:
     """Runs of repeated string starts, by the transform of all fragments of some fingerprints at a time."""
+    names = ["key", "first", "starts"]
+
     def settle(rows: list[tuple]) -> pa.RecordBatch:
         sizes = np.array([len(row[3]) + 1 for row in rows])
         text = np.frombuffer(b"\0".join(row[3] for row in rows) + b"\0", np.uint8).astype(np.int64)
@@ -167,7 +169,7 @@ def _compare(fragments: DataFrame, length: int) -> DataFrame:
         at, runs = _runs(long_repeats(text, length))
         row = np.searchsorted(ends, at, side="right")
         keys, first = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
-        return pa.RecordBatch.from_arrays([pa.array(keys[row]), pa.array(first[row] + at - (ends - sizes)[row]), pa.array(runs)], ["key", "first", "starts"])
+        return pa.RecordBatch.from_arrays([pa.array(keys[row]), pa.array(first[row] + at - (ends - sizes)[row]), pa.array(runs)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -176,9 +178,16 @@ def _compare(fragments: DataFrame, length: int) -> DataFrame:
 
         held, size = [], 0
         for _, group in itertools.groupby(rows(), key=lambda row: row[0]):
-            start = len(held)
-            held += group
-            size += sum(len(row[3]) for row in held[start:])
+            # Every start of a fragment that is there twice is repeated; one of them stands for all.
+            places: dict[bytes, list[tuple]] = {}
+            for row in group:
+                places.setdefault(row[3], []).append(row)
+            twice = [(row[1], row[2], len(found) - length + 1) for found, equal in places.items() if len(equal) > 1 for row in equal]
+            if twice:
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*twice, strict=True)], names)
+            if len(places) > 1:
+                held += [equal[0] for equal in places.values()]
+                size += sum(map(len, places))
             if size > TRANSFORM_BYTES:
                 yield settle(held)
                 held, size = [], 0
