@@ -186,6 +186,11 @@ def test_jobs_chain_through_written_snapshots(spark, data_root, monkeypatch):
     logged = sum(logins.get(k, 0) for k in ("unknown_email", "disabled", "wrong_password", "success"))
     assert jobs._db(spark, snap, ["logs_connexion"])["logs_connexion"].count() == before + logged
     assert jobs.token_validity(spark, snap).count() > 0
+    # The inherited log has no day partitions; its failures still count.
+    failures = {r.jour: r.tentatives_echouees for r in jobs.failed_logins_per_day(spark, base).collect()}
+    later = {r.jour: r.tentatives_echouees for r in jobs.failed_logins_per_day(spark, snap).collect()}
+    assert failures
+    assert all(later[day] >= n for day, n in failures.items())
 
 
 def test_deleted_highest_id_is_not_reused(spark, tmp_path):
