@@ -25,6 +25,13 @@ def drop_copies(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def only_ids(df: DataFrame, ids: DataFrame | None, col: str) -> DataFrame:
+    """The rows whose ``col`` is among ``ids`` (its first column); all rows when ``ids`` is None."""
+    if ids is None:
+        return df
+    return df.join(ids.select(F.col(ids.columns[0]).alias(col)).distinct(), col, "left_semi")
+
+
 def active(col: str | Column = "actif") -> Column:
     """An account flag is active only when true; NULL counts as inactive."""
     c = F.col(col) if isinstance(col, str) else col

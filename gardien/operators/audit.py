@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gardien.functions.plan import drop_copies
+from gardien.functions.plan import drop_copies, only_ids
 from gardien.functions.text import nfc_equals
 from gardien.functions.time import as_of_date, ts_literal
 from gardien.sources.tables import AUDIT_DAY
@@ -44,16 +44,17 @@ def failed(col: str | Column = "succes") -> Column:
     return F.coalesce(c == F.lit(False), F.lit(False))
 
 
-def login_history(db: Tables, k: int = DEFAULT_HISTORY) -> DataFrame:
+def login_history(db: Tables, k: int = DEFAULT_HISTORY, ids: DataFrame | None = None) -> DataFrame:
     """Each account's ``k`` newest audit rows (ties: larger id first), with ``position``.
 
     ``dense_rank`` gives exact copies the same rank, so the top-``k`` filter needs no
     prior deduplication; Spark then inserts a per-partition group limit before the
     shuffle, so even the busiest account ships at most ``k`` rows per map task. Copies
     are dropped afterwards on (utilisateur_id, id), which the window's partitioning
-    already satisfies.
+    already satisfies. ``ids``, a DataFrame with one column of account ids, limits the
+    work to those accounts.
     """
-    logs = db["logs_connexion"].where(F.col("utilisateur_id").isNotNull())
+    logs = only_ids(db["logs_connexion"].where(F.col("utilisateur_id").isNotNull()), ids, "utilisateur_id")
     order = Window.partitionBy("utilisateur_id").orderBy(F.desc("date_heure"), F.desc("id"))
     ranked = logs.withColumn("position", F.dense_rank().over(order)).where(F.col("position") <= k)
     return ranked.dropDuplicates(["utilisateur_id", "id"]).select(

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gardien.functions.plan import active, broadcast_bounded
+from gardien.functions.plan import active, broadcast_bounded, only_ids
 
 Tables = Mapping[str, DataFrame]
 
@@ -41,34 +41,36 @@ def existing_roles(db: Tables) -> DataFrame:
     return broadcast_bounded(roles)
 
 
-def account_roles(db: Tables) -> DataFrame:
-    """Distinct (utilisateur_id, role_id, role) of assignments whose role exists."""
+def account_roles(db: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Distinct (utilisateur_id, role_id, role) of assignments whose role exists, for ``ids`` or all accounts."""
     return (
-        db["utilisateur_roles"].select("utilisateur_id", "role_id")
+        only_ids(db["utilisateur_roles"].select("utilisateur_id", "role_id"), ids, "utilisateur_id")
         .where(F.col("utilisateur_id").isNotNull())
         .join(existing_roles(db), "role_id")
         .distinct()
     )
 
 
-def account_grants(db: Tables) -> DataFrame:
+def account_grants(db: Tables, ids: DataFrame | None = None) -> DataFrame:
     """(utilisateur_id, role_id, permission fields) for every assignment with a grant, not deduplicated."""
     return (
-        db["utilisateur_roles"].select("utilisateur_id", "role_id")
+        only_ids(db["utilisateur_roles"].select("utilisateur_id", "role_id"), ids, "utilisateur_id")
         .where(F.col("utilisateur_id").isNotNull())
         .join(valid_grants(db), "role_id")
     )
 
 
-def effective_permissions(db: Tables) -> DataFrame:
+def effective_permissions(db: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Every distinct permission an existing account reaches through any of its roles.
 
+    ``ids``, a DataFrame with one column of account ids, limits the work to those accounts.
+
     ``actif`` is ignored. ``position`` ranks an account's permissions by ressource,
     action and name in code point order.
     """
     users = db["utilisateurs"].select(F.col("id").alias("utilisateur_id"), "email").where(F.col("utilisateur_id").isNotNull())
     pairs = (
-        users.join(account_grants(db), "utilisateur_id")
+        users.join(account_grants(db, ids), "utilisateur_id")
         .dropDuplicates(["utilisateur_id", "permission_id"])
     )
     order = Window.partitionBy("utilisateur_id").orderBy("ressource", "action", "permission", "permission_id")
@@ -78,15 +80,19 @@ def effective_permissions(db: Tables) -> DataFrame:
     )
 
 
-def permission_details(db: Tables) -> DataFrame:
-    """Per account, the sorted array of its distinct permissions; empty, never NULL, when it has none."""
+def permission_details(db: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Per account, the sorted array of its distinct permissions; empty, never NULL, when it has none.
+
+    ``ids``, a DataFrame with one column of account ids, limits the work to those accounts.
+    """
     users = db["utilisateurs"].select(F.col("id").alias("utilisateur_id")).where(F.col("utilisateur_id").isNotNull())
+    users = only_ids(users, ids, "utilisateur_id")
     entry = F.struct(
         F.col("ressource"), F.col("action"), F.col("permission").alias("nom"), F.col("description"),
         F.col("permission_id"),
     )
     held = (
-        account_grants(db)
+        account_grants(db, ids)
         .groupBy("utilisateur_id")
         .agg(F.array_sort(F.collect_set(entry)).alias("entries"))
     )
@@ -136,18 +142,18 @@ def answer_checks(db: Tables, checks: DataFrame) -> DataFrame:
     )
 
 
-def role_names(db: Tables) -> DataFrame:
+def role_names(db: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Per account id with at least one existing role: sorted distinct role names."""
     return (
-        account_roles(db)
+        account_roles(db, ids)
         .groupBy("utilisateur_id")
         .agg(F.array_sort(F.collect_set("role")).alias("roles"))
     )
 
 
-def with_roles(users: DataFrame, db: Tables, id_col: str = "id") -> DataFrame:
+def with_roles(users: DataFrame, db: Tables, id_col: str = "id", ids: DataFrame | None = None) -> DataFrame:
     """Attach the sorted role names of each account; an account without roles gets ``[]``."""
-    names = role_names(db).withColumnRenamed("utilisateur_id", id_col)
+    names = role_names(db, ids).withColumnRenamed("utilisateur_id", id_col)
     joined = users.join(names, id_col, "left")
     return joined.withColumn("roles", F.coalesce(F.col("roles"), F.array().cast("array<string>")))
 
@@ -155,10 +161,13 @@ def with_roles(users: DataFrame, db: Tables, id_col: str = "id") -> DataFrame:
 PROFILE_COLUMNS = ("id", "email", "nom", "prenom", "actif", "date_creation")
 
 
-def user_profiles(db: Tables) -> DataFrame:
-    """Every account with its profile fields and sorted role names; never the password hash."""
-    users = db["utilisateurs"].select(*PROFILE_COLUMNS)
-    return with_roles(users, db).select(*PROFILE_COLUMNS, "roles")
+def user_profiles(db: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Every account with its profile fields and sorted role names; never the password hash.
+
+    ``ids``, a DataFrame with one column of account ids, limits the work to those accounts.
+    """
+    users = only_ids(db["utilisateurs"].select(*PROFILE_COLUMNS), ids, "id")
+    return with_roles(users, db, ids=ids).select(*PROFILE_COLUMNS, "roles")
 
 
 def users_per_role(db: Tables) -> DataFrame:
