@@ -55,23 +55,18 @@ def ids_after(high_water: Column, seq: Column, first_seq: Column) -> Column:
     return high_water + (seq - first_seq) + F.lit(1)
 
 
-# Key of the optional (table, high_water) DataFrame that a snapshot carries next to its tables.
+# Key of the marks (largest id ever handed out, by table) that a snapshot carries next to its tables.
 HIGH_WATER = "_high_water"
 
 
-def high_water(df: DataFrame, col: str = "id") -> Column:
-    """Largest existing id, or 0 for an empty table, as a scalar subquery."""
-    return df.select(F.coalesce(F.max(col), F.lit(0)).cast("bigint")).scalar()
-
-
 def table_high_water(db, table: str) -> Column:
-    """The id above which new rows of ``table`` are numbered, as a scalar subquery.
+    """The id above which new rows of ``table`` are numbered.
 
-    It is the larger of the largest id present and the high-water mark the snapshot
-    recorded, so an id freed by a deletion is never handed out again.
+    It is the mark that the snapshot recorded, so an id freed by a deletion is never
+    handed out again and a small batch does not scan the table. A table without a mark
+    is scanned for its largest id.
     """
-    present = db[table].select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("hw"))
-    if HIGH_WATER in db:
-        stored = db[HIGH_WATER].where(F.col("table") == table).select(F.col("high_water").cast("bigint").alias("hw"))
-        present = present.unionByName(stored).agg(F.max("hw").alias("hw"))
-    return present.scalar()
+    mark = db.get(HIGH_WATER, {}).get(table)
+    if mark is not None:
+        return F.lit(mark).cast("bigint")
+    return db[table].select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()

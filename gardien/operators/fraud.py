@@ -96,13 +96,13 @@ def account_takeover_scores(db: Tables, as_of=None, burst: int = 3) -> DataFrame
     """Score every account for signs of takeover, in [0, 1].
 
     Signals: successful logins from an address the account had never succeeded from,
-    especially right after a burst of ``burst`` or more failures in the same or the
-    previous clock hour; hours with such failure bursts; and live sessions of an
-    account that is disabled. Failures are first counted per (account, hour), so a busy
-    account contributes one row per hour to the joins.
+    especially with ``burst`` or more failures in the hour before; hours with such
+    failure bursts; and live sessions of an account that is disabled. Audit rows after
+    ``as_of`` do not count. Failures are first counted per account and second, so a busy
+    account contributes at most 3,600 rows an hour to the join.
     """
     logs = drop_copies(
-        db["logs_connexion"].where(F.col("utilisateur_id").isNotNull())
+        db["logs_connexion"].where(F.col("utilisateur_id").isNotNull() & (F.col("date_heure") <= ts_literal(as_of)))
         .select("id", "utilisateur_id", "date_heure", "adresse_ip", "succes", "message")
     )
     hourly = logs.where(failed("succes")).groupBy(
@@ -113,10 +113,17 @@ def account_takeover_scores(db: Tables, as_of=None, burst: int = 3) -> DataFrame
         "utilisateur_id", "adresse_ip",
     ).agg(F.min("date_heure").alias("t"))
     probes = first_success.select(
-        "utilisateur_id", "adresse_ip",
+        "utilisateur_id", "adresse_ip", "t",
         F.explode(F.array(F.date_trunc("hour", "t"), F.date_trunc("hour", "t") - F.expr("INTERVAL 1 HOUR"))).alias("hour"),
     )
-    after_burst = probes.join(bursts, ["utilisateur_id", "hour"]).select("utilisateur_id", "adresse_ip").distinct()
+    failures = logs.where(failed("succes")).groupBy(
+        "utilisateur_id", F.date_trunc("second", "date_heure").alias("second"),
+    ).agg(F.count("*").alias("fails")).withColumn("hour", F.date_trunc("hour", "second"))
+    after_burst = (
+        probes.join(failures, ["utilisateur_id", "hour"])
+        .where((F.col("second") < F.date_trunc("second", "t")) & (F.col("second") >= F.col("t") - F.expr("INTERVAL 1 HOUR")))
+        .groupBy("utilisateur_id", "adresse_ip").agg(F.sum("fails").alias("fails")).where(F.col("fails") >= burst)
+    )
     new_ips = first_success.groupBy("utilisateur_id").agg(F.count("*").alias("new_ips"))
     risky = after_burst.groupBy("utilisateur_id").agg(F.count("*").alias("new_ip_after_burst"))
     burst_hours = bursts.groupBy("utilisateur_id").agg(F.count("*").alias("failure_bursts"))

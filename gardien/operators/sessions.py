@@ -183,25 +183,32 @@ SELECT utilisateur_id, CAST(max(level) AS BIGINT) AS peak, arg_min(t, (-level, t
 
 
 def stale_token_presentations(db: Tables, presented: DataFrame) -> DataFrame:
-    """Requests presenting a token whose sessions were all closed or expired when it arrived.
+    """Requests presenting a token after all its sessions had ended.
 
     A token that keeps coming back after logout or expiry points at a copied or stolen
-    token. ``presented`` holds (received_at, token). Returns, per account and arrival
-    date: presentations, distinct tokens and the first and last arrival. Tokens that no
-    session ever held are not counted (they say nothing about an account); a token held
-    by sessions of several accounts counts for the smallest account id.
+    token. ``presented`` holds (seq, kind, token, received_at). A session ends when it
+    expires or at the first logout request with its token, whichever comes first; that
+    request itself is not stale, nor is any that arrived before the session began.
+    Returns, per account and arrival date: presentations, distinct tokens and the first
+    and last arrival. A token held by sessions of several accounts counts for the
+    smallest account id.
     """
     sessions = db["sessions"].where(F.col("token").isNotNull() & F.col("utilisateur_id").isNotNull()).select(
-        "token", "utilisateur_id", "actif", "date_expiration",
+        F.col("id").alias("_session"), "token", "utilisateur_id", "date_creation",
+        F.coalesce("date_expiration", "date_creation").alias("_expiry"),
     )
-    reqs = presented.where(F.col("token").isNotNull()).select("received_at", "token")
-    per_token = sessions.groupBy("token").agg(
-        F.min("utilisateur_id").alias("utilisateur_id"),
-        F.max(F.when(F.col("actif") == F.lit(True), F.col("date_expiration"))).alias("_open_until"),
+    logouts = presented.where(F.col("kind") == "logout").select("token", F.col("received_at").alias("_logout"))
+    ends = sessions.join(logouts, "token").where(F.col("_logout") >= F.col("date_creation")).groupBy("token", "_session").agg(
+        F.min("_logout").alias("_logout"),
     )
-    stale = reqs.join(per_token, "token").where(
-        F.col("_open_until").isNull() | (F.col("_open_until") <= F.col("received_at"))
+    sessions = sessions.join(ends, ["token", "_session"], "left")
+    open_then = (F.col("received_at") < F.col("_expiry")) & (
+        F.col("_logout").isNull() | (F.col("received_at") <= F.col("_logout"))
     )
+    reqs = presented.select("seq", "token", "received_at")
+    stale = reqs.join(sessions, "token").where(F.col("received_at") >= F.col("date_creation")).groupBy(
+        "token", "seq", "received_at",
+    ).agg(F.min("utilisateur_id").alias("utilisateur_id"), F.max(open_then).alias("_open")).where(~F.col("_open"))
     return stale.groupBy("utilisateur_id", F.to_date("received_at").alias("jour")).agg(
         F.count("*").alias("presentations"),
         F.count_distinct("token").alias("distinct_tokens"),
@@ -211,13 +218,20 @@ def stale_token_presentations(db: Tables, presented: DataFrame) -> DataFrame:
 
 
 STALE_TOKEN_PRESENTATIONS_SQL = """
-WITH t AS (
-  SELECT token, min(utilisateur_id) AS uid, max(CASE WHEN actif = true THEN date_expiration END) AS open_until
-  FROM sessions WHERE token IS NOT NULL AND utilisateur_id IS NOT NULL GROUP BY token
+WITH o AS (SELECT "authorization" AS token, received_at FROM api_requests
+           WHERE method = 'POST' AND split_part(path, '?', 1) = '/api/auth/logout'),
+s AS (
+  SELECT token, utilisateur_id, date_creation, coalesce(date_expiration, date_creation) AS expiry,
+    (SELECT min(o.received_at) FROM o WHERE o.token = sessions.token AND o.received_at >= date_creation) AS logout
+  FROM sessions WHERE utilisateur_id IS NOT NULL
+),
+x AS (
+  SELECT r.seq, r."authorization" AS token, r.received_at, min(s.utilisateur_id) AS uid
+  FROM api_requests r JOIN s ON s.token = r."authorization" AND r.received_at >= s.date_creation
+  GROUP BY ALL
+  HAVING NOT bool_or(r.received_at < s.expiry AND r.received_at <= coalesce(s.logout, r.received_at))
 )
-SELECT t.uid AS utilisateur_id, CAST(r.received_at AS DATE) AS jour, count(*) AS presentations,
-  count(DISTINCT r."authorization") AS distinct_tokens, min(r.received_at) AS first_seen, max(r.received_at) AS last_seen
-FROM api_requests r JOIN t ON t.token = r."authorization"
-WHERE t.open_until IS NULL OR t.open_until <= r.received_at
-GROUP BY 1, 2
+SELECT uid AS utilisateur_id, CAST(received_at AS DATE) AS jour, count(*) AS presentations,
+  count(DISTINCT token) AS distinct_tokens, min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM x GROUP BY 1, 2
 """

@@ -8,21 +8,23 @@ scratch folder (``spark.checkpoint.dir``) and return the per-request outcomes.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gardien.operators import (
-    access, accounts, approx, audit, commands, constraints, credentials, fraud, model, rbac, sessions,
+    access, accounts, answers, approx, audit, commands, constraints, credentials, fraud, grant_changes, model, rbac,
+    sessions, upkeep,
 )
 from gardien.schemas import CORE_TABLES, DEFAULT_HISTORY, DEFAULT_PAGE, DEFAULT_PAGE_SIZE, SCHEMAS
-from gardien.functions.ids import table_high_water
+from gardien.functions.ids import HIGH_WATER, table_high_water
 from gardien.session import new_run_dir
 from gardien.sources import catalog, export, ingest, jdbc
 from gardien.sources.requests import commands_of_kind, parse_api_requests as parse_requests, unparsed_bodies
 from gardien.sources.tables import (
-    read_snapshot, read_tables, snapshot_manifest, table_path, write_snapshot,
+    dataset_paths, read_snapshot, read_tables, snapshot_manifest, write_snapshot,
 )
 
 RBAC_TABLES = ("utilisateurs", "utilisateur_roles", "roles", "role_permissions", "permissions")
@@ -44,6 +46,35 @@ def _commands(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
     return commands_of_kind(parse_requests(_table(spark, base, "api_requests")), *kinds)
 
 
+def _high_water(result: commands.CommandResult, drawn: int = 0) -> dict[str, int]:
+    """Largest id ever handed out per numbered table, carried into the next snapshot.
+
+    ``drawn`` counts ids that the job may have drawn without appending their rows.
+    """
+    marks = {}
+    for name in ("utilisateurs", "sessions", "logs_connexion"):
+        if name not in result.base:
+            continue
+        cols = [table_high_water(result.base, name) + F.lit(drawn)]
+        if name in result.appended:
+            cols.append(result.appended[name].select(F.coalesce(F.max("id"), F.lit(0))).scalar())
+        spark = result.base[name].sparkSession
+        marks[name] = spark.range(1).select(F.greatest(*cols) if len(cols) > 1 else cols[0]).first()[0]
+    return marks
+
+
+def _apply(spark: SparkSession, base: str, job: str, result: commands.CommandResult, drawn: int = 0) -> DataFrame:
+    """Write what a job changed as a snapshot that lists every other table where it was before."""
+    write_snapshot(spark, result.tables, new_run_dir(spark, job), appended=result.appended,
+                   inherited=dataset_paths(spark, base, SCHEMAS), high_water=_marks(spark, base, result, drawn))
+    return result.outcomes
+
+
+def _marks(spark: SparkSession, base: str, result: commands.CommandResult, drawn: int = 0) -> dict[str, int]:
+    """The marks of the folder a job read, raised by the ids it handed out."""
+    return {**(snapshot_manifest(spark, base) or {}).get(HIGH_WATER, {}), **_high_water(result, drawn)}
+
+
 # Integrity checks -----------------------------------------------------------------
 
 def integrity_violations(spark: SparkSession, base: str) -> DataFrame:
@@ -87,9 +118,9 @@ def resolve_grants(spark: SparkSession, base: str) -> DataFrame:
     """Grants typed by name, resolved to ids; the resolved ones are added to a new grant table."""
     db = _db(spark, base, ["roles", "permissions", "role_permissions", "grant_names"])
     resolved = catalog.resolve_grants(db, db["grant_names"])
-    write_snapshot(spark, {"role_permissions": catalog.add_resolved_grants(db, resolved)},
-                   new_run_dir(spark, "resolve_grants"))
-    return resolved
+    return _apply(spark, base, "resolve_grants", commands.CommandResult(
+        resolved, {"role_permissions": catalog.add_resolved_grants(db, resolved)},
+    ))
 
 
 def jdbc_table_io(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
@@ -114,10 +145,12 @@ def export_user_profiles_json(spark: SparkSession, base: str) -> DataFrame:
     return docs
 
 
-def ingest_identity_snapshot(spark: SparkSession, base: str, cascade: bool = False) -> DataFrame:
+def ingest_identity_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Validated snapshot of the seven tables with a quarantine; per-table counts."""
+    db = _db(spark, base, CORE_TABLES)
     return ingest.ingest_identity_snapshot(
-        spark, _db(spark, base, CORE_TABLES), new_run_dir(spark, "ingest_identity_snapshot"), cascade=cascade,
+        spark, db, new_run_dir(spark, "ingest_identity_snapshot"), inherited=dataset_paths(spark, base, SCHEMAS),
+        high_water=_marks(spark, base, commands.CommandResult(db["roles"], base=db)),
     )
 
 
@@ -130,28 +163,6 @@ def parse_api_requests(spark: SparkSession, base: str) -> DataFrame:
 
 # Commands -------------------------------------------------------------------------
 
-def _high_water(result: commands.CommandResult) -> dict[str, int]:
-    """Largest id ever handed out per numbered table, carried into the next snapshot."""
-    marks = {}
-    for name in ("utilisateurs", "sessions", "logs_connexion"):
-        if name not in result.base:
-            continue
-        cols = [table_high_water(result.base, name)]
-        if name in result.appended:
-            cols.append(result.appended[name].select(F.coalesce(F.max("id"), F.lit(0))).scalar())
-        spark = result.base[name].sparkSession
-        marks[name] = spark.range(1).select(F.greatest(*cols) if len(cols) > 1 else cols[0]).first()[0]
-    return marks
-
-
-def _apply(spark: SparkSession, base: str, job: str, result: commands.CommandResult) -> DataFrame:
-    manifest = snapshot_manifest(spark, base) or {}
-    inherited = {name: manifest.get(name, [table_path(base, name)]) for name in SCHEMAS}
-    write_snapshot(spark, result.tables, new_run_dir(spark, job), appended=result.appended, inherited=inherited,
-                   high_water=_high_water(result))
-    return result.outcomes
-
-
 def register_users(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Apply the registration requests of the log."""
     db = _db(spark, base, ["utilisateurs", "roles", "utilisateur_roles"])
@@ -190,8 +201,7 @@ def authorize_requests(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 def expire_sessions(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Sessions with the expired ones closed; the new sessions table is written."""
     out = sessions.expire_sessions(_db(spark, base, ["sessions"]), as_of)
-    write_snapshot(spark, {"sessions": out.drop("closed")}, new_run_dir(spark, "expire_sessions"))
-    return out
+    return _apply(spark, base, "expire_sessions", commands.CommandResult(out, {"sessions": out.drop("closed")}))
 
 
 # Lookups and RBAC -----------------------------------------------------------------
@@ -417,11 +427,88 @@ def apply_request_log(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     raw = _table(spark, base, "api_requests")
     commands_ = parse_requests(raw).join(raw.select("seq", "received_at"), "seq")
     outcomes, tables = replay.apply_request_log(db, commands_, as_of)
-    write_snapshot(spark, tables, new_run_dir(spark, "apply_request_log"))
-    return outcomes
+    span = raw.select(F.coalesce(F.max("seq") - F.min("seq") + 1, F.lit(0))).first()[0]
+    return _apply(spark, base, "apply_request_log", commands.CommandResult(outcomes, tables, base=db), drawn=span)
 
 
 def stale_token_presentations(spark: SparkSession, base: str) -> DataFrame:
-    """Tokens presented after their sessions were closed or expired, per account and day."""
-    presented = _table(spark, base, "api_requests").select("received_at", F.col("authorization").alias("token"))
+    """Tokens presented after their sessions were logged out or expired, per account and day."""
+    raw = _table(spark, base, "api_requests")
+    presented = parse_requests(raw).select("seq", "kind", "token").join(raw.select("seq", "received_at"), "seq")
     return sessions.stale_token_presentations(_db(spark, base, ["sessions"]), presented)
+
+
+# Answers to read requests -----------------------------------------------------------
+
+def answer_profile_requests(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """The caller's own profile for each profile request."""
+    return answers.answer_profile_requests(
+        _db(spark, base, ACCESS_TABLES), parse_requests(_table(spark, base, "api_requests")), as_of)
+
+
+def answer_permission_requests(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """The target account's permissions for each permissions request."""
+    return answers.answer_permission_requests(
+        _db(spark, base, ACCESS_TABLES), parse_requests(_table(spark, base, "api_requests")), as_of)
+
+
+def answer_history_requests(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """The caller's newest audit rows for each history request."""
+    return answers.answer_history_requests(
+        _db(spark, base, ACCESS_TABLES + ("logs_connexion",)), parse_requests(_table(spark, base, "api_requests")), as_of)
+
+
+def answer_list_requests(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """The account profiles on the page each list request asks for."""
+    return answers.answer_list_requests(
+        _db(spark, base, ACCESS_TABLES), parse_requests(_table(spark, base, "api_requests")), as_of)
+
+
+# Grant reviews and upkeep -----------------------------------------------------------
+
+GRANT_SNAPSHOTS = ("role_permissions", "role_permissions_avant", "utilisateur_roles", "utilisateur_roles_avant")
+
+
+def role_grant_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Grants and assignments added or removed since the earlier snapshot."""
+    return grant_changes.role_grant_changes(_db(spark, base, GRANT_SNAPSHOTS + ("roles", "permissions")))
+
+
+def access_gained_and_lost(spark: SparkSession, base: str) -> DataFrame:
+    """Permissions that accounts gained or lost since the earlier snapshot."""
+    return grant_changes.access_gained_and_lost(_db(spark, base, GRANT_SNAPSHOTS + ("permissions",)))
+
+
+def role_grant_usage(spark: SparkSession, base: str) -> DataFrame:
+    """How many members use each role grant and how many would miss it."""
+    return grant_changes.role_grant_usage(_db(spark, base, RBAC_TABLES), _table(spark, base, "access_checks"))
+
+
+def delete_roles_and_permissions(
+    spark: SparkSession, base: str, roles: Sequence[str] = ("support",), permissions: Sequence[str] = ("read_reports",),
+) -> DataFrame:
+    """Delete roles and permissions by name with what depends on them; the deleted keys."""
+    db = _db(spark, base, ["roles", "permissions", "utilisateur_roles", "role_permissions"])
+    deleted, tables = upkeep.delete_roles_and_permissions(db, roles, permissions)
+    return _apply(spark, base, "delete_roles_and_permissions", commands.CommandResult(deleted, tables))
+
+
+def repair_references(spark: SparkSession, base: str) -> DataFrame:
+    """Write the tables without repeated keys and dangling references; per-table counts."""
+    db = _db(spark, base, CORE_TABLES)
+    report, tables = upkeep.repair_references(db)
+    return _apply(spark, base, "repair_references", commands.CommandResult(report, tables, base=db))
+
+
+def pseudonymize_login_audit(spark: SparkSession, base: str, secret: str | None = None) -> DataFrame:
+    """A copy of the audit log and the accounts for analysts, under pseudonyms.
+
+    Without ``secret`` a random one is drawn and forgotten, so no later copy can be linked with this one.
+    """
+    logs, users = upkeep.pseudonymize_login_audit(
+        _db(spark, base, ["logs_connexion", "utilisateurs"]), secret or secrets.token_hex(32),
+    )
+    target = new_run_dir(spark, "pseudonymize_login_audit")
+    users.write.parquet(f"{target}/utilisateurs.parquet")
+    logs.write.parquet(f"{target}/logs_connexion.parquet")
+    return spark.read.schema(logs.schema).parquet(f"{target}/logs_connexion.parquet")

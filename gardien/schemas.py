@@ -42,6 +42,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("authorization", STR), ("body", STR),
     ),
     "access_checks": _schema(("seq", LONG), ("utilisateur_id", LONG), ("ressource", STR), ("action", STR)),
+    # Grants and assignments as an earlier snapshot held them.
+    "role_permissions_avant": _schema(("role_id", LONG), ("permission_id", LONG)),
+    "utilisateur_roles_avant": _schema(("utilisateur_id", LONG), ("role_id", LONG), ("date_assignation", TS)),
     "grant_names": _schema(("role_nom", STR), ("permission_nom", STR)),
 }
 

@@ -2,76 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gardien.operators.commands import materialize
 from gardien.operators.constraints import row_violations
-from gardien.schemas import CORE_TABLES, FOREIGN_KEYS, SCHEMAS
-from gardien.sources.tables import table_path, write_snapshot
+from gardien.schemas import CORE_TABLES, FOREIGN_KEYS
+from gardien.sources.tables import AUDIT_DAY, write_snapshot
 
 Tables = Mapping[str, DataFrame]
 
 QUARANTINE = "_quarantine"
 
 
-def _cascade(deduped: dict[str, DataFrame], flagged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Also quarantine child rows whose parent row is quarantined, so the snapshot stays closed."""
-    kept = {t: flagged[t].where(F.size("_rules") == 0) for t in CORE_TABLES}
-    out = dict(flagged)
+def _with_parents_rules(rows: DataFrame, table: str, flagged: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a rule to the rows whose parent row is itself quarantined, so that the snapshot stays closed."""
     for child, col, parent, parent_col in FOREIGN_KEYS:
-        parents = kept[parent].select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-        parents = parents.withColumn("_kept_parent", F.lit(True))
-        df = out[child].join(parents, col, "left")
-        extra = F.when(F.col(col).isNotNull() & F.col("_kept_parent").isNull(), F.lit(f"foreign_key:{col}"))
-        merged = F.array_distinct(F.filter(F.concat(F.col("_rules"), F.array(extra)), lambda x: x.isNotNull()))
-        out[child] = df.withColumn("_rules", merged).drop("_kept_parent").select(*deduped[child].columns, "_rules")
-    return out
+        if child == table:
+            bad = flagged[parent].where(F.size("_rules") > 0).select(F.col(parent_col).alias(col)).distinct()
+            rows = rows.join(bad.withColumn("_bad_parent", F.lit(True)), col, "left").withColumn(
+                "_rules", F.when(F.col("_bad_parent"), F.array_union("_rules", F.array(F.lit(f"foreign_key:{col}"))))
+                .otherwise(F.col("_rules")),
+            ).drop("_bad_parent")
+    return rows
 
 
 def ingest_identity_snapshot(
-    spark: SparkSession, db: Tables, out_path: str, cascade: bool = False,
+    spark: SparkSession, db: Tables, out_path: str,
+    inherited: Mapping[str, Iterable[str]] | None = None, high_water: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Write a clean snapshot of the seven tables to ``out_path`` plus a quarantine of bad rows.
 
     Exact copies are dropped first. A row is quarantined when any integrity check would
-    report it for its table, judged on the de-duplicated input; with ``cascade`` the
-    children of quarantined parents are quarantined too. Returns one row per table:
-    (table, rows_read, rows_written, rows_quarantined).
+    report it for its table, judged on the de-duplicated input, or when its parent row is
+    quarantined. Each table is judged once and written with its rules to the shared
+    scratch folder; snapshot, quarantine and counts are read from there. ``inherited``
+    and ``high_water`` go into the snapshot as in :func:`write_snapshot`. Returns one row
+    per table: (table, rows_read, rows_written, rows_quarantined).
     """
-    deduped = {t: db[t].distinct() for t in CORE_TABLES}
-    flagged = {t: row_violations(deduped, t) for t in CORE_TABLES}
-    if cascade:
-        flagged = _cascade(deduped, flagged)
-    flagged = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in flagged.items()}
-    try:
-        clean = {t: df.where(F.size("_rules") == 0).drop("_rules") for t, df in flagged.items()}
-        bad = [
-            df.where(F.size("_rules") > 0).select(
-                F.lit(t).alias("table"), F.col("_rules").alias("rules"),
-                F.to_json(F.struct(*[c for c in df.columns if c != "_rules"])).alias("row"),
-            )
-            for t, df in flagged.items()
-        ]
-        quarantine = bad[0]
-        for part in bad[1:]:
-            quarantine = quarantine.unionByName(part)
-        quarantine.write.mode("errorifexists").partitionBy("table").parquet(f"{out_path.rstrip('/')}/{QUARANTINE}")
-        write_snapshot(spark, clean, out_path)
-    finally:
-        for df in flagged.values():
-            df.unpersist()
+    deduped = {t: db[t].select(*[c for c in db[t].columns if c != AUDIT_DAY]).distinct() for t in CORE_TABLES}
+    children = {child for child, *_ in FOREIGN_KEYS}
+    flagged: dict[str, DataFrame] = {}
+    # Parents first: no table is both a parent and a child.
+    for t in sorted(CORE_TABLES, key=lambda name: name in children):
+        judged = _with_parents_rules(row_violations(deduped, t), t, flagged)
+        flagged[t] = materialize(judged.select(*deduped[t].columns, "_rules"))
+
+    bad = [
+        df.where(F.size("_rules") > 0).select(
+            F.lit(t).alias("table"), F.col("_rules").alias("rules"),
+            F.to_json(F.struct(*deduped[t].columns)).alias("row"),
+        )
+        for t, df in flagged.items()
+    ]
+    quarantine = bad[0]
+    for part in bad[1:]:
+        quarantine = quarantine.unionByName(part)
+    quarantine.write.mode("errorifexists").partitionBy("table").parquet(f"{out_path.rstrip('/')}/{QUARANTINE}")
+    clean = {t: df.where(F.size("_rules") == 0).drop("_rules") for t, df in flagged.items()}
+    write_snapshot(spark, clean, out_path, inherited=inherited, high_water=high_water)
 
-    q = (
-        spark.read.schema("rules array<string>, row string, table string")
-        .parquet(f"{out_path.rstrip('/')}/{QUARANTINE}").groupBy("table").count().collect()
-    )
-    quarantined = {r["table"]: r["count"] for r in q}
     rows = []
     for t in CORE_TABLES:
-        read = db[t].count()
-        written = spark.read.schema(SCHEMAS[t]).parquet(table_path(out_path, t)).count()
-        rows.append((t, read, written, quarantined.get(t, 0)))
+        kept, dropped = flagged[t].select(
+            F.count_if(F.size("_rules") == 0), F.count_if(F.size("_rules") > 0),
+        ).first()
+        rows.append((t, db[t].count(), kept, dropped))
     return spark.createDataFrame(rows, "table string, rows_read bigint, rows_written bigint, rows_quarantined bigint")

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gardien.functions.ids import HIGH_WATER as HIGH_WATER_KEY
 from gardien.schemas import CORE_TABLES, SCHEMAS
 
 # Marker file that makes a written snapshot usable; readers of a snapshot check it.
 READY_MARKER = "_SNAPSHOT_READY"
 # Column that partitions the audit log of a written snapshot.
 AUDIT_DAY = "jour"
-# Manifest entry holding the largest id ever handed out per table.
-HIGH_WATER_KEY = "_high_water"
 
 
 def table_path(base: str, name: str) -> str:
@@ -108,6 +107,12 @@ def _audit_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType(fields)).parquet(path).withColumn(AUDIT_DAY, F.to_date("date_heure"))
 
 
+def dataset_paths(spark: SparkSession, base: str, names: Iterable[str]) -> dict[str, list[str]]:
+    """Where the rows of each table are: the datasets a snapshot lists, or the one in a plain folder."""
+    manifest = snapshot_manifest(spark, base) or {}
+    return {name: manifest.get(name, [table_path(base, name)]) for name in names}
+
+
 def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, list[str]] | None:
     """The dataset list of a completely written snapshot, or None when ``path`` is not one."""
     marker = f"{path.rstrip('/')}/{READY_MARKER}"
@@ -126,9 +131,7 @@ def read_snapshot(spark: SparkSession, path: str, names: Iterable[str] = CORE_TA
         raise ValueError(f"snapshot at {path} is incomplete or missing")
     out = {}
     if HIGH_WATER_KEY in manifest:
-        out[HIGH_WATER_KEY] = spark.createDataFrame(
-            list(manifest[HIGH_WATER_KEY].items()), "table string, high_water bigint",
-        )
+        out[HIGH_WATER_KEY] = manifest[HIGH_WATER_KEY]
     for name in names:
         schema = SCHEMAS[name]
         parts = manifest.get(name, [table_path(path, name)])

@@ -117,15 +117,8 @@ def test_ingest_snapshot_laws(spark, data_root, tmp_path, folder):
         r = counts[t]
         assert r.rows_read == r.rows_written + r.rows_quarantined + copies
     clean = read_snapshot(spark, str(tmp_path / "a"))
-    again = {r.table: r.rows_quarantined for r in ingest.ingest_identity_snapshot(
-        spark, clean, str(tmp_path / "b"), cascade=True).collect()}
-    cascaded = {r.table: r.rows_quarantined for r in ingest.ingest_identity_snapshot(
-        spark, db, str(tmp_path / "c"), cascade=True).collect()}
-    assert sum(cascaded.values()) >= sum(r.rows_quarantined for r in counts.values())
-    closed = read_snapshot(spark, str(tmp_path / "c"))
-    rerun = ingest.ingest_identity_snapshot(spark, closed, str(tmp_path / "d"), cascade=True).collect()
-    assert all(r.rows_quarantined == 0 for r in rerun)
-    assert set(again) == set(CORE_TABLES)
+    again = ingest.ingest_identity_snapshot(spark, clean, str(tmp_path / "b")).collect()
+    assert {r.table: r.rows_quarantined for r in again} == dict.fromkeys(CORE_TABLES, 0)
 
 
 def test_export_documents(spark, data_root, tmp_path):
