@@ -14,6 +14,7 @@ stops at 400 bytes: neighbours without a prefix length by then share at least th
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterator
 
@@ -24,60 +25,90 @@ from pyspark.sql import functions as F
 
 from gardien.llm.batches import text_slices
 from gardien.llm.shingles import mix
-from gardien.session import ensure_checkpoint_dir
+from gardien.session import new_run_dir
 
 LENGTH = 400
 WINDOW = 128
 # Fragments with one fingerprint that a task compares; beyond, strings are compared by hash over all tasks.
 GROUP_FRAGMENTS = 4_000
 TRANSFORM_BYTES = 1 << 19
+# Texts up to this many bytes share one table of powers.
+SHORT_TEXT = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def _accumulated(base: int, count: int) -> np.ndarray:
     powers = np.full(count, base, np.uint64)
     powers[:1] = 1
     return np.multiply.accumulate(powers)
 
 
+_short_powers = functools.cache(lambda base: _accumulated(base, SHORT_TEXT))
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return _short_powers(base)[:count] if count <= SHORT_TEXT else _accumulated(base, count)
+
+
 def window_hashes(data: np.ndarray, size: int, seed: int = _BASE) -> np.ndarray:
     """A hash of each run of ``size`` bytes, from running sums."""
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _powers(seed, len(data)))))
     return mix((total[size:] - total[:-size]) * _powers(pow(seed, -1, 1 << 64), len(data) - size + 1))
 
 
+def lowest(values: np.ndarray, span: int) -> np.ndarray:
+    """The least of each ``span`` neighbouring values: the end of one block and the beginning of the next."""
+    size = len(values) - span + 1
+    blocks = np.full(-(-len(values) // span) * span, np.iinfo(np.uint64).max, np.uint64)
+    blocks[:len(values)] = values
+    blocks = blocks.reshape(-1, span)
+    ends = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(ends[:size], np.minimum.accumulate(blocks, axis=1).ravel()[span - 1:span - 1 + size])
+
+
 def fragments_of(data: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one fingerprint: first start, number of starts, fingerprint."""
-    low = window_hashes(data, window)
-    at = np.arange(len(low))
-    reach, span = 1, length - window + 1
-    while reach < span:
-        step = min(reach, span - reach)
-        left = low[:-step] <= low[step:]  # of equal hashes the leftmost leads
-        low, at = np.where(left, low[:-step], low[step:]), np.where(left, at[:-step], at[step:])
-        reach += step
-    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-    return first, np.diff(np.concatenate((first, [len(at)]))), low[first]
+    """Runs of string starts led by one window: first start, number of starts, fingerprint."""
+    hashes = window_hashes(data, window)
+    low = lowest(hashes, length - window + 1)
+    # A run also ends where its leading window is left behind, even if an equal one follows.
+    changes = (low[1:] != low[:-1]) | (hashes[:len(low) - 1] == low[:-1])
+    first = np.flatnonzero(np.concatenate(([True], changes)))
+    return first, np.diff(np.concatenate((first, [len(low)]))), low[first]
+
+
+def sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of pairs of small numbers, and a number for each pair in that order.
+
+    Position and pair share one 64-bit number if they fit, as numbers sort faster than positions.
+    """
+    size = len(high)
+    bits = size.bit_length()
+    low_bits = int(low.max()).bit_length()
+    pair = (high << low_bits) | low
+    if int(high.max()).bit_length() + low_bits + bits < 64:
+        both = np.sort((pair << bits) | np.arange(size))
+        return both & ((1 << bits) - 1), both >> bits
+    order = np.argsort(pair)
+    return order, pair[order]
 
 
 def suffix_array(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes sorted by their first ``length`` symbols or more, and the place of each in that order."""
-    rank = np.unique(text, return_inverse=True)[1]
-    known = 1
+    size = len(text)
+    rank, known = text, 1
     while True:
-        after = np.zeros(len(text), np.int64)
-        after[:-known] = rank[known:] + 1 if known < len(text) else 0
-        key = rank * np.int64(len(text) + 1) + after
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate(([0], np.cumsum(key[order][1:] != key[order][:-1])))
-        rank = np.empty(len(text), np.int64)
+        after = np.zeros(size, np.int64)
+        after[:-known] = rank[known:] + 1 if known < size else 0
+        order, pair = sorted_pairs(rank, after)
+        new = np.concatenate(([0], np.cumsum(pair[1:] != pair[:-1])))
+        rank = np.empty(size, np.int64)
         rank[order] = new
         known *= 2
-        if known >= length or new[-1] == len(text) - 1 or known >= len(text):
+        if known >= length or new[-1] == size - 1 or known >= size:
             break
-    place = np.empty(len(text), np.int64)
-    place[order] = np.arange(len(text))
+    place = np.empty(size, np.int64)
+    place[order] = np.arange(size)
     return order, place
 
 
@@ -95,9 +126,8 @@ def long_repeats(text: np.ndarray, length: int) -> np.ndarray:
         sizes = high - low + 1
         interval = np.repeat(np.arange(len(low)), sizes)
         rows = np.arange(len(interval)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low, sizes)
-        key = interval * np.int64(letters.max() + 1) + letters[rows]
-        by = np.argsort(key, kind="stable")
-        start = np.flatnonzero(np.concatenate(([True], key[by][1:] != key[by][:-1])))
+        by, pair = sorted_pairs(interval, letters[rows])
+        start = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
         to = before[rows[by]]
         low, high = np.minimum.reduceat(to, start), np.maximum.reduceat(to, start)
         new = prefix[high + 1] < 0
@@ -219,16 +249,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, window: int = WINDOW,
     than ``length`` bytes keep everything. Other columns are ignored; an empty table gives
     an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    scratch = new_run_dir(spark, "repeated_passages")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{scratch}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{scratch}/{name}")
+
     texts = _keyed(docs)
-    prints = _fingerprints(texts, length, window)
+    prints = stored(_fingerprints(texts, length, window), "prints")
     place = F.xxhash64("key", "place")
     # Copies of a whole text are told apart from passages; they need no comparing.
     shared = prints.groupBy("print").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high")
     known = shared.select("print", (F.col("n") > group_fragments).alias("many"))
     found = prints.join(known, "print").groupBy("key").agg(F.collect_set(F.struct("place", "print", "many")).alias("found"))
     distinct = texts.groupBy("key").agg(F.first("text").alias("text"))
-    fragments = _cut(distinct.join(found, "key"), length).checkpoint(eager=True)
+    fragments = stored(_cut(distinct.join(found, "key"), length), "fragments")
     repeats = _compare(fragments.where("NOT many"), length).unionByName(_compare_hashes(fragments.where("many"), length))
     runs = repeats.groupBy("key").agg(F.collect_list(F.struct("first", "starts")).alias("runs"))
     copies = texts.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("copied")).where("copied")
