@@ -4,12 +4,14 @@ A byte goes if it lies in a 400-byte string that starts anywhere else too. Strin
 first sorted by a fingerprint: the smallest hash of all 128-byte windows in them. Equal
 strings have equal fingerprints, and neighbouring strings mostly share theirs, so a text
 falls into short fragments that only need comparing with fragments of the same fingerprint.
-Most fingerprints are unique and are done with.
-
-The remaining fragments are joined to small texts of their own. On the Burrows-Wheeler
-transform of such a text, intervals of equal beginnings are extended backwards in breadth,
-which yields the common prefixes of neighbouring suffixes by increasing length. The search
-stops at 400 bytes: neighbours without a prefix length by then share at least that much.
+Most fingerprints are unique and are done with. Fragments that are there twice as a whole,
+told by a second hash, are repeated throughout.
+
+Different fragments of one fingerprint are joined to small texts of their own. On the
+Burrows-Wheeler transform of such a text, intervals of equal beginnings are extended
+backwards in breadth, which yields the common prefixes of neighbouring suffixes by
+increasing length. The search stops at 400 bytes: neighbours without a prefix length by
+then share at least that much.
 """
 
 from __future__ import annotations
@@ -29,13 +31,14 @@ from gardien.session import new_run_dir
 
 LENGTH = 400
 WINDOW = 128
-# Fragments with one fingerprint that a task compares; beyond, strings are compared by hash over all tasks.
+# Different fragments with one fingerprint that a task compares; beyond, strings are compared by hash over all tasks.
 GROUP_FRAGMENTS = 4_000
 TRANSFORM_BYTES = 1 << 19
 # Texts up to this many bytes share one table of powers.
 SHORT_TEXT = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
+_CONTENT_BASE = 0xD6E8FEB86659FD93
 
 
 def _accumulated(base: int, count: int) -> np.ndarray:
@@ -51,9 +54,13 @@ def _powers(base: int, count: int) -> np.ndarray:
     return _short_powers(base)[:count] if count <= SHORT_TEXT else _accumulated(base, count)
 
 
+def _running_sums(data: np.ndarray, seed: int) -> np.ndarray:
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _powers(seed, len(data)))))
+
+
 def window_hashes(data: np.ndarray, size: int, seed: int = _BASE) -> np.ndarray:
     """A hash of each run of ``size`` bytes, from running sums."""
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _powers(seed, len(data)))))
+    total = _running_sums(data, seed)
     return mix((total[size:] - total[:-size]) * _powers(pow(seed, -1, 1 << 64), len(data) - size + 1))
 
 
@@ -67,14 +74,17 @@ def lowest(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(ends[:size], np.minimum.accumulate(blocks, axis=1).ravel()[span - 1:span - 1 + size])
 
 
-def fragments_of(data: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts led by one window: first start, number of starts, fingerprint."""
+def fragments_of(data: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts led by one window: first start, number of starts, fingerprint, hash of all bytes."""
     hashes = window_hashes(data, window)
     low = lowest(hashes, length - window + 1)
     # A run also ends where its leading window is left behind, even if an equal one follows.
     changes = (low[1:] != low[:-1]) | (hashes[:len(low) - 1] == low[:-1])
     first = np.flatnonzero(np.concatenate(([True], changes)))
-    return first, np.diff(np.concatenate((first, [len(low)]))), low[first]
+    starts = np.diff(np.concatenate((first, [len(low)])))
+    total = _running_sums(data, _CONTENT_BASE)
+    content = mix((total[first + starts + length - 1] - total[first]) * _powers(pow(_CONTENT_BASE, -1, 1 << 64), len(low))[first])
+    return first, starts, low[first], content
 
 
 def sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +103,8 @@ def sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, pair[order]
 
 
-def suffix_array(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes sorted by their first ``length`` symbols or more, and the place of each in that order."""
+def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted suffixes, and the place of each in that order."""
     size = len(text)
     rank, known = text, 1
     while True:
@@ -105,31 +115,33 @@ def suffix_array(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
         rank = np.empty(size, np.int64)
         rank[order] = new
         known *= 2
-        if known >= length or new[-1] == size - 1 or known >= size:
-            break
-    place = np.empty(size, np.int64)
-    place[order] = np.arange(size)
-    return order, place
+        if new[-1] == size - 1:
+            return order, rank
 
 
 def long_repeats(text: np.ndarray, length: int) -> np.ndarray:
     """Marks the positions of ``text`` whose next ``length`` symbols also start elsewhere in it."""
-    order, place = suffix_array(text, 2 * length)
+    order, place = suffix_array(text)
     size = len(text)
     letters, before = text[order - 1], place[order - 1]  # the transform, and the step from a suffix to the one a symbol longer
+    # Neighbours with the same letter before them stay neighbours after the step, so runs of a letter are moved as one.
+    begins = np.concatenate(([True], letters[1:] != letters[:-1]))
+    run = np.cumsum(begins) - 1
+    run_low = np.flatnonzero(begins)
+    run_high = np.concatenate((run_low[1:], [size])) - 1
     prefix = np.full(size + 1, -1, np.int32)
     prefix[[0, size]] = 0
     low, high = np.array([0]), np.array([size - 1])
     for value in range(length):
         if not len(low):
             break
-        sizes = high - low + 1
+        sizes = run[high] - run[low] + 1
         interval = np.repeat(np.arange(len(low)), sizes)
-        rows = np.arange(len(interval)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low, sizes)
-        by, pair = sorted_pairs(interval, letters[rows])
+        runs = np.arange(len(interval)) + np.repeat(run[low] - np.cumsum(sizes) + sizes, sizes)
+        first, last = np.maximum(run_low[runs], low[interval]), np.minimum(run_high[runs], high[interval])
+        by, pair = sorted_pairs(interval, letters[first])
         start = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
-        to = before[rows[by]]
-        low, high = np.minimum.reduceat(to, start), np.maximum.reduceat(to, start)
+        low, high = np.minimum.reduceat(before[first[by]], start), np.maximum.reduceat(before[last[by]], start)
         new = prefix[high + 1] < 0
         low, high = low[new], high[new]
         prefix[high + 1] = value
@@ -161,11 +173,11 @@ def _fingerprints(texts: DataFrame, length: int, window: int) -> DataFrame:
                         columns.append(fragments_of(data, length, window))
                         keys.append(np.full(len(columns[-1][0]), key))
                 if keys:
-                    first, starts, prints = (np.concatenate(c) for c in zip(*columns, strict=True))
-                    packed = (first << 16) | starts
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(packed), pa.array(prints.view(np.int64))], ["key", "place", "print"])
+                    first, starts, prints, contents = (np.concatenate(c) for c in zip(*columns, strict=True))
+                    values = np.concatenate(keys), (first << 16) | starts, prints.view(np.int64), contents.view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["key", "place", "print", "content"])
 
-    return texts.select("key", "text").mapInArrow(run, "key long, place long, print long")
+    return texts.select("key", "text").mapInArrow(run, "key long, place long, print long, content long")
 
 
 def _cut(texts: DataFrame, length: int) -> DataFrame:
@@ -208,16 +220,9 @@ def _compare(fragments: DataFrame, length: int) -> DataFrame:
 
         held, size = [], 0
         for _, group in itertools.groupby(rows(), key=lambda row: row[0]):
-            # Every start of a fragment that is there twice is repeated; one of them stands for all.
-            places: dict[bytes, list[tuple]] = {}
             for row in group:
-                places.setdefault(row[3], []).append(row)
-            twice = [(row[1], row[2], len(found) - length + 1) for found, equal in places.items() if len(equal) > 1 for row in equal]
-            if twice:
-                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*twice, strict=True)], names)
-            if len(places) > 1:
-                held += [equal[0] for equal in places.values()]
-                size += sum(map(len, places))
+                held.append(row)
+                size += len(row[3])
             if size > TRANSFORM_BYTES:
                 yield settle(held)
                 held, size = [], 0
@@ -233,7 +238,7 @@ def _compare_hashes(fragments: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for key, first, found in zip(*(batch.column(c).to_pylist() for c in ("key", "first", "bytes")), strict=True):
                 data = np.frombuffer(found, np.uint8)
-                x, y = (window_hashes(data, length, seed).view(np.int64) for seed in (_BASE, 0xD6E8FEB86659FD93))
+                x, y = (window_hashes(data, length, seed).view(np.int64) for seed in (_BASE, _CONTENT_BASE))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), key)), pa.array(first + np.arange(len(x))), pa.array(x), pa.array(y)], ["key", "first", "x", "y"])
 
     strings = fragments.select("key", "first", "bytes").mapInArrow(run, "key long, first long, x long, y long")
@@ -260,12 +265,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, window: int = WINDOW,
     prints = stored(_fingerprints(texts, length, window), "prints")
     place = F.xxhash64("key", "place")
     # Copies of a whole text are told apart from passages; they need no comparing.
-    shared = prints.groupBy("print").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high")
-    known = shared.select("print", (F.col("n") > group_fragments).alias("many"))
-    found = prints.join(known, "print").groupBy("key").agg(F.collect_set(F.struct("place", "print", "many")).alias("found"))
+    in_two_places = F.min(place) < F.max(place)
+    shared = stored(prints.join(prints.groupBy("print").agg(in_two_places.alias("shared")).where("shared").select("print"), "print"), "shared")
+    contents = shared.groupBy("print", "content").agg(in_two_places.alias("twice"), F.min(F.struct("key", "place")).alias("at"))
+    # Every start of a fragment that is there twice is repeated; one of them stands for all.
+    twice = shared.join(contents.where("twice").select("print", "content"), ["print", "content"], "left_semi")
+    whole_runs = twice.select("key", F.shiftright("place", 16).alias("first"), F.col("place").bitwiseAND(0xFFFF).alias("starts")).distinct()
+    varied = contents.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print", (F.col("n") > group_fragments).alias("many"))
+    found = contents.join(varied, "print").groupBy("at.key").agg(F.collect_list(F.struct("at.place", "print", "many")).alias("found"))
     distinct = texts.groupBy("key").agg(F.first("text").alias("text"))
     fragments = stored(_cut(distinct.join(found, "key"), length), "fragments")
-    repeats = _compare(fragments.where("NOT many"), length).unionByName(_compare_hashes(fragments.where("many"), length))
+    compared = _compare(fragments.where("NOT many"), length).unionByName(_compare_hashes(fragments.where("many"), length))
+    repeats = compared.unionByName(whole_runs)
     runs = repeats.groupBy("key").agg(F.collect_list(F.struct("first", "starts")).alias("runs"))
     copies = texts.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("copied")).where("copied")
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
