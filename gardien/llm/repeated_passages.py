@@ -266,12 +266,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, window: int = WINDOW,
     place = F.xxhash64("key", "place")
     # Copies of a whole text are told apart from passages; they need no comparing.
     in_two_places = F.min(place) < F.max(place)
-    shared = stored(prints.join(prints.groupBy("print").agg(in_two_places.alias("shared")).where("shared").select("print"), "print"), "shared")
-    contents = shared.groupBy("print", "content").agg(in_two_places.alias("twice"), F.min(F.struct("key", "place")).alias("at"))
+    # What the joins look up is written first: Spark splits the rows of a frequent passage only if the other side is a plain table.
+    known = stored(prints.groupBy("print").agg(in_two_places.alias("shared")).where("shared").select("print"), "known")
+    shared = stored(prints.join(known, "print"), "shared")
+    contents = stored(
+        shared.groupBy("print", "content").agg(in_two_places.alias("twice"), F.min(F.struct("key", "place")).alias("at")), "contents")
     # Every start of a fragment that is there twice is repeated; one of them stands for all.
     twice = shared.join(contents.where("twice").select("print", "content"), ["print", "content"], "left_semi")
     whole_runs = twice.select("key", F.shiftright("place", 16).alias("first"), F.col("place").bitwiseAND(0xFFFF).alias("starts")).distinct()
-    varied = contents.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print", (F.col("n") > group_fragments).alias("many"))
+    sizes = contents.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    varied = stored(sizes.select("print", (F.col("n") > group_fragments).alias("many")), "varied")
     found = contents.join(varied, "print").groupBy("at.key").agg(F.collect_list(F.struct("at.place", "print", "many")).alias("found"))
     distinct = texts.groupBy("key").agg(F.first("text").alias("text"))
     fragments = stored(_cut(distinct.join(found, "key"), length), "fragments")
