@@ -88,7 +88,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Outcomes and every changed table are derived from the same judged rows; reading
     them back instead of recomputing the joins also cuts the lineage a lost executor
-    would have to replay.
+    would have to replay. Callers leave out the bearer tokens of requests, so that none is
+    stored there.
     """
     path = new_run_dir(df.sparkSession, "judged")
     df.write.parquet(path)
@@ -243,7 +244,7 @@ def process_logouts(db: Tables, logouts: DataFrame, as_of=None) -> CommandResult
         F.when(is_blank("token"), F.lit("missing_token"))
         .when(F.col("_session_id").isNull() | (F.col("seq") != F.col("_winner")), F.lit("invalid_token"))
         .otherwise(F.lit("logged_out")),
-    ))
+    ).drop("token"))
     outcomes = judged.select(
         "seq", "outcome", F.when(F.col("outcome") == "logged_out", F.col("_uid")).alias("utilisateur_id"),
     )
@@ -283,7 +284,7 @@ def update_users(db: Tables, updates: DataFrame, as_of=None) -> CommandResult:
               | F.coalesce(trimmed_length("prenom") > 100, F.lit(False)), F.lit("constraint_violation"))
         .otherwise(F.lit("updated")),
     )
-    judged = materialize(judged)
+    judged = materialize(judged.drop("token"))
     ok = F.col("outcome") == "updated"
     outcomes = judged.select(
         "seq", "outcome", "target_id",
@@ -331,7 +332,7 @@ def delete_users(db: Tables, deletes: DataFrame, as_of=None) -> CommandResult:
         .when(F.col("seq") == F.col("_winner"), F.lit("deleted"))
         .otherwise(F.lit("not_found")),
     )
-    judged = materialize(judged)
+    judged = materialize(judged.drop("token"))
     outcomes = judged.select(
         "seq", "outcome", "target_id", F.when(F.col("outcome") == "deleted", F.col("_email")).alias("email"),
     )
