@@ -6,6 +6,11 @@ stretches. Where all lines of a leaf agree in most stretches, the leaf is one te
 the stretches that vary are fields; otherwise each line is its own template. Templates
 that recur in many different texts are boilerplate, and their lines are dropped.
 
+The longer the constant part of a template, the less likely it recurs by chance, and the
+fewer texts are needed: down to two for long passages. Near copies of a text share all its
+lines, so below the full number of texts only unrelated ones count. They are told apart by
+sketches of their word triples.
+
 A leaf is summed up by the smallest and largest hash of each stretch, which combines in
 any order, so the most common line of the corpus costs no task more than a row per task.
 """
@@ -16,9 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gardien.functions.graph import connected_components
 from gardien.llm.batches import text_slices
 from gardien.llm.shingles import Words, mix
 from gardien.session import ensure_checkpoint_dir
@@ -28,6 +34,11 @@ STRETCHES = 8
 # Share of a leaf's stretches that must be constant for the leaf to be a template.
 MIN_CONSTANT = 0.6
 MIN_TEXTS = 10
+# Up to so many constant words a template needs the full number of texts; twice the words, half the texts.
+SHORT_WORDS = 10
+# Parts of a text's sketch, and the share of equal ones from which two texts are related.
+SKETCH = 64
+RELATED = 0.25
 
 _FIELD = np.uint64(0x2A)
 _STRETCH_COLUMNS = [f"s{i}" for i in range(STRETCHES)]
@@ -37,12 +48,15 @@ def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
     """Place every line with a word in the tree.
 
     ``row`` and ``line`` say where the line stands; ``leaf`` identifies its leaf and
-    ``s0`` to ``s7`` the stretches below it, 0 beyond ``stretches``.
+    ``s0`` to ``s7`` the stretches below it, 0 beyond ``stretches``. ``plain`` packs how
+    many words without digits each stretch has, up to 127, in seven bits each, and above
+    them the number among the leading tokens.
     """
     words = Words(texts)
     tokens = words.hashes()
     digits = np.concatenate(([0], np.cumsum((words.data >= 48) & (words.data < 58))))
-    tokens[digits[words.stops] > digits[words.starts]] = _FIELD
+    variable = digits[words.stops] > digits[words.starts]
+    tokens[variable] = _FIELD
     newlines = np.flatnonzero(words.data == 10)
     row = np.searchsorted(words.ends, words.starts, side="right")
     line = np.searchsorted(newlines, words.starts) - np.searchsorted(newlines, words.begins)[row]
@@ -64,11 +78,32 @@ def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
     if len(cell):
         begin = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
         values[cell[begin]] = np.add.reduceat(mix(tokens[below] ^ mix(place[below].astype(np.uint64))), begin)
+    plain = np.bincount(cell[~variable[below]], minlength=len(values)).clip(max=127).reshape(-1, STRETCHES) << (7 * np.arange(STRETCHES))
+    leading = np.bincount(np.repeat(np.arange(len(first)), size)[~below & ~variable], minlength=len(first))
     values = (values >> np.uint64(33)).astype(np.int32).reshape(-1, STRETCHES)
     found = {"row": row[first], "line": line[first].astype(np.int32), "leaf": leaf.view(np.int64), "stretches": stretches.astype(np.int32)}
+    found["plain"] = plain.sum(axis=1) + (leading << (7 * STRETCHES))
     return found | {name: values[:, i] for i, name in enumerate(_STRETCH_COLUMNS)}
 
 
+def sketches(texts: pa.Array) -> pa.Array:
+    """For each text the smallest hash of its word triples in each of ``SKETCH`` parts of the hash range."""
+    words = Words(texts)
+    tokens = words.hashes()
+    if len(tokens) > 2:
+        tokens[:-2] = mix(tokens[:-2] + mix(tokens[1:-1] + mix(tokens[2:])))
+    row = np.searchsorted(words.ends, words.starts, side="right")
+    inside = np.arange(len(tokens)) < np.cumsum(words.counts)[row] - 2
+    tokens, row = tokens[inside], row[inside]
+    part = (tokens & np.uint64(SKETCH - 1)).astype(np.int64)
+    least = np.full(len(texts) * SKETCH, 1 << 24, np.int64)
+    np.minimum.at(least, row * SKETCH + part, (tokens >> np.uint64(40)).astype(np.int64))
+    values = (least.reshape(-1, SKETCH) * SKETCH + np.arange(SKETCH)).astype(np.int64)
+    full = least.reshape(-1, SKETCH) < 1 << 24
+    offsets = np.concatenate(([0], np.cumsum(full.sum(axis=1)))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array((values[full] - (1 << 29)).astype(np.int32)))
+
+
 def _text_key() -> list:
     """Two independent hashes that stand for a whole text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -76,38 +111,80 @@ def _text_key() -> list:
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
+    """The lines of all texts, and for each text a row of line -1 with its ``sketch``."""
     numbers = ["line", "stretches", *_STRETCH_COLUMNS]
+    kinds = ", ".join(f"{name} int" for name in numbers)
+    names = ["a", "b", "leaf", "plain", *numbers, "sketch"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 found = parse_lines(part.column("text"))
                 row = pa.array(found["row"])
-                columns = [part.column("a").take(row), part.column("b").take(row), pa.array(found["leaf"])]
+                columns = [part.column("a").take(row), part.column("b").take(row), pa.array(found["leaf"]), pa.array(found["plain"])]
                 columns += [pa.array(found[name]) for name in numbers]
-                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "leaf", *numbers])
+                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(row), pa.list_(pa.int32()))], names)
+                size = part.num_rows
+                none = [pa.array(np.zeros(size, np.int64))] * 2 + [pa.array(np.full(size, -1, np.int32))] + [pa.array(np.zeros(size, np.int32))] * (len(numbers) - 1)
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), *none, sketches(part.column("text"))], names)
+
+    return docs.select(F.col("text").cast("string"), *_text_key()).mapInArrow(run, f"a long, b long, leaf long, plain long, {kinds}, sketch array<int>")
 
-    kinds = ", ".join(f"{name} int" for name in numbers)
-    return docs.select(F.col("text").cast("string"), *_text_key()).mapInArrow(run, f"a long, b long, leaf long, {kinds}")
+
+def _needed(words: Column, min_texts: int) -> Column:
+    """The number of texts in which a template with so many constant words is boilerplate."""
+    return F.greatest(F.lit(2), F.least(F.lit(min_texts), F.ceil(F.lit(min_texts * SHORT_WORDS) / F.greatest(words, F.lit(1)))))
+
+
+def _in_unrelated_texts(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The templates of ``members`` (``template``, ``needed``, ``a``) that enough unrelated texts share.
+
+    Each template has few members, so all their pairs are compared.
+    """
+    one, other = members.select("template", F.col("a").alias("u")), members.select("template", F.col("a").alias("v"))
+    pairs = one.join(other, "template").where("u > v").select("u", "v").distinct()
+    for end in ("u", "v"):
+        pairs = pairs.join(sketched.select(F.col("a").alias(end), F.col("sketch").alias(f"of_{end}")), end)
+    equal, most = F.size(F.array_intersect("of_u", "of_v")), F.greatest(F.size("of_u"), F.size("of_v"))
+    groups = connected_components(pairs.where(equal >= RELATED * most).select("u", "v"))
+    grouped = members.join(groups.withColumnRenamed("node", "a"), "a", "left")
+    unrelated = grouped.groupBy("template", "needed").agg(F.count_distinct(F.coalesce("component", "a")).alias("texts"))
+    return unrelated.where("texts >= needed").select("template")
 
 
 def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Lines of templates found in ``min_texts`` or more different texts: text key (``a``, ``b``) and ``lines``."""
+    """Lines of recurring templates: text key (``a``, ``b``) and ``lines``.
+
+    A template recurs if ``min_texts`` different texts have it, or if fewer unrelated ones
+    do and its constant part is long.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     # Copies of a text say nothing about its lines; each distinct text counts once.
-    lines = _parsed(docs).dropDuplicates(["a", "b", "line"]).checkpoint(eager=True)
+    parsed = _parsed(docs).dropDuplicates(["a", "b", "line"]).checkpoint(eager=True)
+    lines, sketched = parsed.where("line >= 0").drop("sketch"), parsed.where("line < 0").select("a", "sketch")
     extremes = [f(c).alias(f"{n}_{c}") for c in _STRETCH_COLUMNS for n, f in (("min", F.min), ("max", F.max))]
-    leaves = lines.groupBy("leaf").agg(F.first("stretches").alias("stretches"), F.min("a").alias("low"), F.max("a").alias("high"), *extremes)
+    leaves = lines.groupBy("leaf").agg(
+        F.first("stretches").alias("stretches"), F.first("plain").alias("plain"), F.min("a").alias("low"), F.max("a").alias("high"), *extremes,
+    )
+    plain = [F.shiftright("plain", 7 * i).bitwiseAND(127) for i in range(STRETCHES)]
+    leading = F.shiftright("plain", 7 * STRETCHES)
     varying = sum(F.when(F.col(f"min_{c}") != F.col(f"max_{c}"), 1).otherwise(0) for c in _STRETCH_COLUMNS)
+    constant = sum((F.when(F.col(f"min_{c}") == F.col(f"max_{c}"), n).otherwise(0) for c, n in zip(_STRETCH_COLUMNS, plain, strict=True)), leading)
     general = leaves.where("low < high").withColumn("varying", varying).where(
         (F.col("varying") > 0) & (F.col("varying") <= (1 - MIN_CONSTANT) * F.col("stretches")),
-    ).select("leaf", F.lit(True).alias("general"))
+    ).select("leaf", constant.alias("constant"))
     own = F.xxhash64("leaf", *_STRETCH_COLUMNS)
     named = lines.join(general, "leaf", "left").select(
-        "a", "b", "line", F.when(F.col("general"), F.col("leaf")).otherwise(own).alias("template"),
+        "a", "b", "line", F.when(F.col("constant").isNotNull(), F.col("leaf")).otherwise(own).alias("template"),
+        F.coalesce("constant", sum(plain, leading)).alias("words"),
     )
-    often = named.groupBy("template", "a", "b").agg(F.lit(1)).groupBy("template").count().where(F.col("count") >= min_texts)
-    return named.join(often.select("template"), "template", "left_semi").groupBy("a", "b").agg(F.collect_set("line").alias("lines"))
+    counted = named.groupBy("template", "a", "b").agg(F.first("words").alias("words")).groupBy("template").agg(
+        F.count(F.lit(1)).alias("texts"), _needed(F.first("words"), min_texts).alias("needed"),
+    ).where("texts >= needed").checkpoint(eager=True)
+    few = counted.where(F.col("texts") < min_texts).select("template", "needed")
+    members = named.join(few, "template").select("template", "needed", "a").distinct().checkpoint(eager=True)
+    often = counted.where(F.col("texts") >= min_texts).select("template").unionByName(_in_unrelated_texts(members, sketched))
+    return named.join(often, "template", "left_semi").groupBy("a", "b").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:

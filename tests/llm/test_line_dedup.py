@@ -71,6 +71,28 @@ def test_equals_brute_force(spark):
     assert all("license" not in r.text and "edited" not in r.text for r in got)
 
 
+def test_long_passages_recur_in_fewer_texts(spark):
+    """Texts made up for the test: unrelated ones that share a passage, and near copies."""
+    rng = random.Random(8)
+
+    def prose(count):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(count))
+
+    passage, middle, short = prose(60), prose(25), prose(8)
+    pages = [[prose(70), prose(90), prose(80)] for _ in range(5)]
+    original = [prose(70), prose(60), prose(90), prose(80)]
+    texts = ["\n".join([pages[i][0], passage, *pages[i][1:]]) for i in range(2)]
+    texts += ["\n".join([*pages[i], middle, short]) for i in range(2, 5)]
+    texts += ["\n".join([*original, prose(5)]) for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert [got[i].text for i in range(2)] == ["\n".join(pages[i]) for i in range(2)]
+    assert [got[i].n_dropped for i in range(2, 9)] == [0] * 7
+    more = spark.createDataFrame([(9, "\n".join([prose(90), middle]))], "doc_id long, text string")
+    got = {r.doc_id: r.n_dropped for r in line_dedup.drop_recurring_lines(docs.union(more)).collect()}
+    assert got == {0: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: 0, 6: 0, 7: 0, 8: 0, 9: 1}
+
+
 def test_folder_and_empty_table(spark, data_root):
     rows = line_dedup.without_boilerplate(spark, str(data_root / "sf0.01")).collect()
     assert len(rows) == 1000
