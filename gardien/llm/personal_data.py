@@ -36,7 +36,8 @@ TERM = r"(?<!\p{L})\p{L}{4,40}+(?!\p{L})"
 KINDS = [*PATTERNS, "term"]
 
 KEY = ["a", "b"]
-MIN_DOCUMENTS = 3
+# Most identifiers stand in a single text, where they need protection as much as elsewhere.
+MIN_DOCUMENTS = 1
 MIN_DISCLOSURE = 0.9
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 

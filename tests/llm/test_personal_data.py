@@ -73,6 +73,17 @@ def test_terms_that_give_an_identifier_away(spark):
     assert clean[201] is None
 
 
+def terms_of_made_up_text(spark, text):
+    """Disclosing terms of one made-up text among texts of common words."""
+    rows = [(i, f"You may write or call the office of our firm in week {i}") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (60, text)], "doc_id long, text string")
+    return {r.term for r in personal_data.disclosing_terms(docs).collect()}
+
+
+def test_identifier_in_a_single_text(spark):
+    assert terms_of_made_up_text(spark, "You may call Quillon, q7@mail.example, in week 7") == {"quillon"}
+
+
 def test_folder_and_empty_table(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
