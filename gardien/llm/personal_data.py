@@ -97,6 +97,18 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _blanked(text: Column) -> Column:
+    """The text with blanks in place of its direct identifiers, so that their parts are no terms; places stay."""
+    def step(state: Column, span: Column) -> Column:
+        start = F.greatest(state["at"], span["start"])
+        before = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(
+            F.concat(state["text"], before, F.repeat(F.lit(" "), span["end"] - start)).alias("text"), F.greatest(state["at"], span["end"]).alias("at"),
+        )
+
+    return F.aggregate(base_spans(text), F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
@@ -112,16 +124,16 @@ def _disclosure(texts: DataFrame, min_documents: int, min_disclosure: float) ->
     # Only words on the same line as an identifier can reveal it.
     identified = texts.where(F.size(base_spans(F.col("text"))) > 0).dropDuplicates(KEY)
     lines = identified.select(*KEY, F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike("[0-9@]"))
-    on_line = lines.select(*KEY, _terms(F.col("line")).alias("terms"), F.explode(base_spans(F.col("line"))).alias("span")).select(
+    on_line = lines.select(*KEY, _terms(_blanked(F.col("line"))).alias("terms"), F.explode(base_spans(F.col("line"))).alias("span")).select(
         *KEY, "terms", F.col("span.value").alias("identifier"),
     )
-    together = on_line.select(*KEY, "identifier", F.explode("terms").alias("term")).where(~F.contains(F.lower("identifier"), F.col("term"))).distinct()
+    together = on_line.select(*KEY, "identifier", F.explode("terms").alias("term")).distinct()
     pairs = together.groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_documents)
     identifiers = on_line.select(*KEY, "identifier").distinct().groupBy("identifier").agg(F.count(F.lit(1)).alias("with_identifier"))
     # A term beside many identifiers reveals none of them; it need not be looked up in all texts.
     beside = together.select(*KEY, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("at_least"))
     pairs = pairs.join(identifiers, "identifier").join(beside, "term").where(disclosure("at_least") >= min_disclosure).checkpoint(eager=True)
-    words = texts.select(*KEY, F.explode(_terms(F.col("text"))).alias("term"))
+    words = texts.select(*KEY, F.explode(_terms(_blanked(F.col("text")))).alias("term"))
     holders = words.join(broadcast_bounded(pairs.select("term").distinct()), "term").distinct().checkpoint(eager=True)
     seen = holders.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     terms = pairs.join(seen, "term").groupBy("term").agg(F.max(disclosure("with_term")).alias("disclosure"), F.max("both").alias("documents"))
@@ -157,7 +169,7 @@ def find_personal_data(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_
     terms, holders = _disclosure(texts, min_documents, min_disclosure)
     telling = holders.join(terms.select("term"), "term", "left_semi")
     held = telling.groupBy(*KEY).agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
-    marked = texts.join(held, KEY).dropDuplicates(KEY).select(*KEY, _matches(F.col("text"), F.col("pattern"), len(PATTERNS)).alias("more"))
+    marked = texts.join(held, KEY).dropDuplicates(KEY).select(*KEY, _matches(_blanked(F.col("text")), F.col("pattern"), len(PATTERNS)).alias("more"))
     rows = texts.select("doc_id", *KEY, base_spans(F.col("text")).alias("base"))
     return rows.join(marked, KEY, "left").select(
         "doc_id", *KEY, "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more"))).alias("spans"),

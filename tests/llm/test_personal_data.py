@@ -84,6 +84,14 @@ def test_identifier_in_a_single_text(spark):
     assert terms_of_made_up_text(spark, "You may call Quillon, q7@mail.example, in week 7") == {"quillon"}
 
 
+def test_name_that_is_part_of_the_address(spark):
+    text = "You may write Anna Svensson <anna.svensson@mail.example> in week 7"
+    assert terms_of_made_up_text(spark, text) == {"anna", "svensson"}
+    docs = spark.createDataFrame([(i, "You may write in week 7") for i in range(60)] + [(60, text)], "doc_id long, text string")
+    clean = personal_data.sanitise(docs).where("doc_id = 60").first().text
+    assert clean == "You may write [TERM] [TERM] <[EMAIL]> in week 7"
+
+
 def test_folder_and_empty_table(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
