@@ -36,6 +36,8 @@ TERM = r"(?<!\p{L})\p{L}{4,40}+(?!\p{L})"
 KINDS = [*PATTERNS, "term"]
 
 KEY = ["a", "b"]
+# Characters on either side of an identifier in which a word counts as beside it: an address block or a signature.
+WINDOW = 200
 # Most identifiers stand in a single text, where they need protection as much as elsewhere.
 MIN_DOCUMENTS = 1
 MIN_DISCLOSURE = 0.9
@@ -121,18 +123,21 @@ def _disclosure(texts: DataFrame, min_documents: int, min_disclosure: float) ->
         shared = F.log2(total * F.col("both") / (F.col("with_identifier") * F.col(with_term)))
         return shared / F.log2(total / F.col("with_identifier"))
 
-    # Only words on the same line as an identifier can reveal it.
-    identified = texts.where(F.size(base_spans(F.col("text"))) > 0).dropDuplicates(KEY)
-    lines = identified.select(*KEY, F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike("[0-9@]"))
-    on_line = lines.select(*KEY, _terms(_blanked(F.col("line"))).alias("terms"), F.explode(base_spans(F.col("line"))).alias("span")).select(
-        *KEY, "terms", F.col("span.value").alias("identifier"),
-    )
-    together = on_line.select(*KEY, "identifier", F.explode("terms").alias("term")).distinct()
+    def around(span: Column) -> Column:
+        """Terms beside the identifier, on its line or another; words cut by the window's edges do not count."""
+        start = F.greatest(span["start"] + 1 - WINDOW, F.lit(0))
+        window = F.substring(F.col("padded"), start + 1, span["end"] + 1 + WINDOW - start)
+        return F.struct(span["value"].alias("identifier"), _terms(F.regexp_replace(window, r"^\p{L}++|(?<!\p{L})\p{L}++$", "")).alias("terms"))
+
+    spans, padded = base_spans(F.col("text")), F.concat(F.lit(" "), _blanked(F.col("text")), F.lit(" "))
+    identified = texts.where(F.size(spans) > 0).select(*KEY, spans.alias("spans"), padded.alias("padded")).dropDuplicates(KEY)
+    beside = identified.select(*KEY, F.explode(F.transform("spans", around)).alias("found")).select(*KEY, "found.*").checkpoint(eager=True)
+    together = beside.select(*KEY, "identifier", F.explode("terms").alias("term")).distinct()
     pairs = together.groupBy("identifier", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_documents)
-    identifiers = on_line.select(*KEY, "identifier").distinct().groupBy("identifier").agg(F.count(F.lit(1)).alias("with_identifier"))
+    identifiers = beside.select(*KEY, "identifier").distinct().groupBy("identifier").agg(F.count(F.lit(1)).alias("with_identifier"))
     # A term beside many identifiers reveals none of them; it need not be looked up in all texts.
-    beside = together.select(*KEY, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("at_least"))
-    pairs = pairs.join(identifiers, "identifier").join(beside, "term").where(disclosure("at_least") >= min_disclosure).checkpoint(eager=True)
+    bound = together.select(*KEY, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("at_least"))
+    pairs = pairs.join(identifiers, "identifier").join(bound, "term").where(disclosure("at_least") >= min_disclosure).checkpoint(eager=True)
     words = texts.select(*KEY, F.explode(_terms(_blanked(F.col("text")))).alias("term"))
     holders = words.join(broadcast_bounded(pairs.select("term").distinct()), "term").distinct().checkpoint(eager=True)
     seen = holders.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
@@ -143,7 +148,7 @@ def _disclosure(texts: DataFrame, min_documents: int, min_disclosure: float) ->
 def disclosing_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """Terms that reveal an identifier: ``term``, ``disclosure`` and the number of ``documents`` with both.
 
-    A term counts if it stands on a line with the identifier in ``min_documents`` different texts.
+    A term counts if it stands beside the identifier, on any line, in ``min_documents`` different texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     return _disclosure(_keyed(docs), min_documents, min_disclosure)[0]

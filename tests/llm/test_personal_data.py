@@ -60,6 +60,7 @@ def made_up_corpus(spark):
     """Letters of one made-up person in several texts, among texts about the weather."""
     rows = [(i, f"Letter {i}\nPlease write to Quillon at q.x{0}@mail.example about the weather") for i in range(5)]
     rows += [(100 + i, f"about the weather in week {i}, please write") for i in range(40)]
+    rows += [(300 + i, f"Letter {i} to read at home") for i in range(40)]
     rows += [(200, "Only QUILLON knows the weather"), (201, None)]
     return spark.createDataFrame(rows, "doc_id long, text string")
 
@@ -92,6 +93,11 @@ def test_name_that_is_part_of_the_address(spark):
     assert clean == "You may write [TERM] [TERM] <[EMAIL]> in week 7"
 
 
+def test_name_on_another_line(spark):
+    text = "Quillon\nweek 7\n\nq7@mail.example\nyou may call\nBrambley" + " or call" * 40 + " Farley"
+    assert terms_of_made_up_text(spark, text) == {"quillon", "brambley"}
+
+
 def test_folder_and_empty_table(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
