@@ -32,7 +32,7 @@ PATTERNS = {
 }
 # What a text must contain for a pattern to be worth trying.
 _NEEDED = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-TERM = r"(?<!\p{L})\p{L}{4,40}+(?!\p{L})"
+TERM = r"\p{L}++"
 KINDS = [*PATTERNS, "term"]
 
 KEY = ["a", "b"]

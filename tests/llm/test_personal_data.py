@@ -98,6 +98,10 @@ def test_name_on_another_line(spark):
     assert terms_of_made_up_text(spark, text) == {"quillon", "brambley"}
 
 
+def test_short_names(spark):
+    assert terms_of_made_up_text(spark, "You may call Kim Wu or 李娜 in week 7: q7@mail.example") == {"kim", "wu", "李娜"}
+
+
 def test_folder_and_empty_table(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
