@@ -41,6 +41,8 @@ WINDOW = 200
 # Most identifiers stand in a single text, where they need protection as much as elsewhere.
 MIN_DOCUMENTS = 1
 MIN_DISCLOSURE = 0.9
+# Most terms that are shipped whole to every task; more are joined by a shuffle.
+BROADCAST_TERMS = 500_000
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -137,9 +139,13 @@ def _disclosure(texts: DataFrame, min_documents: int, min_disclosure: float) ->
     identifiers = beside.select(*KEY, "identifier").distinct().groupBy("identifier").agg(F.count(F.lit(1)).alias("with_identifier"))
     # A term beside many identifiers reveals none of them; it need not be looked up in all texts.
     bound = together.select(*KEY, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("at_least"))
-    pairs = pairs.join(identifiers, "identifier").join(bound, "term").where(disclosure("at_least") >= min_disclosure).checkpoint(eager=True)
+    # Texts fall into 64 parts; a term is in at least as many texts as parts. This is counted before anything is shuffled.
+    part = F.expr("shiftleft(1L, cast(pmod(a, 64) AS int))").alias("part")
+    parts = texts.select(part, F.explode(_terms(_blanked(F.col("text")))).alias("term")).groupBy("term").agg(F.bit_count(F.bit_or("part")).alias("parts"))
+    pairs = pairs.join(identifiers, "identifier").join(bound, "term").where(disclosure("at_least") >= min_disclosure)
+    pairs = pairs.join(parts, "term").where(disclosure("parts") >= min_disclosure).checkpoint(eager=True)
     words = texts.select(*KEY, F.explode(_terms(_blanked(F.col("text")))).alias("term"))
-    holders = words.join(broadcast_bounded(pairs.select("term").distinct()), "term").distinct().checkpoint(eager=True)
+    holders = words.join(broadcast_bounded(pairs.select("term").distinct(), BROADCAST_TERMS), "term").distinct().checkpoint(eager=True)
     seen = holders.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     terms = pairs.join(seen, "term").groupBy("term").agg(F.max(disclosure("with_term")).alias("disclosure"), F.max("both").alias("documents"))
     return terms.where(F.col("disclosure") >= min_disclosure), holders
