@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gardien.functions.plan import drop_copies, only_ids
 from gardien.functions.text import nfc_equals
 from gardien.functions.time import as_of_date, ts_literal
-from gardien.sources.tables import AUDIT_DAY
+from gardien.sources.tables import AUDIT_DAY, DAILY_FAILURES, audit_day, in_days
 from gardien.schemas import (
     DEFAULT_HISTORY,
     MSG_DISABLED,
@@ -66,16 +66,25 @@ def login_history(db: Tables, k: int = DEFAULT_HISTORY, ids: DataFrame | None =
 def failed_logins_per_day(db: Tables, as_of=None) -> DataFrame:
     """Distinct failed attempts per date from midnight seven days before ``as_of``'s date on.
 
-    There is no upper bound; dates without failures are absent.
+    There is no upper bound; dates without failures are absent. Days that the snapshot has
+    counted already are taken from its counts, without reading their audit rows.
     """
     start = F.date_sub(as_of_date(as_of), 7)
     logs = db["logs_connexion"].where(failed("succes") & (F.col("date_heure") >= start.cast("timestamp_ntz")))
     if AUDIT_DAY in logs.columns:
         # A snapshot's audit log is partitioned by day: skip the days before the window.
         logs = logs.where(F.col(AUDIT_DAY) >= start)
-    return logs.groupBy(F.to_date("date_heure").alias("jour")).agg(
-        F.count_distinct("id").alias("tentatives_echouees"),
-    )
+    if DAILY_FAILURES not in db:
+        return _failures_by_day(logs)
+    counted = db[DAILY_FAILURES].where(F.col("jour") >= start)
+    # One row per day of the calendar.
+    days = [row.jour for row in counted.select("jour").collect()]
+    fresh = _failures_by_day(logs.where(~in_days(audit_day(logs), days)))
+    return fresh.unionByName(counted.where("tentatives_echouees > 0"))
+
+
+def _failures_by_day(failures: DataFrame) -> DataFrame:
+    return failures.groupBy(F.to_date("date_heure").alias("jour")).agg(F.count_distinct("id").alias("tentatives_echouees"))
 
 
 def _outcome_counts(prefix: str = "") -> list[Column]:

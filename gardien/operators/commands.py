@@ -9,7 +9,7 @@ and a join, never with a window, so a hot key is pre-aggregated before it shuffl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ from gardien.operators.credentials import (
 from gardien.operators.sessions import valid_sessions
 from gardien.session import new_run_dir
 from gardien.sources.requests import PARSED_REQUESTS_SQL
+from gardien.sources.tables import Days, audit_day, in_days
 from gardien.schemas import (
     DEFAULT_ROLE,
     MSG_DISABLED,
@@ -45,18 +46,24 @@ class CommandResult:
     """Outcome rows of a batch, the tables it rewrote and the rows it appended.
 
     ``tables`` are whole new versions; ``appended`` holds only the new rows of tables
-    that the batch extends without changing existing rows. :meth:`table` gives the
-    full new version of either kind.
+    that the batch extends without changing existing rows. ``audit_days`` names the days of the audit
+    log in which rows changed and holds all rows of these days. :meth:`table` gives the
+    full new version of any kind.
     """
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
     base: Mapping[str, DataFrame] = field(default_factory=dict)
+    audit_days: tuple[Days, DataFrame] | None = None
 
     def table(self, name: str) -> DataFrame:
         if name in self.tables:
             return self.tables[name]
+        if name == "logs_connexion" and self.audit_days:
+            days, rows = self.audit_days
+            logs = self.base[name]
+            return _conform(logs.where(~in_days(audit_day(logs), days)), name).unionByName(_conform(rows, name))
         if name in self.appended:
             return _conform(self.base[name], name).unionByName(self.appended[name])
         return self.base[name]
@@ -337,9 +344,10 @@ def delete_users(db: Tables, deletes: DataFrame, as_of=None) -> CommandResult:
         "seq", "outcome", "target_id", F.when(F.col("outcome") == "deleted", F.col("_email")).alias("email"),
     )
     gone = judged.where(F.col("outcome") == "deleted").select(F.col("target_id").alias("id"))
-    cascaded = cascade_delete(db, "utilisateurs", gone)
-    cascaded["logs_connexion"] = detach_audit_rows(db["logs_connexion"], gone)
-    return CommandResult(outcomes, cascaded, base=db)
+    return CommandResult(
+        outcomes, cascade_delete(db, "utilisateurs", gone), base=db,
+        audit_days=changed_days(db["logs_connexion"], gone, "utilisateur_id", lambda logs: detach_audit_rows(logs, gone)),
+    )
 
 
 def cascade_delete(db: Tables, table: str, keys: DataFrame) -> dict[str, DataFrame]:
@@ -359,6 +367,17 @@ def cascade_delete(db: Tables, table: str, keys: DataFrame) -> dict[str, DataFra
     return {name: _conform(df, name) for name, df in out.items()}
 
 
+def changed_days(logs: DataFrame, keys: DataFrame, col: str, change: Callable[[DataFrame], DataFrame]) -> tuple[Days, DataFrame]:
+    """The days that hold audit rows whose ``col`` is among ``keys``, and the rows of these days after ``change``.
+
+    The days are found from two columns of the log; only theirs are then read whole. Their list
+    is as long as the calendar at most.
+    """
+    hit = logs.join(keys.toDF(col), col, "left_semi")
+    days = [row[0] for row in hit.select(audit_day(logs).alias("day")).distinct().collect()]
+    return days, change(logs.where(in_days(audit_day(logs), days)))
+
+
 def detach_audit_rows(logs: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Set ``utilisateur_id`` to NULL on the audit rows of deleted accounts; keep the rows."""
     gone = user_ids.select(F.col("id").alias("utilisateur_id")).distinct().withColumn("_gone", F.lit(True))

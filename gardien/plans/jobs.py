@@ -63,10 +63,12 @@ def _high_water(result: commands.CommandResult, drawn: int = 0) -> dict[str, int
     return marks
 
 
-def _apply(spark: SparkSession, base: str, job: str, result: commands.CommandResult, drawn: int = 0) -> DataFrame:
+def _apply(spark: SparkSession, base: str, job: str, result: commands.CommandResult, drawn: int = 0,
+           daily_failures: DataFrame | None = None) -> DataFrame:
     """Write what a job changed as a snapshot that lists every other table where it was before."""
     write_snapshot(spark, result.tables, new_run_dir(spark, job), appended=result.appended,
-                   inherited=dataset_paths(spark, base, SCHEMAS), high_water=_marks(spark, base, result, drawn))
+                   inherited=dataset_paths(spark, base, SCHEMAS), high_water=_marks(spark, base, result, drawn),
+                   audit_days=result.audit_days, daily_failures=daily_failures)
     return result.outcomes
 
 

@@ -41,12 +41,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", LONG), ("received_at", TS), ("method", STR), ("path", STR),
         ("authorization", STR), ("body", STR),
     ),
+    # Requests of the administration console, and the address each session was opened from.
+    "api_requests_gestion": _schema(
+        ("seq", LONG), ("received_at", TS), ("method", STR), ("path", STR),
+        ("authorization", STR), ("body", STR),
+    ),
+    "sessions_origine": _schema(("session_id", LONG), ("adresse_ip", STR), ("user_agent", STR)),
     "access_checks": _schema(("seq", LONG), ("utilisateur_id", LONG), ("ressource", STR), ("action", STR)),
     # Grants and assignments as an earlier snapshot held them.
     "role_permissions_avant": _schema(("role_id", LONG), ("permission_id", LONG)),
     "utilisateur_roles_avant": _schema(("utilisateur_id", LONG), ("role_id", LONG), ("date_assignation", TS)),
     "grant_names": _schema(("role_nom", STR), ("permission_nom", STR)),
 }
+# A later delivery of audit rows, to be merged into the log.
+SCHEMAS["logs_connexion_suite"] = SCHEMAS["logs_connexion"]
 
 # The seven tables that make up one snapshot of the identity store.
 CORE_TABLES = (
