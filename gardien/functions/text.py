@@ -90,3 +90,12 @@ def is_blank(col: Column | str) -> Column:
     """NULL or the empty string (white space alone is not blank)."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNull() | (c == F.lit(""))
+
+
+# Capitals that Spark lower-cases by context or to two characters, and their simple lower case.
+_SPECIAL_CASES = ("\u03a3\u0130", "\u03c3i")
+
+
+def simple_lower(col: Column | str) -> Column:
+    """Lower case character by character, so that the length stays and the neighbours do not matter."""
+    return F.lower(F.translate(col, *_SPECIAL_CASES))

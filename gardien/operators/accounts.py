@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gardien.functions.plan import active
+from gardien.functions.text import simple_lower
 from gardien.functions.time import ts_literal
 from gardien.operators import rbac
 from gardien.operators.audit import last_success
@@ -20,9 +21,6 @@ Tables = Mapping[str, DataFrame]
 # deeper pages rank all accounts with a range-partitioned sort instead.
 TOP_K_PAGE_LIMIT = 100_000
 
-# Capitals that Spark lower-cases by context or to two characters, and their simple lower case.
-_SPECIAL_CASES = ("\u03a3\u0130", "\u03c3i")
-
 
 def find_users_by_email(db: Tables, lookups: DataFrame) -> DataFrame:
     """Accounts whose email equals a looked-up email exactly; (seq, email) in, one row per match."""
@@ -159,7 +157,7 @@ def dormant_privileged_accounts(
 def email_case_collisions(db: Tables) -> DataFrame:
     """Groups of accounts whose emails are equal once lower-cased but spelled differently."""
     users = db["utilisateurs"].where(F.col("email").isNotNull()).select(
-        "id", "email", F.lower(F.translate("email", *_SPECIAL_CASES)).alias("email_lower"),
+        "id", "email", simple_lower("email").alias("email_lower"),
     )
     # Find the colliding groups from distinct spellings first, so arrays are only built
     # for the few groups that are reported, not for every account.

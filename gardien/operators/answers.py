@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gardien.functions.ids import global_positions
 from gardien.operators import rbac
 from gardien.operators.access import AUTHORIZE_REQUESTS_SQL, authorize_requests
-from gardien.operators.accounts import PAGE_SUMMARY_SQL, page_summary
+from gardien.operators.accounts import PAGE_SUMMARY_SQL, USER_DETAILS_SQL, page_summary, user_details
 from gardien.operators.audit import LOGIN_HISTORY_SQL, login_history
 from gardien.schemas import DEFAULT_HISTORY, SCHEMAS
 from gardien.sources.requests import PARSED_REQUESTS_SQL, commands_of_kind
@@ -35,6 +35,20 @@ def answer_profile_requests(db: Tables, commands: DataFrame, as_of=None) -> Data
     )
 
 
+def answer_get_requests(db: Tables, commands: DataFrame, as_of=None) -> DataFrame:
+    """Each get-user request with its decision and, if allowed, the asked account's details and roles.
+
+    ``found`` is false for a target that is no number or names no account. A refused caller learns nothing.
+    """
+    asked = commands_of_kind(commands, "get")
+    decided = _decided(db, commands, "get", as_of).select("seq", "decision", (F.col("decision") == "allowed").alias("_allowed"))
+    details = user_details(db, asked.join(decided.where("_allowed"), "seq", "left_semi"))
+    answer = [name for name in details.columns if name not in ("seq", "target_id")]
+    return asked.select("seq", "target_id").join(decided, "seq").join(details.select("seq", *answer), "seq", "left").select(
+        "seq", "decision", "target_id", *answer,
+    )
+
+
 def answer_permission_requests(db: Tables, commands: DataFrame, as_of=None) -> DataFrame:
     """Each permissions request with its decision and, if allowed, the target's sorted permissions.
 
@@ -96,6 +110,13 @@ SELECT d.seq, d.decision, n.* FROM d LEFT JOIN n ON n.id = d.utilisateur_id AND
 WHERE d.kind = 'profile'
 """
 
+ANSWER_GET_REQUESTS_SQL = f"""
+WITH d AS ({AUTHORIZE_REQUESTS_SQL}), c AS ({PARSED_REQUESTS_SQL}), n AS ({USER_DETAILS_SQL})
+SELECT d.seq, d.decision, c.target_id, n.* EXCLUDE (seq, target_id)
+FROM d JOIN c ON c.seq = d.seq LEFT JOIN n ON n.seq = d.seq AND d.decision = 'allowed'
+WHERE d.kind = 'get'
+"""
+
 ANSWER_PERMISSION_REQUESTS_SQL = f"""
 WITH d AS ({AUTHORIZE_REQUESTS_SQL}), c AS ({PARSED_REQUESTS_SQL}), p AS ({rbac.PERMISSION_DETAILS_SQL})
 SELECT d.seq, d.decision, c.target_id,

@@ -9,7 +9,7 @@ and a join, never with a window, so a hot key is pre-aggregated before it shuffl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -344,9 +344,11 @@ def delete_users(db: Tables, deletes: DataFrame, as_of=None) -> CommandResult:
         "seq", "outcome", "target_id", F.when(F.col("outcome") == "deleted", F.col("_email")).alias("email"),
     )
     gone = judged.where(F.col("outcome") == "deleted").select(F.col("target_id").alias("id"))
+    logs = db["logs_connexion"]
+    days = days_holding(logs, gone, "utilisateur_id")
     return CommandResult(
         outcomes, cascade_delete(db, "utilisateurs", gone), base=db,
-        audit_days=changed_days(db["logs_connexion"], gone, "utilisateur_id", lambda logs: detach_audit_rows(logs, gone)),
+        audit_days=(days, detach_audit_rows(logs.where(in_days(audit_day(logs), days)), gone)),
     )
 
 
@@ -367,15 +369,13 @@ def cascade_delete(db: Tables, table: str, keys: DataFrame) -> dict[str, DataFra
     return {name: _conform(df, name) for name, df in out.items()}
 
 
-def changed_days(logs: DataFrame, keys: DataFrame, col: str, change: Callable[[DataFrame], DataFrame]) -> tuple[Days, DataFrame]:
-    """The days that hold audit rows whose ``col`` is among ``keys``, and the rows of these days after ``change``.
+def days_holding(logs: DataFrame, keys: DataFrame, col: str) -> Days:
+    """The days that hold audit rows whose ``col`` is among ``keys``, found from two columns of the log.
 
-    The days are found from two columns of the log; only theirs are then read whole. Their list
-    is as long as the calendar at most.
+    Their list is as long as the calendar at most.
     """
     hit = logs.join(keys.toDF(col), col, "left_semi")
-    days = [row[0] for row in hit.select(audit_day(logs).alias("day")).distinct().collect()]
-    return days, change(logs.where(in_days(audit_day(logs), days)))
+    return [row.day for row in hit.select(audit_day(logs).alias("day")).distinct().collect()]
 
 
 def detach_audit_rows(logs: DataFrame, user_ids: DataFrame) -> DataFrame:

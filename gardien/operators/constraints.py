@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gardien.functions.text import email_is_valid, trimmed_length
@@ -62,6 +62,11 @@ def _exploded(df: DataFrame, rules: list[tuple[Column, Column, Column]]) -> Data
     return df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("v")).select("v.rule", "v.key")
 
 
+def _session(db: Tables) -> SparkSession:
+    """The session of the tables; a written snapshot holds other entries besides them."""
+    return next(df.sparkSession for df in db.values() if isinstance(df, DataFrame))
+
+
 def check_email_format(db: Tables) -> DataFrame:
     """Distinct account emails that break the declared format, with how many accounts hold each."""
     users = db["utilisateurs"].where(F.col("email").isNotNull() & ~email_is_valid("email"))
@@ -72,7 +77,7 @@ def check_email_format(db: Tables) -> DataFrame:
 
 def check_not_null(db: Tables) -> DataFrame:
     """Rows with a NULL in a required column, per (table, column, primary key)."""
-    spark = next(iter(db.values())).sparkSession
+    spark = _session(db)
     frames = []
     for table in CORE_TABLES:
         rules = [(F.col(c).isNull(), F.lit(f"not_null:{c}"), pk_text(table)) for c in NOT_NULL[table]]
@@ -83,7 +88,7 @@ def check_not_null(db: Tables) -> DataFrame:
 
 def check_max_length(db: Tables) -> DataFrame:
     """Text values over their declared length (trailing spaces forgiven), per primary key."""
-    spark = next(iter(db.values())).sparkSession
+    spark = _session(db)
     frames = []
     for table, limits in MAX_LENGTHS.items():
         rules = [
@@ -101,7 +106,7 @@ def _all_keys(table: str) -> list[tuple[str, ...]]:
 
 def check_unique(db: Tables) -> DataFrame:
     """Values of primary and unique keys held by more than one row; NULL keys are skipped."""
-    spark = next(iter(db.values())).sparkSession
+    spark = _session(db)
     frames = []
     for table in CORE_TABLES:
         for key in _all_keys(table):
@@ -122,7 +127,7 @@ def _orphan_flag(db: Tables, child: DataFrame, col: str, parent: str, parent_col
 
 def check_foreign_keys(db: Tables) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row."""
-    spark = next(iter(db.values())).sparkSession
+    spark = _session(db)
     frames = []
     for child, col, parent, parent_col in FOREIGN_KEYS:
         orphans = _orphan_flag(db, db[child], col, parent, parent_col)
@@ -141,7 +146,7 @@ def integrity_violations(db: Tables) -> DataFrame:
     in one pass over it, so the audit log is read once for all of them; keys and
     references add one aggregation or anti-join each.
     """
-    spark = next(iter(db.values())).sparkSession
+    spark = _session(db)
     frames = []
     for table in CORE_TABLES:
         rules = _row_rules(table)

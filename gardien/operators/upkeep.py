@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gardien.functions.plan import drop_copies
-from gardien.operators.commands import cascade_delete, materialize
+from gardien.functions.text import simple_lower
+from gardien.operators.audit import DELETED_ACCOUNT_TRACES_SQL, deleted_account_traces
+from gardien.operators.commands import CommandResult, cascade_delete, days_holding, materialize
 from gardien.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS
+from gardien.sources.tables import audit_day, in_days
 
 Tables = Mapping[str, DataFrame]
 
@@ -160,3 +163,112 @@ c AS (
 )
 SELECT "table", rows_read, rows_read - n AS duplicates, orphans, detached, n - orphans AS rows_written FROM c
 """
+
+
+# Erasure and merging of accounts ------------------------------------------------------
+
+def _loosely(email: str) -> Column:
+    """An email without outer spaces, in lower case."""
+    return simple_lower(F.trim(email))
+
+
+def erase_deleted_account_data(db: Tables) -> CommandResult:
+    """Erase the emails, addresses and agents of deleted accounts from the audit log.
+
+    A row without account is erased if its email is one that a deleted account left behind, or
+    one typed with other case or outer spaces, unless an existing account's email is alike. Returns every audit
+    row once, as it then is, with ``erased``; only days with erased rows are written anew.
+    """
+    logs = db["logs_connexion"]
+    left = materialize(deleted_account_traces(db).select("email_tentative").where("email_tentative != ''"))
+    held = db["utilisateurs"].select(_loosely("email").alias("_alike"))
+    alike = materialize(left.select(_loosely("email_tentative").alias("_alike")).distinct().join(held, "_alike", "left_anti"))
+    typed = logs.where(F.col("utilisateur_id").isNull()).select("email_tentative").distinct()
+    erased = materialize(left.unionByName(
+        typed.withColumn("_alike", _loosely("email_tentative")).join(alike, "_alike", "left_semi").select("email_tentative"),
+    ).distinct())
+
+    def erase(rows: DataFrame) -> DataFrame:
+        hit = F.col("_erased").isNotNull() & F.col("utilisateur_id").isNull()
+        marked = drop_copies(rows).join(erased.withColumn("_erased", F.lit(True)), "email_tentative", "left").withColumn("erased", hit)
+        values = {"email_tentative": F.lit(""), "adresse_ip": F.lit(None), "user_agent": F.lit(None)}
+        return marked.select(*[
+            F.when(F.col("erased"), values[name]).otherwise(F.col(name)).alias(name) if name in values else F.col(name)
+            for name in SCHEMAS["logs_connexion"].fieldNames()
+        ], "erased")
+
+    days = days_holding(logs.where(F.col("utilisateur_id").isNull()), erased, "email_tentative")
+    rows = erase(logs.where(in_days(audit_day(logs), days))).drop("erased")
+    return CommandResult(erase(logs), base=db, audit_days=(days, rows))
+
+
+def merge_duplicate_accounts(db: Tables) -> CommandResult:
+    """Merge accounts of exactly equal email into the one of smallest id.
+
+    Their assignments, sessions and audit rows then name the account that stays. Of several
+    assignments it then has to one role, the earliest stays. Returns the accounts merged away with the numbers of
+    roles, sessions and audit rows that named them.
+    """
+    users = db["utilisateurs"].where(F.col("id").isNotNull() & F.col("email").isNotNull())
+    shared = users.groupBy("email").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    merged = materialize(users.select("id", "email").join(shared, "email").where("id != kept_id").select("id", "kept_id", "email"))
+    keys = merged.select(F.col("id").alias("utilisateur_id"), "kept_id")
+
+    def renamed(rows: DataFrame) -> DataFrame:
+        owner = F.coalesce("kept_id", "utilisateur_id")
+        return rows.join(keys, "utilisateur_id", "left").withColumn("utilisateur_id", owner).select(rows.columns)
+
+    def named(table: str, counted: Column, name: str) -> DataFrame:
+        return db[table].join(keys, "utilisateur_id").groupBy(F.col("utilisateur_id").alias("id")).agg(counted.alias(name))
+
+    report = merged
+    counts = {
+        "roles": named("utilisateur_roles", F.count_distinct("role_id"), "roles"),
+        "sessions": named("sessions", F.count(F.lit(1)), "sessions"),
+        "audit_rows": named("logs_connexion", F.count_distinct(db["logs_connexion"]["id"]), "audit_rows"),
+    }
+    for name, counted in counts.items():
+        report = report.join(counted, "id", "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    assignments = renamed(db["utilisateur_roles"])
+    grown = merged.select(F.col("kept_id").alias("utilisateur_id")).distinct()
+    once = assignments.join(grown, "utilisateur_id", "left_semi").groupBy("utilisateur_id", "role_id").agg(
+        F.min("date_assignation").alias("date_assignation"),
+    )
+    logs = db["logs_connexion"]
+    days = days_holding(logs, merged.select("id"), "utilisateur_id")
+    return CommandResult(
+        report.select("id", "kept_id", "email", *counts), base=db,
+        tables={
+            "utilisateurs": db["utilisateurs"].join(merged.select("id"), "id", "left_anti"),
+            "utilisateur_roles": assignments.join(grown, "utilisateur_id", "left_anti").unionByName(once),
+            "sessions": renamed(db["sessions"]),
+        },
+        audit_days=(days, renamed(logs.where(in_days(audit_day(logs), days)))),
+    )
+
+
+ERASE_DELETED_ACCOUNT_DATA_SQL = f"""
+WITH t AS (SELECT email_tentative AS e FROM ({DELETED_ACCOUNT_TRACES_SQL}) d WHERE email_tentative <> ''),
+a AS (
+  SELECT lower(trim(e, ' ')) AS e FROM t
+  WHERE lower(trim(e, ' ')) NOT IN (SELECT lower(trim(email, ' ')) FROM utilisateurs WHERE email IS NOT NULL)
+),
+l AS (
+  SELECT DISTINCT *, utilisateur_id IS NULL AND (
+    email_tentative IN (SELECT e FROM t) OR lower(trim(email_tentative, ' ')) IN (SELECT e FROM a)) AS erased
+  FROM logs_connexion
+)
+SELECT id, utilisateur_id, CASE WHEN erased THEN '' ELSE email_tentative END AS email_tentative, date_heure,
+  CASE WHEN NOT erased THEN adresse_ip END AS adresse_ip, CASE WHEN NOT erased THEN user_agent END AS user_agent,
+  succes, message, erased
+FROM l
+"""
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = """
+WITH k AS (SELECT id, email, min(id) OVER (PARTITION BY email) AS kept_id FROM utilisateurs)
+SELECT id, kept_id, email,
+  (SELECT count(DISTINCT role_id) FROM utilisateur_roles WHERE utilisateur_id = k.id) AS roles,
+  (SELECT count(*) FROM sessions WHERE utilisateur_id = k.id) AS sessions,
+  (SELECT count(DISTINCT l.id) FROM logs_connexion l WHERE l.utilisateur_id = k.id) AS audit_rows
+FROM k WHERE id <> kept_id
+"""

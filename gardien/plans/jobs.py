@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gardien.operators import (
-    access, accounts, answers, approx, audit, commands, constraints, credentials, fraud, grant_changes, model, rbac,
-    sessions, upkeep,
+    access, accounts, answers, approx, audit, commands, constraints, credentials, deliveries, fraud, grant_changes,
+    incidents, model, rbac, sessions, upkeep,
 )
 from gardien.schemas import CORE_TABLES, DEFAULT_HISTORY, DEFAULT_PAGE, DEFAULT_PAGE_SIZE, SCHEMAS
 from gardien.functions.ids import HIGH_WATER, table_high_water
@@ -448,6 +448,12 @@ def answer_profile_requests(spark: SparkSession, base: str, as_of=None) -> DataF
         _db(spark, base, ACCESS_TABLES), parse_requests(_table(spark, base, "api_requests")), as_of)
 
 
+def answer_get_requests(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """The asked account's details for each get-user request."""
+    return answers.answer_get_requests(
+        _db(spark, base, ACCESS_TABLES), parse_requests(_table(spark, base, "api_requests")), as_of)
+
+
 def answer_permission_requests(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """The target account's permissions for each permissions request."""
     return answers.answer_permission_requests(
@@ -514,3 +520,35 @@ def pseudonymize_login_audit(spark: SparkSession, base: str, secret: str | None
     users.write.parquet(f"{target}/utilisateurs.parquet")
     logs.write.parquet(f"{target}/logs_connexion.parquet")
     return spark.read.schema(logs.schema).parquet(f"{target}/logs_connexion.parquet")
+
+
+def erase_deleted_account_data(spark: SparkSession, base: str) -> DataFrame:
+    """The audit log without the emails, addresses and agents of deleted accounts; it is also written."""
+    db = _db(spark, base, ["logs_connexion", "utilisateurs"])
+    return _apply(spark, base, "erase_deleted_account_data", upkeep.erase_deleted_account_data(db))
+
+
+def merge_duplicate_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Merge accounts that share one email; the accounts merged away and what named them."""
+    db = _db(spark, base, ["utilisateurs", "utilisateur_roles", "sessions", "logs_connexion"])
+    return _apply(spark, base, "merge_duplicate_accounts", upkeep.merge_duplicate_accounts(db))
+
+
+# Audit deliveries and attacks --------------------------------------------------------
+
+def merge_audit_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the later delivery into the audit log; rows and failures of each changed day, before and after."""
+    db = _db(spark, base, ["logs_connexion", "logs_connexion_suite"])
+    delivered = db["logs_connexion_suite"].select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    mark = spark.range(1).select(F.greatest(table_high_water(db, "logs_connexion"), delivered)).first()[0]
+    result, failures = deliveries.merge_audit_delivery(db)
+    result.base = {**db, HIGH_WATER: {**db.get(HIGH_WATER, {}), "logs_connexion": mark}}
+    return _apply(spark, base, "merge_audit_delivery", result, daily_failures=failures)
+
+
+def contain_brute_force(spark: SparkSession, base: str, as_of=None, threshold: int = incidents.ATTACK_THRESHOLD) -> DataFrame:
+    """Close the sessions opened from attacking addresses; accounts that need a new password are written aside."""
+    db = _db(spark, base, ["logs_connexion", "logs_connexion_suite", "sessions", "sessions_origine", "utilisateurs"])
+    result, resets = incidents.contain_brute_force(db, as_of, threshold)
+    resets.write.parquet(new_run_dir(spark, "password_resets"))
+    return _apply(spark, base, "contain_brute_force", result)

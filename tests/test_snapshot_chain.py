@@ -6,16 +6,8 @@ from pyspark.sql import functions as F
 
 from gardien.operators import accounts, fraud, sessions, upkeep
 from gardien.plans import jobs, streams
-from gardien.session import scratch_root
 from gardien.sources.tables import snapshot_manifest
-from tests.fixtures import AS_OF, T0, sha, small_db, table
-
-
-def written(spark, job):
-    """The newest snapshot that ``job`` wrote."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{scratch_root(spark)}/{job}")
-    runs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
-    return max(runs, key=lambda r: r.getModificationTime()).getPath().toString()
+from tests.fixtures import AS_OF, T0, sha, small_db, table, written
 
 
 def test_chain_keeps_rows_and_never_reuses_ids(spark, data_root):
