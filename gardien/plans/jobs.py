@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gardien.operators import (
     access, accounts, answers, approx, audit, commands, constraints, credentials, deliveries, fraud, grant_changes,
-    incidents, model, rbac, sessions, upkeep,
+    incidents, model, rbac, replay, sessions, upkeep,
 )
 from gardien.schemas import CORE_TABLES, DEFAULT_HISTORY, DEFAULT_PAGE, DEFAULT_PAGE_SIZE, SCHEMAS
 from gardien.functions.ids import HIGH_WATER, table_high_water
@@ -46,6 +46,11 @@ def _commands(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
     return commands_of_kind(parse_requests(_table(spark, base, "api_requests")), *kinds)
 
 
+def _dated_commands(raw: DataFrame) -> DataFrame:
+    """The commands of a request log with their time of arrival."""
+    return parse_requests(raw).join(raw.select("seq", "received_at"), "seq")
+
+
 def _high_water(result: commands.CommandResult, drawn: int = 0) -> dict[str, int]:
     """Largest id ever handed out per numbered table, carried into the next snapshot.
 
@@ -423,16 +428,31 @@ def apply_request_log(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
     Writes the final tables to a new snapshot and returns one outcome row per request.
     """
-    from gardien.operators import replay
-
     db = _db(spark, base, ACCESS_TABLES + ("logs_connexion",))
     raw = _table(spark, base, "api_requests")
-    commands_ = parse_requests(raw).join(raw.select("seq", "received_at"), "seq")
-    outcomes, tables = replay.apply_request_log(db, commands_, as_of)
+    outcomes, tables = replay.apply_request_log(db, _dated_commands(raw), as_of)
     span = raw.select(F.coalesce(F.max("seq") - F.min("seq") + 1, F.lit(0))).first()[0]
     return _apply(spark, base, "apply_request_log", commands.CommandResult(outcomes, tables, base=db), drawn=span)
 
 
+def apply_request_log_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """How each request of the log ends when all are applied in seq order; no table is written."""
+    outcomes = replay.replay_request_log(
+        _db(spark, base, ACCESS_TABLES), _dated_commands(_table(spark, base, "api_requests")), reachable=False,
+    )
+    return outcomes.select(
+        "seq", "kind", F.when(F.col("kind") != "other", F.col("outcome")).alias("outcome"),
+        F.when(~F.col("kind").isin("register", "other"), F.col("utilisateur_id")).alias("utilisateur_id"),
+    )
+
+
+def account_change_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that the console's requests create, change or delete, by whom and with their values before."""
+    return replay.account_change_trail(
+        _db(spark, base, ACCESS_TABLES), _dated_commands(_table(spark, base, "api_requests_gestion")),
+    )
+
+
 def stale_token_presentations(spark: SparkSession, base: str) -> DataFrame:
     """Tokens presented after their sessions were logged out or expired, per account and day."""
     raw = _table(spark, base, "api_requests")
