@@ -1,10 +1,12 @@
-"""Plan helpers: size-checked broadcasts, deduplication of copies and the active flag."""
+"""Plan helpers: size-checked broadcasts, written intermediate rows, deduplication of copies and the active flag."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gardien.session import new_run_dir
+
 # Largest catalog table (roles, permissions, grants) that is shipped whole to every task.
 CATALOG_BROADCAST_ROWS = 100_000
 
@@ -36,3 +38,15 @@ def active(col: str | Column = "actif") -> Column:
     """An account flag is active only when true; NULL counts as inactive."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(False))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write intermediate rows once as a table in the shared scratch folder and read them back.
+
+    Several results are derived from them, and reading them again instead of recomputing
+    their joins also cuts the lineage a lost executor would have to replay. Callers leave out
+    bearer tokens and passwords, so that none is stored there.
+    """
+    path = new_run_dir(df.sparkSession, "judged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,10 +14,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gardien.functions.plan import drop_copies, only_ids
+from gardien.functions.plan import drop_copies, materialize, only_ids
 from gardien.functions.text import nfc_equals
 from gardien.functions.time import as_of_date, ts_literal
-from gardien.sources.tables import AUDIT_DAY, DAILY_FAILURES, audit_day, in_days
+from gardien.sources.tables import AUDIT_DAY, AUDIT_DAYS, DAILY_FAILURES, Days, audit_day, in_days
 from gardien.schemas import (
     DEFAULT_HISTORY,
     MSG_DISABLED,
@@ -29,6 +29,9 @@ from gardien.schemas import (
 
 Tables = Mapping[str, DataFrame]
 
+# Up to so many accounts, their history is looked up day by day; for more, one pass over the log is cheaper.
+LOOKUP_ACCOUNTS = 10_000
+
 
 def is_login(col: str | Column = "message") -> Column:
     """A successful login row: message is the login message up to Unicode normalization."""
@@ -52,9 +55,18 @@ def login_history(db: Tables, k: int = DEFAULT_HISTORY, ids: DataFrame | None =
     shuffle, so even the busiest account ships at most ``k`` rows per map task. Copies
     are dropped afterwards on (utilisateur_id, id), which the window's partitioning
     already satisfies. ``ids``, a DataFrame with one column of account ids, limits the
-    work to those accounts.
+    work to those accounts; for few of them a snapshot's log is read from its newest day back, and
+    only as far as needed.
     """
-    logs = only_ids(db["logs_connexion"].where(F.col("utilisateur_id").isNotNull()), ids, "utilisateur_id")
+    logs = db["logs_connexion"].where(F.col("utilisateur_id").isNotNull())
+    if ids is None:
+        return _newest(logs, k)
+    if AUDIT_DAYS in db and ids.limit(LOOKUP_ACCOUNTS + 1).count() <= LOOKUP_ACCOUNTS:
+        return _newest(_recent_rows(logs, db[AUDIT_DAYS], k, ids), k)
+    return _newest(only_ids(logs, ids, "utilisateur_id"), k)
+
+
+def _newest(logs: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("utilisateur_id").orderBy(F.desc("date_heure"), F.desc("id"))
     ranked = logs.withColumn("position", F.dense_rank().over(order)).where(F.col("position") <= k)
     return ranked.dropDuplicates(["utilisateur_id", "id"]).select(
@@ -63,6 +75,27 @@ def login_history(db: Tables, k: int = DEFAULT_HISTORY, ids: DataFrame | None =
     )
 
 
+def _recent_rows(logs: DataFrame, days: Days, k: int, ids: DataFrame) -> DataFrame:
+    """Rows of the accounts ``ids`` that hold the ``k`` newest of each.
+
+    Days are read from the newest back, each time twice as many as before. An account that has ``k`` rows is
+    not looked for in older days, and the search ends when no account is left.
+    """
+    days = sorted(days, key=lambda day: "" if day is None else str(day), reverse=True)
+    asked = ids.toDF("utilisateur_id").distinct()
+    found, step = logs.limit(0).drop(AUDIT_DAY), 1
+    while days:
+        now, days = days[:step], days[step:]
+        rows = _newest(only_ids(logs.where(in_days(F.col(AUDIT_DAY), now)), asked, "utilisateur_id"), k).drop("position")
+        found = materialize(found.unionByName(rows))
+        complete = found.groupBy("utilisateur_id").count().where(F.col("count") >= k)
+        asked = materialize(asked.join(complete, "utilisateur_id", "left_anti").select("utilisateur_id"))
+        if asked.isEmpty():
+            break
+        step *= 2
+    return found
+
+
 def failed_logins_per_day(db: Tables, as_of=None) -> DataFrame:
     """Distinct failed attempts per date from midnight seven days before ``as_of``'s date on.
 

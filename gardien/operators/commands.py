@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gardien.functions.ids import ids_after, table_high_water
-from gardien.functions.plan import active
+from gardien.functions.plan import active, materialize
 from gardien.functions.text import email_is_valid, is_blank, trimmed_length
 from gardien.functions.time import ts_literal
 from gardien.operators.access import AUTHORIZE_REQUESTS_SQL, authorize_requests
@@ -24,7 +24,6 @@ from gardien.operators.credentials import (
     first_account_by_email, new_salt, random_tokens, salted_sha256, sha256_verdict,
 )
 from gardien.operators.sessions import valid_sessions
-from gardien.session import new_run_dir
 from gardien.sources.requests import PARSED_REQUESTS_SQL
 from gardien.sources.tables import Days, audit_day, in_days
 from gardien.schemas import (
@@ -90,19 +89,6 @@ def with_defaults(table: str, rows: DataFrame, defaults: Mapping[str, Column]) -
     return rows.select(*cols)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a batch's judged requests once as a table in the shared scratch folder.
-
-    Outcomes and every changed table are derived from the same judged rows; reading
-    them back instead of recomputing the joins also cuts the lineage a lost executor
-    would have to replay. Callers leave out the bearer tokens of requests, so that none is
-    stored there.
-    """
-    path = new_run_dir(df.sparkSession, "judged")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _first_seq(batch: DataFrame) -> Column:
     return batch.select(F.min("seq")).scalar()
 

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gardien.functions.plan import drop_copies
+from gardien.functions.plan import drop_copies, materialize
 from gardien.operators.audit import failed
-from gardien.operators.commands import CommandResult, materialize
+from gardien.operators.commands import CommandResult
 from gardien.schemas import SCHEMAS
 from gardien.sources.tables import DAILY_FAILURES, audit_day, in_days
 

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gardien.functions.plan import materialize
 from gardien.functions.time import ts_literal
 from gardien.operators.audit import failed
-from gardien.operators.commands import CommandResult, materialize
+from gardien.operators.commands import CommandResult
 from gardien.operators.deliveries import MERGED_LOG_SQL, merged_log
 
 Tables = Mapping[str, DataFrame]

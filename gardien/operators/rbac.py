@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gardien.functions.plan import active, broadcast_bounded, only_ids
@@ -60,6 +60,28 @@ def account_grants(db: Tables, ids: DataFrame | None = None) -> DataFrame:
     )
 
 
+def role_sets(db: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """The sorted distinct role ids of every account with an assignment: (utilisateur_id, role_ids)."""
+    assigned = only_ids(db["utilisateur_roles"].select("utilisateur_id", "role_id"), ids, "utilisateur_id")
+    return assigned.where(F.col("utilisateur_id").isNotNull()).groupBy("utilisateur_id").agg(
+        F.array_sort(F.collect_set("role_id")).alias("role_ids"),
+    )
+
+
+def with_permissions(db: Tables, accounts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Add ``permissions`` to each of ``accounts`` (``utilisateur_id``): NULL for accounts without any.
+
+    Very many accounts share few combinations of roles. The sorted permission list is worked out once per
+    combination, so that every account is joined with one row. ``ids`` as in :func:`effective_permissions`.
+    """
+    sets = role_sets(db, ids)
+    entry = F.struct("ressource", "action", F.col("permission").alias("nom"), "permission_id", "description")
+    granted = sets.select("role_ids").distinct().withColumn("role_id", F.explode("role_ids")).join(valid_grants(db), "role_id")
+    lists = granted.groupBy("role_ids").agg(F.array_sort(F.collect_set(entry)).alias("permissions"))
+    held = sets.join(broadcast_bounded(lists), "role_ids").drop("role_ids")
+    return accounts.join(held, "utilisateur_id", "left")
+
+
 def effective_permissions(db: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Every distinct permission an existing account reaches through any of its roles.
 
@@ -69,14 +91,9 @@ def effective_permissions(db: Tables, ids: DataFrame | None = None) -> DataFrame
     action and name in code point order.
     """
     users = db["utilisateurs"].select(F.col("id").alias("utilisateur_id"), "email").where(F.col("utilisateur_id").isNotNull())
-    pairs = (
-        users.join(account_grants(db, ids), "utilisateur_id")
-        .dropDuplicates(["utilisateur_id", "permission_id"])
-    )
-    order = Window.partitionBy("utilisateur_id").orderBy("ressource", "action", "permission", "permission_id")
-    return pairs.select(
-        "utilisateur_id", "email", "permission", "ressource", "action",
-        F.row_number().over(order).alias("position"),
+    listed = with_permissions(db, users, ids).select("utilisateur_id", "email", F.posexplode("permissions").alias("_at", "_p"))
+    return listed.select(
+        "utilisateur_id", "email", F.col("_p.nom").alias("permission"), "_p.ressource", "_p.action", (F.col("_at") + 1).alias("position"),
     )
 
 
@@ -86,39 +103,15 @@ def permission_details(db: Tables, ids: DataFrame | None = None) -> DataFrame:
     ``ids``, a DataFrame with one column of account ids, limits the work to those accounts.
     """
     users = db["utilisateurs"].select(F.col("id").alias("utilisateur_id")).where(F.col("utilisateur_id").isNotNull())
-    users = only_ids(users, ids, "utilisateur_id")
-    entry = F.struct(
-        F.col("ressource"), F.col("action"), F.col("permission").alias("nom"), F.col("description"),
-        F.col("permission_id"),
-    )
-    held = (
-        account_grants(db, ids)
-        .groupBy("utilisateur_id")
-        .agg(F.array_sort(F.collect_set(entry)).alias("entries"))
-    )
-    joined = users.join(held, "utilisateur_id", "left")
-    items = F.transform(
-        F.coalesce(F.col("entries"), F.array().cast(held.schema["entries"].dataType)),
-        lambda e: F.struct(
-            e["nom"].alias("nom"), e["ressource"].alias("ressource"), e["action"].alias("action"),
-            e["description"].alias("description"),
-        ),
-    )
-    return joined.select("utilisateur_id", items.alias("permissions"))
+    listed = with_permissions(db, only_ids(users, ids, "utilisateur_id"), ids)
+    items = F.transform("permissions", lambda e: F.struct(e["nom"], e["ressource"], e["action"], e["description"]))
+    none = F.array().cast("array<struct<nom:string,ressource:string,action:string,description:string>>")
+    return listed.select("utilisateur_id", F.coalesce(items, none).alias("permissions"))
 
 
-def active_grant_triples(db: Tables) -> DataFrame:
-    """Distinct (utilisateur_id, ressource, action) held by existing active accounts."""
-    users = (
-        db["utilisateurs"].where(active("actif") & F.col("id").isNotNull())
-        .select(F.col("id").alias("utilisateur_id")).distinct()
-    )
-    return (
-        account_grants(db)
-        .join(users, "utilisateur_id", "left_semi")
-        .select("utilisateur_id", "ressource", "action")
-        .distinct()
-    )
+def grants(permissions: Column, ressource: Column, action: Column) -> Column:
+    """Whether a list of permissions holds exactly this ressource and action; never NULL."""
+    return F.coalesce(F.exists(permissions, lambda p: (p["ressource"] == ressource) & (p["action"] == action)), F.lit(False))
 
 
 def has_permission(db: Tables, checks: DataFrame) -> DataFrame:
@@ -132,13 +125,10 @@ def has_permission(db: Tables, checks: DataFrame) -> DataFrame:
 
 def answer_checks(db: Tables, checks: DataFrame) -> DataFrame:
     """The checks with their ``a_permission`` answer added."""
-    granted = active_grant_triples(db).withColumn("_granted", F.lit(True))
-    out = checks.select("seq", "utilisateur_id", "ressource", "action").join(
-        granted, ["utilisateur_id", "ressource", "action"], "left",
-    )
-    return out.select(
-        "seq", "utilisateur_id", "ressource", "action",
-        F.coalesce(F.col("_granted"), F.lit(False)).alias("a_permission"),
+    users = db["utilisateurs"].where(active("actif") & F.col("id").isNotNull()).select(F.col("id").alias("utilisateur_id"))
+    asked = checks.select("seq", "utilisateur_id", "ressource", "action")
+    return asked.join(with_permissions(db, users), "utilisateur_id", "left").select(
+        *asked.columns, grants(F.col("permissions"), F.col("ressource"), F.col("action")).alias("a_permission"),
     )
 
 

@@ -8,10 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gardien.functions.plan import drop_copies
+from gardien.functions.plan import drop_copies, materialize
 from gardien.functions.text import simple_lower
 from gardien.operators.audit import DELETED_ACCOUNT_TRACES_SQL, deleted_account_traces
-from gardien.operators.commands import CommandResult, cascade_delete, days_holding, materialize
+from gardien.operators.commands import CommandResult, cascade_delete, days_holding
 from gardien.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS
 from gardien.sources.tables import audit_day, in_days
 

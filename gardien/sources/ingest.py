@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gardien.operators.commands import materialize
+from gardien.functions.plan import materialize
 from gardien.operators.constraints import row_violations
 from gardien.schemas import CORE_TABLES, FOREIGN_KEYS
 from gardien.sources.tables import AUDIT_DAY, write_snapshot

@@ -22,6 +22,8 @@ from gardien.schemas import CORE_TABLES, SCHEMAS
 READY_MARKER = "_SNAPSHOT_READY"
 # Column that partitions the audit log of a written snapshot.
 AUDIT_DAY = "jour"
+# Entry of the tables read from a snapshot that lists the days its audit log is partitioned by.
+AUDIT_DAYS = "_audit_days"
 # Entry of a snapshot, and of the tables read from it, that holds the failed logins of each counted day.
 DAILY_FAILURES = "_daily_failures"
 DAILY_FAILURES_SCHEMA = "jour date, tentatives_echouees bigint"
@@ -151,12 +153,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _day_folders(spark: SparkSession, path: str) -> list[dt.date | None]:
+    """The days that a dataset is partitioned by; none if it is not, or is empty."""
+    folders = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{AUDIT_DAY}=*")
+    found = folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folders)
+    names = [folder.getPath().getName().removeprefix(f"{AUDIT_DAY}=") for folder in found or ()]
+    return [None if name.startswith("__") else dt.date.fromisoformat(name) for name in names]
+
+
 def _audit_log(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The valid rows of one dataset of the audit log with their day, from the partitions or else from the timestamps."""
     path, replaced = split_dataset(dataset)
     fields = list(SCHEMAS["logs_connexion"].fields)
-    folders = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{AUDIT_DAY}=*")
-    if folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folders):
+    if _day_folders(spark, path):
         logs = spark.read.schema(T.StructType([*fields, T.StructField(AUDIT_DAY, T.DateType())])).parquet(path)
     else:
         logs = spark.read.schema(T.StructType(fields)).parquet(path).withColumn(AUDIT_DAY, F.to_date("date_heure"))
@@ -204,6 +213,9 @@ def read_snapshot(spark: SparkSession, path: str, names: Iterable[str] = CORE_TA
         if name == "logs_connexion":
             # Keep the day column so that time-range reports prune whole days.
             frames = [_audit_log(spark, p).select(*cols, AUDIT_DAY) for p in parts]
+            folders = [_day_folders(spark, split_dataset(p)[0]) for p in parts]
+            if all(folders):
+                out[AUDIT_DAYS] = sorted({day for days in folders for day in days}, key=str)
             if DAILY_FAILURES in manifest:
                 out[DAILY_FAILURES] = _daily_failures(spark, manifest[DAILY_FAILURES])
         else:

@@ -120,3 +120,28 @@ def test_contained_sessions_are_closed(spark, data_root):
     assert hit and after == {i: False if i in hit else actif for i, actif in before.items()}
     resets = [r.id for r in spark.read.parquet(written(spark, "password_resets")).collect()]
     assert sorted(resets) == sorted({r.utilisateur_id for r in hit.values() if r.email is not None})
+
+
+def test_a_lookup_of_few_accounts_reads_few_days(spark, tmp_path):
+    # Made-up log: account 1 is busy every day, account 2 only on the last three days, account 3 once.
+    start, rows = dt.datetime(2024, 1, 1, 12), []
+    for day in range(40):
+        rows += [(len(rows) + i, 1, "a", start + dt.timedelta(days=day, hours=i), None, None, True, "m") for i in range(3)]
+        if day >= 37:
+            rows += [(len(rows) + i, 2, "b", start + dt.timedelta(days=day, minutes=i), None, None, False, "m") for i in range(2)]
+    rows.append((len(rows), 3, "c", start, None, None, True, "m"))
+    logs = spark.createDataFrame([*rows, *rows[-9:]], SCHEMAS["logs_connexion"])
+    path = write_snapshot(spark, {"logs_connexion": logs}, str(tmp_path / "log"))
+    db = read_snapshot(spark, path, ["logs_connexion"])
+
+    def history(ids, db=db):
+        return sorted(audit.login_history(db, 5, spark.createDataFrame([(i,) for i in ids], "id long")).collect())
+
+    whole = audit.login_history({"logs_connexion": logs}, 5)
+    everyone = sorted(whole.collect())
+    assert history([1, 2, 3, 4]) == everyone
+    # Damaged files of older days do no harm as long as they are not read.
+    for part in range(1, 32):
+        for file in (tmp_path / "log" / "logs_connexion.parquet" / f"jour=2024-01-{part:02}").glob("*.parquet"):
+            file.write_bytes(b"damaged")
+    assert history([1, 2]) == [r for r in everyone if r.utilisateur_id < 3]
