@@ -17,6 +17,9 @@ from gardien.functions.plan import active, broadcast_bounded, only_ids
 
 Tables = Mapping[str, DataFrame]
 
+# Roles whose combinations, at most two to their power, are broadcast without counting them.
+COMBINED_ROLES = 16
+
 
 def valid_grants(db: Tables) -> DataFrame:
     """Distinct grants whose role and permission both exist, with the permission's fields.
@@ -60,25 +63,24 @@ def account_grants(db: Tables, ids: DataFrame | None = None) -> DataFrame:
     )
 
 
-def role_sets(db: Tables, ids: DataFrame | None = None) -> DataFrame:
-    """The sorted distinct role ids of every account with an assignment: (utilisateur_id, role_ids)."""
-    assigned = only_ids(db["utilisateur_roles"].select("utilisateur_id", "role_id"), ids, "utilisateur_id")
-    return assigned.where(F.col("utilisateur_id").isNotNull()).groupBy("utilisateur_id").agg(
-        F.array_sort(F.collect_set("role_id")).alias("role_ids"),
-    )
-
-
 def with_permissions(db: Tables, accounts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Add ``permissions`` to each of ``accounts`` (``utilisateur_id``): NULL for accounts without any.
 
     Very many accounts share few combinations of roles. The sorted permission list is worked out once per
     combination, so that every account is joined with one row. ``ids`` as in :func:`effective_permissions`.
     """
-    sets = role_sets(db, ids)
+    grants = valid_grants(db)
+    roles = db["roles"].select(F.col("id").alias("role_id"))
+    # So few roles have a bounded number of combinations; for more, the combinations are counted.
+    few = roles.limit(COMBINED_ROLES + 1).count() <= COMBINED_ROLES
+    assigned = only_ids(db["utilisateur_roles"].select("utilisateur_id", "role_id"), ids, "utilisateur_id")
+    sets = assigned.where(F.col("utilisateur_id").isNotNull()).join(F.broadcast(roles) if few else roles, "role_id", "left_semi").groupBy("utilisateur_id").agg(
+        F.array_sort(F.collect_set("role_id")).alias("role_ids"),
+    )
     entry = F.struct("ressource", "action", F.col("permission").alias("nom"), "permission_id", "description")
-    granted = sets.select("role_ids").distinct().withColumn("role_id", F.explode("role_ids")).join(valid_grants(db), "role_id")
-    lists = granted.groupBy("role_ids").agg(F.array_sort(F.collect_set(entry)).alias("permissions"))
-    held = sets.join(broadcast_bounded(lists), "role_ids").drop("role_ids")
+    listed = sets.select("role_ids").distinct().withColumn("role_id", F.explode("role_ids")).join(grants, "role_id")
+    lists = listed.groupBy("role_ids").agg(F.array_sort(F.collect_set(entry)).alias("permissions"))
+    held = sets.join(F.broadcast(lists) if few else broadcast_bounded(lists), "role_ids").drop("role_ids")
     return accounts.join(held, "utilisateur_id", "left")
 
 
