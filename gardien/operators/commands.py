@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gardien.functions.ids import ids_after, table_high_water
-from gardien.functions.plan import active, materialize
-from gardien.functions.text import email_is_valid, is_blank, trimmed_length
+from gardien.functions.plan import materialize
+from gardien.functions.text import is_blank
 from gardien.functions.time import ts_literal
 from gardien.operators.access import AUTHORIZE_REQUESTS_SQL, authorize_requests
 from gardien.operators.credentials import (
     first_account_by_email, new_salt, random_tokens, salted_sha256, sha256_verdict,
 )
+from gardien.operators.outcomes import delete_outcome, login_outcome, register_outcome, update_outcome
 from gardien.operators.sessions import valid_sessions
 from gardien.sources.requests import PARSED_REQUESTS_SQL
 from gardien.sources.tables import Days, audit_day, in_days
@@ -110,31 +111,11 @@ def register_users(db: Tables, signups: DataFrame, as_of=None) -> CommandResult:
     """
     reqs = signups.select("seq", "email", "password", "nom", "prenom", "parse_error")
     existing = db["utilisateurs"].select("email").where(F.col("email").isNotNull()).distinct().withColumn("_taken", F.lit(True))
-    staged = reqs.join(existing, "email", "left").withColumn(
-        "_stage",
-        F.when(F.col("parse_error"), F.lit("bad_request"))
-        .when(is_blank("email") | is_blank("password"), F.lit("missing_fields"))
-        .when(F.coalesce(F.col("_taken"), F.lit(False)), F.lit("duplicate_email"))
-        .when(
-            ~F.coalesce(email_is_valid("email"), F.lit(False))
-            | (trimmed_length("email") > 255)
-            | F.coalesce(trimmed_length("nom") > 100, F.lit(False))
-            | F.coalesce(trimmed_length("prenom") > 100, F.lit(False)),
-            F.lit("constraint_violation"),
-        )
-        .otherwise(F.lit("candidate")),
-    )
-    winners = (
-        staged.where(F.col("_stage") == "candidate")
-        .groupBy("email").agg(F.min("seq").alias("_winner"))
-    )
+    staged = reqs.join(existing, "email", "left").withColumn("_stage", register_outcome(F.coalesce(F.col("_taken"), F.lit(False))))
+    winners = staged.where(F.col("_stage") == "created").groupBy("email").agg(F.min("seq").alias("_winner"))
     judged = staged.join(winners, "email", "left")
-    contested = F.col("_stage").isin("constraint_violation", "candidate") & F.col("_winner").isNotNull()
-    outcome = (
-        F.when(contested & (F.col("seq") > F.col("_winner")), F.lit("duplicate_email"))
-        .when(F.col("_stage") == "candidate", F.lit("created"))
-        .otherwise(F.col("_stage"))
-    )
+    contested = F.col("_stage").isin("constraint_violation", "created") & F.col("_winner").isNotNull()
+    outcome = F.when(contested & (F.col("seq") > F.col("_winner")), F.lit("duplicate_email")).otherwise(F.col("_stage"))
     # Passwords are hashed before the judged rows are written, so no plain password is stored.
     judged = judged.withColumn("outcome", outcome).withColumn("_salt", new_salt())
     judged = materialize(
@@ -175,16 +156,7 @@ def process_logins(db: Tables, logins: DataFrame, as_of=None) -> CommandResult:
     accounts = first_account_by_email(db["utilisateurs"])
     joined = reqs.join(accounts, "email", "left")
     verdict = sha256_verdict(F.col("password_hash"), F.col("password"))
-    outcome = (
-        F.when(F.col("parse_error"), F.lit("bad_request"))
-        .when(is_blank("email") | is_blank("password"), F.lit("missing_fields"))
-        .when(trimmed_length("email") > 255, F.lit("constraint_violation"))
-        .when(F.col("utilisateur_id").isNull(), F.lit("unknown_email"))
-        .when(~active("actif"), F.lit("disabled"))
-        .when(verdict == "unsupported", F.lit("unsupported_hash"))
-        .when(verdict == "mismatch", F.lit("wrong_password"))
-        .otherwise(F.lit("success"))
-    )
+    outcome = login_outcome(F.col("utilisateur_id"), F.col("actif"), verdict)
     judged = materialize(joined.withColumn("outcome", outcome).withColumn(
         "utilisateur_id",
         F.when(~F.col("outcome").isin("bad_request", "missing_fields", "constraint_violation", "unknown_email"),
@@ -269,13 +241,7 @@ def update_users(db: Tables, updates: DataFrame, as_of=None) -> CommandResult:
     ids = db["utilisateurs"].select(F.col("id").alias("target_id")).where(F.col("target_id").isNotNull()) \
         .distinct().withColumn("_exists", F.lit(True))
     judged = reqs.join(decisions, "seq", "left").join(ids, "target_id", "left").withColumn(
-        "outcome",
-        F.when(F.coalesce(F.col("decision"), F.lit("")) != "allowed", F.lit("not_authorized"))
-        .when(F.col("parse_error"), F.lit("bad_request"))
-        .when(F.col("_exists").isNull(), F.lit("not_found"))
-        .when(F.coalesce(trimmed_length("nom") > 100, F.lit(False))
-              | F.coalesce(trimmed_length("prenom") > 100, F.lit(False)), F.lit("constraint_violation"))
-        .otherwise(F.lit("updated")),
+        "outcome", update_outcome(F.col("decision"), F.col("_exists").isNotNull()),
     )
     judged = materialize(judged.drop("token"))
     ok = F.col("outcome") == "updated"
@@ -312,19 +278,11 @@ def delete_users(db: Tables, deletes: DataFrame, as_of=None) -> CommandResult:
         F.min("email").alias("_email"),
     ).withColumn("_exists", F.lit(True))
     staged = reqs.join(decisions, "seq", "left").join(accounts, "target_id", "left").withColumn(
-        "_stage",
-        F.when(F.coalesce(F.col("decision"), F.lit("")) != "allowed", F.lit("not_authorized"))
-        .when(F.col("target_id") == F.col("_actor"), F.lit("self_delete"))
-        .when(F.col("_exists").isNull(), F.lit("not_found"))
-        .otherwise(F.lit("candidate")),
-    )
-    winners = staged.where(F.col("_stage") == "candidate").groupBy("target_id").agg(F.min("seq").alias("_winner"))
-    judged = staged.join(winners, "target_id", "left").withColumn(
-        "outcome",
-        F.when(F.col("_stage") != "candidate", F.col("_stage"))
-        .when(F.col("seq") == F.col("_winner"), F.lit("deleted"))
-        .otherwise(F.lit("not_found")),
+        "_stage", delete_outcome(F.col("decision"), F.col("_actor"), F.col("_exists").isNotNull()),
     )
+    winners = staged.where(F.col("_stage") == "deleted").groupBy("target_id").agg(F.min("seq").alias("_winner"))
+    again = (F.col("_stage") == "deleted") & (F.col("seq") != F.col("_winner"))
+    judged = staged.join(winners, "target_id", "left").withColumn("outcome", F.when(again, F.lit("not_found")).otherwise(F.col("_stage")))
     judged = materialize(judged.drop("token"))
     outcomes = judged.select(
         "seq", "outcome", "target_id", F.when(F.col("outcome") == "deleted", F.col("_email")).alias("email"),

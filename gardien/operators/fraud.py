@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gardien.functions.graph import connected_components
-from gardien.functions.plan import drop_copies
+from gardien.functions.plan import drop_copies, materialize
 from gardien.functions.time import ts_literal
 from gardien.operators.audit import failed, is_login, is_logout
 
@@ -40,6 +40,10 @@ def shared_ip_account_clusters(db: Tables, max_accounts: int = 50) -> DataFrame:
     )
 
 
+# Precision of the counts of addresses and agents, about 1.6 %.
+SKETCH_BITS = 12
+
+
 def login_habit_features(db: Tables) -> DataFrame:
     """Per account: share of activity by time of day, address and agent variety, failure rate."""
     logs = drop_copies(
@@ -54,8 +58,9 @@ def login_habit_features(db: Tables) -> DataFrame:
         (F.count(F.when((hour >= 6) & (hour < 12), 1)) / n).alias("morning_share"),
         (F.count(F.when((hour >= 12) & (hour < 18), 1)) / n).alias("afternoon_share"),
         (F.count(F.when(hour >= 18, 1)) / n).alias("evening_share"),
-        F.approx_count_distinct("adresse_ip", 0.02).alias("distinct_ips"),
-        F.approx_count_distinct("user_agent", 0.02).alias("distinct_agents"),
+        # These sketches stay small for the many accounts with few addresses.
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("adresse_ip", SKETCH_BITS)), F.lit(0)).alias("distinct_ips"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_agent", SKETCH_BITS)), F.lit(0)).alias("distinct_agents"),
         (F.count(F.when(failed("succes"), 1)) / n).alias("failure_rate"),
         (F.count(F.when(F.col("adresse_ip").isNull(), 1)) / n).alias("no_ip_share"),
     )
@@ -78,7 +83,8 @@ def login_behaviour_clusters(db: Tables, k: int = 6, seed: int = 7) -> DataFrame
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = login_habit_features(db)
+    # Every iteration reads the features again.
+    feats = materialize(login_habit_features(db))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(HABIT_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gardien.functions.plan import drop_copies
+from gardien.functions.plan import drop_copies, materialize
 from gardien.operators.audit import failed, is_logout
 
 Tables = Mapping[str, DataFrame]
@@ -90,7 +90,8 @@ def login_failure_model(db: Tables, split: str = DEFAULT_SPLIT, model_path: str
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    attempts = attempt_features(db)
+    # Read for every group's rates, for fitting and for scoring.
+    attempts = materialize(attempt_features(db))
     cut = F.lit(split).cast("timestamp_ntz")
     fit_from = cut - F.make_dt_interval(days=F.lit(history_days))
     train = attempts.where(F.col("date_heure") < cut)
