@@ -1,5 +1,6 @@
 """Connectors and catalog jobs: JDBC round trip, seed fallback, grant resolution, session expiry."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from gardien.operators import sessions
@@ -20,6 +21,27 @@ def test_jdbc_round_trip(spark, data_root, tmp_path):
     assert sorted(back.collect()) == sorted(db["roles"].collect())
 
 
+def test_a_load_that_broke_off_is_completed_without_repeats(spark, data_root, tmp_path):
+    sessions = read_tables(spark, str(data_root / "sf0.001"), ["sessions"])["sessions"]
+    url = f"jdbc:derby:{tmp_path / 'db'};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    middle = sorted(r.id for r in sessions.select("id").collect())[sessions.count() // 2]
+    broken = sessions.withColumn("token", F.when(F.col("id") == middle, F.raise_error(F.lit("lost"))).otherwise(F.col("token")))
+
+    def stored():
+        return jdbc.read_jdbc(spark, url, "SESSIONS", name="sessions", properties=props)
+
+    with pytest.raises(Exception, match="lost"):
+        jdbc.load_in_ranges(broken.repartition(4), url, "SESSIONS", "id", load=1, ranges=4, properties=props)
+    assert stored().count() == 0
+    assert spark.read.jdbc(url, "SESSIONS_LOADS", properties=props).count() > 0
+    for _ in range(2):
+        jdbc.load_in_ranges(sessions, url, "SESSIONS", "id", load=1, ranges=4, properties=props)
+        assert sorted(stored().collect()) == sorted(sessions.collect())
+    jdbc.load_in_ranges(sessions.limit(5), url, "SESSIONS", "id", load=2, ranges=4, properties=props)
+    assert stored().count() == sessions.count() + 5
+
+
 def test_catalog_falls_back_to_seeds_only_when_empty(spark):
     db = small_db(spark)
     empty = {"roles": spark.createDataFrame([], SCHEMAS["roles"]),
