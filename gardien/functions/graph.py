@@ -11,7 +11,7 @@ from gardien.session import ensure_checkpoint_dir
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint(eager=True)
     return (
         both.where(F.col("v") > F.col("u")).join(mins, "u")
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -21,7 +21,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them; every edge points down."""
-    mins = edges.groupBy("u").agg(F.min("v").alias("m"))
+    mins = edges.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
     spokes = edges.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
     return spokes.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
 
@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star contraction (Kiveris et al., 2014), each
     round a few joins and aggregations, repeated until nothing changes. The edges are
     checkpointed to the shared checkpoint folder every round so that lineage stays short
-    and a lost executor only recomputes one round. Loops and repeated edges are harmless.
+    and a lost executor only recomputes one round. So are the smallest neighbours, before they are
+    joined: Spark then splits the edges of a hub over many tasks. Loops and repeated edges are harmless.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = edges.select(
