@@ -1,8 +1,10 @@
 """Personal data against the plain patterns in Python, and disclosing terms on small corpora."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 from gardien.llm import personal_data
 
@@ -74,15 +76,21 @@ def test_terms_that_give_an_identifier_away(spark):
     assert clean[201] is None
 
 
-def terms_of_made_up_text(spark, text):
-    """Disclosing terms of one made-up text among texts of common words."""
-    rows = [(i, f"You may write or call the office of our firm in week {i}") for i in range(60)]
-    docs = spark.createDataFrame([*rows, (60, text)], "doc_id long, text string")
+def terms_of_made_up_text(spark, *texts):
+    """Disclosing terms of made-up texts among texts of common words."""
+    rows = [f"You may write or call the office of our firm in week {i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*rows, *texts])), "doc_id long, text string")
     return {r.term for r in personal_data.disclosing_terms(docs).collect()}
 
 
-def test_identifier_in_a_single_text(spark):
-    assert terms_of_made_up_text(spark, "You may call Quillon, q7@mail.example, in week 7") == {"quillon"}
+def test_rare_word_beside_a_single_address_stays(spark):
+    assert terms_of_made_up_text(spark, "You may call Quillon, q7@mail.example, in week 7") == set()
+
+
+def test_word_that_keeps_meeting_an_address(spark):
+    letters = [f"You may call Quillon, q7@mail.example, in week {i}" for i in range(4)]
+    assert terms_of_made_up_text(spark, *letters[:3]) == set()
+    assert terms_of_made_up_text(spark, *letters) == {"quillon"}
 
 
 def test_name_that_is_part_of_the_address(spark):
@@ -94,12 +102,68 @@ def test_name_that_is_part_of_the_address(spark):
 
 
 def test_name_on_another_line(spark):
-    text = "Quillon\nweek 7\n\nq7@mail.example\nyou may call\nBrambley" + " or call" * 40 + " Farley"
+    text = "Quillon\nweek 7\n\nquillon-brambley_farley@mail.example\nyou may call\nBrambley" + " or call" * 40 + " Farley"
     assert terms_of_made_up_text(spark, text) == {"quillon", "brambley"}
 
 
 def test_short_names(spark):
-    assert terms_of_made_up_text(spark, "You may call Kim Wu or 李娜 in week 7: q7@mail.example") == {"kim", "wu", "李娜"}
+    texts = [f"You may call Kim Wu or 李娜 in week {i}: q7@mail.example" for i in range(5)]
+    assert terms_of_made_up_text(spark, *texts) == {"kim", "wu", "李娜"}
+
+
+def expected_terms(texts, threshold):
+    """Disclosing terms by counting every pair of an identifier and a term."""
+    texts = set(texts)
+    beside, holders, having = defaultdict(set), defaultdict(set), defaultdict(set)
+    for text in texts:
+        blanked = re.sub(KINDS["email"], lambda m: " " * len(m[0]), text)
+        words = [(m.start(), m.end(), m[0].lower()) for m in re.finditer(r"[^\W\d_]+", blanked)]
+        for *_, word in words:
+            holders[word].add(text)
+        for span in expected(text):
+            start, end = map(int, span.split(":")[1:])
+            having[text[start:end]].add(text)
+            for first, last, word in words:
+                if first > max(start - 200, -1) and last < min(end + 200, len(text) + 1):
+                    beside[text[start:end], word].add(text)
+    found = {}
+    for (identifier, word), both in beside.items():
+        n, own = len(texts) + 1, len(having[identifier])
+        local = re.findall(r"[^\W\d_]+", identifier.split("@")[0].lower()) if "@" in identifier else []
+        share = math.log(n * len(both) / (own * len(holders[word]))) / math.log(n / own)
+        found[word] = max(found.get(word, 0), share * (1 if word in local else 1 - 0.5 ** len(both)))
+    return {word: share for word, share in found.items() if share >= threshold}
+
+
+def test_terms_equal_brute_force(spark):
+    """Addresses, numbers and names made up for the test, in long and short texts."""
+    rng = random.Random(21)
+    names = [a + b for a in "quil bram far wen tor".split() for b in "lon bley mer dis".split()]
+    common = "you may write or call the office of our firm on monday".split()
+    texts = [""]
+    for _ in range(300):
+        words = rng.choices(common, k=rng.choice([5, 30, 400]))
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            name = rng.choice(names)
+            identifier = rng.choice([f"{name}.{rng.randrange(3)}@mail.example", f"10.0.0.{names.index(name)}", "+1 (017) 555-7713"])
+            at = rng.randrange(len(words))
+            words[at:at] = [name.title(), *rng.choices(common, k=rng.choice([0, 3, 60])), identifier]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[5]), (7, None)], "doc_id long, text string").repartition(3)
+    for threshold in (0.5, 0.9):
+        want = expected_terms(texts, threshold)
+        got = {r.term: r.disclosure for r in personal_data.disclosing_terms(docs, threshold).collect()}
+        assert want.keys() == got.keys()
+        assert all(abs(got[term] - share) < 1e-9 for term, share in want.items())
+    assert expected_terms(texts, 0.5)
+
+
+def test_text_of_many_numbers(spark):
+    """A long table of numbers, with one address at its end; made up for the test."""
+    text = " ".join(str(10 + i) for i in range(400_000)) + " q7@mail.example"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_data.find_personal_data(docs).select(personal_data.span_list("spans").alias("spans")).first().spans
+    assert spans == f"email:{len(text) - 15}:{len(text)}"
 
 
 def test_folder_and_empty_table(spark, data_root):
