@@ -5,7 +5,8 @@ fingerprinted: a window as long as the item, placed where the shared words would
 Fingerprints are 64-bit SimHashes over weighted word shingles. Split into 8 blocks of 8
 bits, two fingerprints that differ in at most 15 bits have a block that differs in at most
 one; every item is therefore indexed under each block and each of its one-bit variants,
-and no pair within the radius is missed. Candidates are verified by the exact weighted
+and no pair within the radius is missed. Shared words and blocks are looked up by their hashes
+alone; each text is fetched once, for all its windows. Candidates are verified by the exact weighted
 similarity of their shingles. Everything runs as Spark SQL expressions.
 """
 
@@ -14,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gardien.functions.plan import broadcast_bounded
 from gardien.session import ensure_checkpoint_dir
 
 WORDS = 5
 MIN_SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS = 8, 8
 RADIUS = 2 * BLOCKS - 1
+# Most words and index entries of all items together that are shipped whole to every task, some 50 bytes each.
+BROADCAST_ENTRIES = 2_000_000
 
 
 def split_words(text: Column) -> Column:
@@ -82,32 +84,42 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     """
     ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.select("item_id", split_words(F.col("text")).alias("words")).where(F.size("words") >= WORDS).select(
-        "item_id", "words", F.size("words").alias("size"),
+        "item_id", F.xxhash64("item_id", "words").alias("item"), "words", F.size("words").alias("size"),
     )
+    entries = items.agg(F.coalesce(F.sum(F.col("size") + BLOCKS * (BLOCK_BITS + 1)), F.lit(0))).first()[0]
+    small = F.broadcast if entries <= BROADCAST_ENTRIES else lambda rows: rows
     at = F.explode(F.sequence(F.lit(0), F.size("words") - WORDS)).alias("at")
     places = items.select("words", "size", at).select(_shingle_at(F.col("words"), F.col("at")).alias("hash"), "at", "size").distinct()
-    # Words of a document are looked up one position at a time, inside the scan's own stage.
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", split_words(F.col("text")).alias("doc_words"))
-    positions = texts.where(F.size("doc_words") >= WORDS).select(
-        "doc_id", "doc_words", F.explode(F.sequence(F.lit(0), F.size("doc_words") - WORDS)).alias("position"),
-    ).withColumn("hash", _shingle_at(F.col("doc_words"), F.col("position")))
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("key"), "text")
+    worded = texts.select("doc_id", "key", split_words(F.col("text")).alias("doc_words")).where(F.size("doc_words") >= WORDS)
+    hashes = F.transform(F.sequence(F.lit(0), F.size("doc_words") - WORDS), lambda position: _shingle_at(F.col("doc_words"), position))
+    positions = worded.select("doc_id", "key", F.posexplode(hashes).alias("position", "hash"))
     start = F.greatest(F.col("position") - F.col("at"), F.lit(0)).alias("first_word")
-    windows = positions.join(broadcast_bounded(places), "hash").select(
-        "doc_id", "size", start, F.slice("doc_words", start + 1, F.col("size")).alias("words"),
-    ).groupBy("doc_id", "first_word", "size").agg(F.first("words").alias("words"))
+    starts = positions.join(small(places), "hash").select("doc_id", "key", "size", start).distinct().checkpoint(eager=True)
+    # Only texts with a window are fetched, each once; its windows are cut where it arrives.
+    named = texts.join(starts.select("doc_id", "key"), ["doc_id", "key"], "left_semi").dropDuplicates(["doc_id", "key"])
+    windows = named.select("doc_id", "key", split_words(F.col("text")).alias("doc_words")).join(starts, ["doc_id", "key"]).select(
+        "doc_id", "first_word", "size", F.slice("doc_words", F.col("first_word") + 1, F.col("size")).alias("words"),
+    )
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def marked(rows: DataFrame) -> DataFrame:
-        # Written out, so that no fingerprint is worked out again for each of its blocks.
-        with_shingles = rows.repartition(F.xxhash64("words")).withColumn("shingles", weighted_shingles(F.col("words")))
+        # A fixed number of tasks, as few bytes take long here; written out, so that no fingerprint is worked out again for each of its blocks.
+        with_shingles = rows.repartition(tasks, F.xxhash64("words")).withColumn("shingles", weighted_shingles(F.col("words"))).drop("words")
         return with_shingles.withColumn("blocks", fingerprint(F.col("shingles"))).checkpoint(eager=True)
 
-    found = marked(windows).select("doc_id", "first_word", "size", "shingles", "blocks", F.posexplode("blocks").alias("block", "value"))
+    found, known = marked(windows), marked(items)
     variants = F.concat(F.array(F.lit(0)), F.transform(F.sequence(F.lit(0), F.lit(BLOCK_BITS - 1)), lambda bit: F.pow(F.lit(2), bit).cast("int")))
-    index = marked(items).select(
-        "item_id", "size", F.col("shingles").alias("item_shingles"), F.col("blocks").alias("item_blocks"),
-        F.posexplode("blocks").alias("block", "exact"),
-    ).withColumn("variant", F.explode(variants)).withColumn("value", F.col("exact").bitwiseXOR(F.col("variant"))).drop("exact", "variant")
-    near = found.join(broadcast_bounded(index), ["size", "block", "value"]).withColumn("distance", _distance(F.col("blocks"), F.col("item_blocks")))
+    index = known.select("item", "size", F.posexplode("blocks").alias("block", "exact")).select(
+        "item", "size", "block", "exact", F.explode(variants).alias("variant"),
+    ).select("item", "size", "block", F.col("exact").bitwiseXOR(F.col("variant")).alias("value"))
+    window = ["doc_id", "first_word", "size"]
+    content = F.xxhash64("shingles").alias("content")
+    blocks = found.select(*window, content, F.posexplode("blocks").alias("block", "value"))
+    near = blocks.join(small(index), ["size", "block", "value"]).select(*window, "content", "item").distinct()
+    details = known.select("item", "item_id", F.col("shingles").alias("item_shingles"), F.col("blocks").alias("item_blocks")).dropDuplicates(["item"])
+    candidates = found.withColumn("content", content).join(near, [*window, "content"]).join(small(details), "item")
+    near = candidates.withColumn("distance", _distance(F.col("blocks"), F.col("item_blocks")))
     similarity = _similarity(F.col("shingles"), F.col("item_shingles"))
     verified = near.where(F.col("distance") <= RADIUS).withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
     best = F.max(F.struct("similarity", -F.col("first_word"), "size", "distance"))

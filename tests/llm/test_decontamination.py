@@ -65,6 +65,22 @@ def test_against_brute_force(spark):
     assert kept.count() == sum(d not in {x for x, _ in got} for d, _ in docs)
 
 
+def test_without_broadcasts(spark, monkeypatch):
+    """Items too large to be shipped whole give the same matches."""
+    items, docs = made_up_tables(spark)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    documents = spark.createDataFrame([*docs, (5, items[7][1])], "doc_id long, text string").repartition(4)
+    found = sorted(decontamination.find_contamination(documents, benchmark).collect())
+    monkeypatch.setattr(decontamination, "BROADCAST_ENTRIES", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(decontamination.find_contamination(documents, benchmark).collect()) == found
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert (5, 7) in {(r.doc_id, r.item_id) for r in found}
+
+
 def test_index_covers_the_radius(spark):
     """Two fingerprints within the radius agree in a block up to one bit."""
     rng = random.Random(1)
