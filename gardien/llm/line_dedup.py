@@ -2,17 +2,18 @@
 
 A line descends the tree by its number of tokens and its three leading tokens; tokens
 with a digit are variable fields. Below that, the rest of the line is held as up to eight
-stretches. Where all lines of a leaf agree in most stretches, the leaf is one template and
-the stretches that vary are fields; otherwise each line is its own template. Templates
-that recur in many different texts are boilerplate, and their lines are dropped.
+stretches. A leaf can hold several templates: a line's constant part are the stretches it
+shares with most lines of the leaf, at least three in five of them, and its other stretches
+are fields. A line that shares too little is its own template and leaves the others as they
+are. Templates that recur in many different texts are boilerplate, and their lines are dropped.
 
 The longer the constant part of a template, the less likely it recurs by chance, and the
 fewer texts are needed: down to two for long passages. Near copies of a text share all its
 lines, so below the full number of texts only unrelated ones count. They are told apart by
 sketches of their word triples.
 
-A leaf is summed up by the smallest and largest hash of each stretch, which combines in
-any order, so the most common line of the corpus costs no task more than a row per task.
+Lines are counted by the value of each stretch, which combines in any order. Every count is
+written before it is joined to the lines, so that Spark can split the rows of the most common one.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from gardien.session import ensure_checkpoint_dir
 
 LEADING = 3
 STRETCHES = 8
-# Share of a leaf's stretches that must be constant for the leaf to be a template.
+# Share of a line's stretches that must be constant in its template.
 MIN_CONSTANT = 0.6
 MIN_TEXTS = 10
 # Up to so many constant words a template needs the full number of texts; twice the words, half the texts.
@@ -152,6 +153,35 @@ def _in_unrelated_texts(members: DataFrame, sketched: DataFrame) -> DataFrame:
     return unrelated.where("texts >= needed").select("template")
 
 
+def _templates(lines: DataFrame) -> DataFrame:
+    """The templates of lines that have fields: ``own`` stands for the line, ``words`` counts constant words.
+
+    As many stretches as must be constant are found by how many lines have them; every other
+    stretch that at least as many lines have is constant too.
+    """
+    extremes = [f(c).alias(f"{n}_{c}") for c in _STRETCH_COLUMNS for n, f in (("min", F.min), ("max", F.max))]
+    differ = F.array(*[F.col(f"min_{c}") != F.col(f"max_{c}") for c in _STRETCH_COLUMNS])
+    long_enough = lines.where(F.floor((1 - MIN_CONSTANT) * F.col("stretches")) > 0)
+    leaves = long_enough.groupBy("leaf").agg(F.min("a").alias("low"), F.max("a").alias("high"), *extremes).where("low < high")
+    varied = leaves.where(F.array_contains(differ, True)).select("leaf").checkpoint(eager=True)
+    forms = long_enough.join(varied, "leaf", "left_semi").groupBy("own").agg(
+        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("leaf", "stretches", "plain", *_STRETCH_COLUMNS)],
+    ).checkpoint(eager=True)
+    cells = forms.select("own", "leaf", "stretches", "plain", "n", F.posexplode(F.array(*_STRETCH_COLUMNS)).alias("at", "value")).where("at < stretches")
+    place = ["leaf", "at", "value"]
+    shared = cells.groupBy(*place).agg(F.sum("n").alias("lines")).where("lines > 1").checkpoint(eager=True)
+    found = cells.drop("n").join(shared, place).groupBy("own").agg(
+        F.first("leaf").alias("leaf"), F.first("stretches").alias("stretches"), F.first("plain").alias("plain"),
+        F.sort_array(F.collect_list(F.struct("lines", "at", "value")), asc=False).alias("shared"),
+    )
+    needed = (F.col("stretches") - F.floor((1 - MIN_CONSTANT) * F.col("stretches"))).cast("int")
+    least = F.get("shared", needed - 1)["lines"]
+    constant = F.array_sort(F.transform(F.filter("shared", lambda cell: cell["lines"] >= least), lambda cell: F.struct(cell["at"], cell["value"])))
+    general = found.where(F.size("shared") >= needed).withColumn("constant", constant).where(F.size("constant") < F.col("stretches"))
+    words = F.expr(f"aggregate(constant, shiftright(plain, {7 * STRETCHES}), (n, cell) -> n + (shiftright(plain, 7 * cell.at) & 127))")
+    return general.select("own", F.xxhash64("leaf", "constant").alias("template"), words.alias("words")).checkpoint(eager=True)
+
+
 def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """Lines of recurring templates: text key (``a``, ``b``) and ``lines``.
 
@@ -162,21 +192,11 @@ def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     # Copies of a text say nothing about its lines; each distinct text counts once.
     parsed = _parsed(docs).dropDuplicates(["a", "b", "line"]).checkpoint(eager=True)
     lines, sketched = parsed.where("line >= 0").drop("sketch"), parsed.where("line < 0").select("a", "sketch")
-    extremes = [f(c).alias(f"{n}_{c}") for c in _STRETCH_COLUMNS for n, f in (("min", F.min), ("max", F.max))]
-    leaves = lines.groupBy("leaf").agg(
-        F.first("stretches").alias("stretches"), F.first("plain").alias("plain"), F.min("a").alias("low"), F.max("a").alias("high"), *extremes,
-    )
     plain = [F.shiftright("plain", 7 * i).bitwiseAND(127) for i in range(STRETCHES)]
-    leading = F.shiftright("plain", 7 * STRETCHES)
-    varying = sum(F.when(F.col(f"min_{c}") != F.col(f"max_{c}"), 1).otherwise(0) for c in _STRETCH_COLUMNS)
-    constant = sum((F.when(F.col(f"min_{c}") == F.col(f"max_{c}"), n).otherwise(0) for c, n in zip(_STRETCH_COLUMNS, plain, strict=True)), leading)
-    general = leaves.where("low < high").withColumn("varying", varying).where(
-        (F.col("varying") > 0) & (F.col("varying") <= (1 - MIN_CONSTANT) * F.col("stretches")),
-    ).select("leaf", constant.alias("constant"))
-    own = F.xxhash64("leaf", *_STRETCH_COLUMNS)
-    named = lines.join(general, "leaf", "left").select(
-        "a", "b", "line", F.when(F.col("constant").isNotNull(), F.col("leaf")).otherwise(own).alias("template"),
-        F.coalesce("constant", sum(plain, leading)).alias("words"),
+    whole = sum(plain, F.shiftright("plain", 7 * STRETCHES))
+    lines = lines.withColumn("own", F.xxhash64("leaf", *_STRETCH_COLUMNS))
+    named = lines.select("a", "b", "line", "own", whole.alias("all_words")).join(_templates(lines), "own", "left").select(
+        "a", "b", "line", F.coalesce("template", "own").alias("template"), F.coalesce("words", "all_words").alias("words"),
     )
     counted = named.groupBy("template", "a", "b").agg(F.first("words").alias("words")).groupBy("template").agg(
         F.count(F.lit(1)).alias("texts"), _needed(F.first("words"), min_texts).alias("needed"),
@@ -184,7 +204,7 @@ def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     few = counted.where(F.col("texts") < min_texts).select("template", "needed")
     members = named.join(few, "template").select("template", "needed", "a").distinct().checkpoint(eager=True)
     often = counted.where(F.col("texts") >= min_texts).select("template").unionByName(_in_unrelated_texts(members, sketched))
-    return named.join(often, "template", "left_semi").groupBy("a", "b").agg(F.collect_set("line").alias("lines"))
+    return named.join(often, "template", "left_semi").groupBy("a", "b").agg(F.collect_set("line").alias("lines")).checkpoint(eager=True)
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from gardien.llm import line_dedup
 
@@ -11,10 +11,9 @@ BLANK = r"[^\x20\x09-\x0D]+"
 
 def brute_force(texts, min_texts):
     """Dropped line numbers of each text, by comparing the lines of every leaf."""
-    leaves = defaultdict(set)
-    placed = []
-    for text in set(texts):
-        for at, line in enumerate((text or "").split("\n")):
+    placed, lines_with = [], Counter()
+    for text in {text or "" for text in texts}:
+        for at, line in enumerate(text.split("\n")):
             tokens = [re.sub("[A-Z]", lambda m: m[0].lower(), t) if not re.search("[0-9]", t) else "*" for t in re.findall(BLANK, line)]
             if tokens:
                 rest = tokens[3:]
@@ -22,15 +21,15 @@ def brute_force(texts, min_texts):
                 stretch = [[] for _ in range(count)]
                 for i, token in enumerate(rest):
                     stretch[i * count // len(rest)].append(token)
-                leaf = (len(tokens), *tokens[:3])
-                leaves[leaf].add(tuple(map(tuple, stretch)))
-                placed.append((text, at, leaf, tuple(map(tuple, stretch))))
+                leaf, stretch = (len(tokens), *tokens[:3]), tuple(map(tuple, stretch))
+                placed.append((text, at, leaf, stretch))
+                lines_with.update((leaf, i, value) for i, value in enumerate(stretch))
     template = {}
-    for leaf, lines in leaves.items():
-        columns = list(zip(*lines, strict=True))
-        varying = sum(len(set(column)) > 1 for column in columns)
-        general = 0 < varying <= 0.4 * len(columns)
-        template |= {(leaf, line): (leaf,) if general else (leaf, line) for line in lines}
+    for _, _, leaf, line in placed:
+        numbers = [lines_with[leaf, i, value] for i, value in enumerate(line)]
+        constant = len(line) - len(line) * 2 // 5
+        least = sorted(numbers, reverse=True)[constant - 1] if line else 0
+        template[leaf, line] = (leaf, tuple(value if n >= least else None for n, value in zip(numbers, line, strict=True)))
     seen = defaultdict(set)
     for text, _, leaf, line in placed:
         seen[template[leaf, line]].add(text)
@@ -65,12 +64,25 @@ def test_equals_brute_force(spark):
         expected = []
         for i, text in rows:
             lines = (text or "").split("\n")
-            kept = "\n".join(line for at, line in enumerate(lines) if at not in want[text])
-            expected.append((i, len(lines), len(want[text]), kept))
+            kept = "\n".join(line for at, line in enumerate(lines) if at not in want[text or ""])
+            expected.append((i, len(lines), len(want[text or ""]), kept))
         assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
     assert all("license" not in r.text and "edited" not in r.text for r in got)
 
 
+def test_unrelated_line_leaves_a_template_whole(spark):
+    """Fourteen texts made up for the test share a line with a name in it; another line begins alike."""
+    names = "ada ben cleo dov eli fay gus hana ivo jun kai lea mo nia".split()
+    texts = [f"{name} wrote this\nThis page was last edited by {name} on a quiet evening" for name in names]
+    odd = "This page was never meant for readers from the other town"
+    assert len(odd.split()) == len(texts[0].split("\n")[1].split())
+    for more in ([], [odd], [odd, odd.replace("never meant for", "last edited by")]):
+        docs = spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string")
+        got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()}
+        assert [got[i] for i in range(14)] == [f"{name} wrote this" for name in names]
+        assert got.get(14) == (odd if more else None)
+
+
 def test_long_passages_recur_in_fewer_texts(spark):
     """Texts made up for the test: unrelated ones that share a passage, and near copies."""
     rng = random.Random(8)
