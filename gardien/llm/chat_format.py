@@ -13,8 +13,10 @@ fills many partitions is repaired exactly, each piece in its own task.
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +71,7 @@ def _step(costs: list[int], role: int | None) -> tuple[list[int], list[tuple | N
     return best, how
 
 
-def repair(roles: list[str | None], start: int = START, end: int | None = None) -> tuple[int, list[tuple[int, int | None, bool]]]:
+def repair(roles: Sequence[str | None], start: int = START, end: int | None = None) -> tuple[int, list[tuple[int, int | None, bool]]]:
     """Cheapest repair: its cost, and for each message its role, a role inserted before it, and whether it merges.
 
     The walk begins in state ``start``; it may end anywhere, or must end in ``end``.
@@ -88,6 +90,15 @@ def repair(roles: list[str | None], start: int = START, end: int | None = None)
     return total, plan[::-1]
 
 
+# Most conversations share a few short sequences of roles.
+_known_repair = functools.lru_cache(maxsize=1 << 14)(repair)
+KNOWN_MESSAGES = 64
+
+
+def _repair_once(roles: tuple[str | None, ...], start: int, end: int | None) -> tuple[int, list[tuple[int, int | None, bool]]]:
+    return (_known_repair if len(roles) <= KNOWN_MESSAGES else repair)(roles, start, end)
+
+
 def render(plan: list[tuple[int, int | None, bool]], texts: list[str | None], start: int, last: bool) -> Iterator[str]:
     """The repaired messages as text. A message is closed by the next one, or at the end of the conversation.
 
@@ -119,7 +130,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cost from each state to each other for the first and the last conversation of a partition."""
+    """Cost from each state to each other for every piece of a conversation."""
     found = []
     for piece, conversation, messages in _pieces(batches):
         matrix = []
@@ -128,11 +139,26 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, role, _ in messages:
                 costs, _ = _step(costs, _role(role))
             matrix += costs
-        found = [*found[:1], (piece, conversation, matrix)]
+        found.append((piece, conversation, matrix))
     columns = [pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.list_(pa.int64()))]
     yield pa.RecordBatch.from_arrays(columns, ["piece", "conv_id", "costs"])
 
 
+def _cut(placed: DataFrame) -> DataFrame | None:
+    """The messages of conversations that lie in several partitions, or None if there are none.
+
+    Such a conversation is the last of one partition and the first of the next, so two small rows per partition tell them.
+    """
+    key = F.struct(F.col("conv_id").isNotNull(), "conv_id")
+    ends = placed.groupBy("piece").agg(F.min(key).alias("first"), F.max(key).alias("last")).collect()
+    held = Counter(conversation for row in ends for conversation in {row["first"].conv_id, row["last"].conv_id})
+    cut = [conversation for conversation, pieces in held.items() if pieces > 1]
+    if not cut:
+        return None
+    known = F.col("conv_id").isin([c for c in cut if c is not None])
+    return placed.where(known | F.col("conv_id").isNull() if None in cut else known)
+
+
 def _chain(edges: list) -> dict[tuple[int, int | None], tuple[int, int | None, int, bool]]:
     """For each piece of a cut conversation: state before and after, number of the piece, whether it is the last."""
     chained = {}
@@ -169,15 +195,16 @@ def format_conversations(messages: DataFrame, partitions: int | None = None) ->
     rows = messages.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
     spread = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
     placed = spread.sortWithinPartitions(*order).withColumn("piece", F.spark_partition_id()).checkpoint(eager=True)
-    # Two small rows per partition, not per conversation.
-    chained = _chain(placed.mapInArrow(_edges, "piece int, conv_id long, costs array<long>").collect())
+    cut = _cut(placed)
+    # One small row per piece of a cut conversation, at most two per partition.
+    chained = _chain(cut.mapInArrow(_edges, "piece int, conv_id long, costs array<long>").collect()) if cut is not None else {}
     schema = pa.schema([("conv_id", pa.int64()), ("part", pa.int64()), ("n_messages", pa.int64()), ("cost", pa.int64()), ("text", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, held = [], 0
         for piece, conversation, found in _pieces(batches):
             start, end, number, last = chained.get((piece, conversation), (START, None, 0, True))
-            cost, plan = repair([role for _, role, _ in found], start, end)
+            cost, plan = _repair_once(tuple(role for _, role, _ in found), start, end)
             parts, size = [[]], 0
             for chunk in render(plan, [text for *_, text in found], start, last):
                 if size > PART_CHARACTERS:

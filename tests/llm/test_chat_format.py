@@ -79,3 +79,11 @@ def test_folder_and_empty_table(spark, data_root):
     assert {r.conv_id for r in found} == {r.conv_id for r in spark.read.parquet(f"{folder}/conversations.parquet").select("conv_id").distinct().collect()}
     assert all(r.cost == 0 for r in found)
     assert chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
+
+
+def test_only_cut_conversations_are_costed_first(spark):
+    """Turns made up for the test: conversation 2 lies in two partitions, as do the rows without a conversation."""
+    rows = [(0, None), (1, None), (1, 1), (1, 2), (2, 2), (2, 3), (2, 4), (3, 5)]
+    placed = spark.createDataFrame(rows, "piece int, conv_id long")
+    assert {(r.piece, r.conv_id) for r in chat._cut(placed).collect()} == {(0, None), (1, None), (1, 2), (2, 2)}
+    assert chat._cut(placed.where("piece > 1")) is None
