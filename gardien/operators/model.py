@@ -28,6 +28,8 @@ RATE_GROUPS = (("adresse_ip", "ip"), ("utilisateur_id", "account"), ("agent_fami
 FEATURES = ROW_FEATURES + tuple(f"{p}_{k}" for _, p in RATE_GROUPS for k in ("fail_rate", "attempts"))
 # Smoothing of the group failure rates toward 0.5, worth this many attempts.
 PRIOR_WEIGHT = 5.0
+# Attempts that one task of the fitting holds in memory, some 500 bytes each.
+FIT_ROWS = 200_000
 
 
 def _rate_sums(train: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -105,7 +107,10 @@ def login_failure_model(db: Tables, split: str = DEFAULT_SPLIT, model_path: str
         VectorAssembler(inputCols=list(FEATURES), outputCol="_features"),
         GBTClassifier(featuresCol="_features", labelCol="label", maxIter=max_iter, maxDepth=4, seed=seed),
     ])
-    model = pipeline.fit(_with_rates(fit_rows, history_sums))
+    # The trees keep their rows in memory, many times their size on disk, so the tasks are cut by rows and not by bytes.
+    fitted = _with_rates(fit_rows, history_sums).select("id", "label", *FEATURES)
+    parts = max(fit_rows.count() // FIT_ROWS + 1, fitted.sparkSession.sparkContext.defaultParallelism)
+    model = pipeline.fit(fitted.repartition(parts, "id"))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(_with_rates(test, train_sums))
