@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gardien.functions.plan import written_keys
 from gardien.functions.text import email_is_valid, trimmed_length
 from gardien.schemas import CORE_TABLES, FOREIGN_KEYS, MAX_LENGTHS, NOT_NULL, PRIMARY_KEYS, UNIQUE_KEYS
 
@@ -160,8 +161,8 @@ def row_violations(db: Tables, table: str) -> DataFrame:
     """The rows of ``table`` with ``_rules``: the array of rule names each row breaks (maybe empty).
 
     Row rules are evaluated in place; unique keys and references need the whole table,
-    so their violating key values are aggregated first and joined back, which keeps a
-    heavily repeated key pre-aggregated before it moves.
+    so their violating key values are aggregated first and written. They are few as a rule,
+    and then the rows are looked up in them without being moved.
     """
     df = db[table]
     flags: list[Column] = [F.when(cond, rule) for cond, rule, _ in _row_rules(table)]
@@ -172,17 +173,14 @@ def row_violations(db: Tables, table: str) -> DataFrame:
             df.where(present).groupBy(*cols).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
             .select(*cols, F.lit(True).alias(f"_dup{i}"))
         )
-        df = df.join(dup, cols, "left")
+        df = df.join(written_keys(dup), cols, "left")
         flags.append(F.when(F.col(f"_dup{i}").isNotNull(), F.lit("unique:" + ",".join(cols))))
     for j, (child, col, parent, parent_col) in enumerate(FOREIGN_KEYS):
         if child != table:
             continue
-        parents = (
-            db[parent].select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-            .withColumn(f"_parent{j}", F.lit(True))
-        )
-        df = df.join(parents, col, "left")
-        flags.append(F.when(F.col(col).isNotNull() & F.col(f"_parent{j}").isNull(), F.lit(f"foreign_key:{col}")))
+        orphans = _orphan_flag(db, db[table].select(col).distinct(), col, parent, parent_col).withColumn(f"_orphan{j}", F.lit(True))
+        df = df.join(written_keys(orphans), col, "left")
+        flags.append(F.when(F.col(f"_orphan{j}").isNotNull(), F.lit(f"foreign_key:{col}")))
     rules = F.filter(F.array(*flags), lambda x: x.isNotNull())
     base_cols = db[table].columns
     return df.select(*base_cols, rules.alias("_rules"))

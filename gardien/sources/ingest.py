@@ -7,9 +7,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gardien.functions.plan import materialize
+from gardien.functions.plan import distinct_rows, materialize, written_keys
 from gardien.operators.constraints import row_violations
-from gardien.schemas import CORE_TABLES, FOREIGN_KEYS
+from gardien.schemas import CORE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
 from gardien.sources.tables import AUDIT_DAY, write_snapshot
 
 Tables = Mapping[str, DataFrame]
@@ -21,8 +21,8 @@ def _with_parents_rules(rows: DataFrame, table: str, flagged: Mapping[str, DataF
     """Add a rule to the rows whose parent row is itself quarantined, so that the snapshot stays closed."""
     for child, col, parent, parent_col in FOREIGN_KEYS:
         if child == table:
-            bad = flagged[parent].where(F.size("_rules") > 0).select(F.col(parent_col).alias(col)).distinct()
-            rows = rows.join(bad.withColumn("_bad_parent", F.lit(True)), col, "left").withColumn(
+            bad = flagged[parent].where(F.size("_rules") > 0).select(F.col(parent_col).alias(col), F.lit(True).alias("_bad_parent")).distinct()
+            rows = rows.join(written_keys(bad), col, "left").withColumn(
                 "_rules", F.when(F.col("_bad_parent"), F.array_union("_rules", F.array(F.lit(f"foreign_key:{col}"))))
                 .otherwise(F.col("_rules")),
             ).drop("_bad_parent")
@@ -42,7 +42,7 @@ def ingest_identity_snapshot(
     and ``high_water`` go into the snapshot as in :func:`write_snapshot`. Returns one row
     per table: (table, rows_read, rows_written, rows_quarantined).
     """
-    deduped = {t: db[t].select(*[c for c in db[t].columns if c != AUDIT_DAY]).distinct() for t in CORE_TABLES}
+    deduped = {t: distinct_rows(db[t].select(*[c for c in db[t].columns if c != AUDIT_DAY]), PRIMARY_KEYS[t]) for t in CORE_TABLES}
     children = {child for child, *_ in FOREIGN_KEYS}
     flagged: dict[str, DataFrame] = {}
     # Parents first: no table is both a parent and a child.

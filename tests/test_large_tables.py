@@ -4,10 +4,32 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 
+from gardien.functions.plan import distinct_rows
 from gardien.operators import model
+from gardien.operators.constraints import row_violations
 from tests.fixtures import small_db, table
 
 
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_rows_with_repeated_keys_are_compared(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (3, "c"), (None, "d"), (None, "d"), (None, None)]
+    df = spark.createDataFrame(rows, "id bigint, name string")
+    kept = distinct_rows(df, ["id"])
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(set(rows), key=str)
+    assert "rightHint=(strategy=broadcast)" in optimized(kept)
+
+
+def test_rows_are_judged_where_they_are(spark):
+    judged = row_violations(small_db(spark), "utilisateur_roles")
+    rules = {(r.utilisateur_id, r.role_id): r._rules for r in judged.collect()}
+    assert rules[9, 3] == ["foreign_key:utilisateur_id"] and rules[5, 7] == ["foreign_key:role_id"] and rules[1, 1] == []
+    joins = [line for line in optimized(judged).splitlines() if "Join " in line]
+    assert len(joins) == 3 and all("rightHint=(strategy=broadcast)" in line for line in joins)
+
+
 def test_fitting_tasks_are_cut_by_rows(spark, monkeypatch):
     """The login attempts are made up for the test."""
     start = dt.datetime(2024, 2, 10)
