@@ -5,9 +5,10 @@ import datetime as dt
 from pyspark.ml import Pipeline
 
 from gardien.functions.plan import distinct_rows
-from gardien.operators import model
+from gardien.operators import model, replay
 from gardien.operators.constraints import row_violations
-from tests.fixtures import small_db, table
+from gardien.sources.requests import parse_api_requests
+from tests.fixtures import AS_OF, requests, small_db, table
 
 
 def optimized(df):
@@ -45,3 +46,21 @@ def test_fitting_tasks_are_cut_by_rows(spark, monkeypatch):
     monkeypatch.setattr(model, "FIT_ROWS", 100, raising=False)
     model.login_failure_model(db, max_iter=1)
     assert sum(sizes) > 1000 and max(sizes) < 200
+
+
+def test_deletions_leave_the_audit_log_in_place(spark):
+    log = requests(spark, [(1, "DELETE", "/api/users/2", "tok-a", None), (2, "POST", "/api/auth/logout", "tok-f", None)])
+    outcomes, tables = replay.apply_request_log(small_db(spark), parse_api_requests(log), AS_OF)
+    assert [r.outcome for r in outcomes.orderBy("seq").collect()] == ["deleted", "logged_out"]
+    assert {r.id: r.utilisateur_id for r in tables["logs_connexion"].collect()}[104] is None
+    for name in ("logs_connexion", "sessions", "utilisateurs"):
+        assert "rightHint=(strategy=broadcast)" in optimized(tables[name])
+
+
+def test_changes_are_read_from_the_outcomes_alone(spark):
+    log = parse_api_requests(requests(spark, [(1, "DELETE", "/api/users/2", "tok-a", None), (2, "POST", "/api/auth/logout", "tok-f", None)]))
+    commands = replay._commands(log, AS_OF)
+    changes = replay._changes(commands, replay._settle(small_db(spark), commands), True)
+    assert [(r.key, r.seq, r.event.deleted) for r in changes["account"].collect()] == [(2, 1, True)]
+    assert changes["logouts"].count() == 1
+    assert not any("Join" in optimized(changes[name]) for name in ("account", "logouts"))
