@@ -7,8 +7,9 @@ from pyspark.ml import Pipeline
 from gardien.functions.plan import distinct_rows
 from gardien.operators import model, replay
 from gardien.operators.constraints import row_violations
+from gardien.plans import jobs
 from gardien.sources.requests import parse_api_requests
-from tests.fixtures import AS_OF, requests, small_db, table
+from tests.fixtures import AS_OF, T0, requests, small_db, table
 
 
 def optimized(df):
@@ -64,3 +65,9 @@ def test_changes_are_read_from_the_outcomes_alone(spark):
     assert [(r.key, r.seq, r.event.deleted) for r in changes["account"].collect()] == [(2, 1, True)]
     assert changes["logouts"].count() == 1
     assert not any("Join" in optimized(changes[name]) for name in ("account", "logouts"))
+
+
+def test_requests_keep_their_time_without_a_join(spark):
+    dated = jobs._dated_commands(requests(spark, [(1, "GET", "/api/users/2", "tok-a", None)]))
+    assert [(r.kind, r.received_at) for r in dated.collect()] == [("get", T0)]
+    assert "Join" not in optimized(dated)
